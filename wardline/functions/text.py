@@ -1,8 +1,9 @@
 """Text keys that need Unicode normalisation.
 
-Spark has no built-in Unicode normalisation, so NFC runs in a vectorised pandas UDF.  To keep the
-Python step off the hot path it is applied only to rows that contain a non-ASCII character: ASCII
-text is already in NFC and its lower-casing is done by Spark's ``lower``.
+Spark has no built-in Unicode normalisation, so NFC runs in a vectorised pandas UDF, and so does
+lower-casing of non-ASCII text, to get Python's full Unicode case mapping.  To keep the Python step
+off the hot path it is applied only to rows that contain a non-ASCII character: ASCII text is
+already in NFC and Spark's ``lower`` handles it exactly.
 """
 
 from __future__ import annotations
@@ -17,35 +18,46 @@ from pyspark.sql.types import StringType
 NON_ASCII = r"[^\x00-\x7F]"
 
 
-@F.pandas_udf(StringType())
-def nfc_lower(s: pd.Series) -> pd.Series:
-    """Full Unicode lower-casing followed by NFC, for one batch of strings."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.lower()))
+# Python steps by name, applied left to right.
+STEPS = {
+    "nfc": ("nfc",),
+    "lower": ("lower",),
+    "lower_nfc": ("lower", "nfc"),
+    "nfc_lower": ("nfc", "lower"),
+}
 
 
-@F.pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """NFC normalisation of one batch of strings."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+def _make_udf(steps: tuple[str, ...]):
+    """A pandas UDF applying ``steps``; its body uses only the standard library, so it ships to
+    executors by value without the package being installed there."""
 
+    @F.pandas_udf(StringType())
+    def apply(s: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None:
+                return None
+            for step in steps:
+                v = unicodedata.normalize("NFC", v) if step == "nfc" else v.lower()
+            return v
 
-def with_nfc_lower(df: DataFrame, src: str, dst: str) -> DataFrame:
-    """Add ``dst`` = NFC(lower(src)), calling Python only for rows with non-ASCII text.
+        return s.map(one)
+
+    return apply
 
-    The frame is split on an ASCII test and put back together with ``unionByName``; both halves
-    read the same scan, and only the (rare) non-ASCII half crosses into Python.
-    """
-    c = F.col(src)
-    ascii_part = df.where(c.isNull() | ~c.rlike(NON_ASCII)).withColumn(dst, F.lower(c))
-    other_part = df.where(c.rlike(NON_ASCII)).withColumn(dst, nfc_lower(c))
-    return ascii_part.unionByName(other_part)
 
+_UDFS = {name: _make_udf(steps) for name, steps in STEPS.items()}
 
-def with_nfc(df: DataFrame, src: str, dst: str) -> DataFrame:
-    """Add ``dst`` = NFC(src), calling Python only for rows with non-ASCII text."""
+
+def with_unicode(df: DataFrame, src: str, dst: str, steps: str) -> DataFrame:
+    """Add ``dst`` = ``steps`` applied to ``src`` ("nfc", "lower", "lower_nfc", "nfc_lower").
+
+    The frame is split on an ASCII test and put back together with ``unionByName``; only the
+    non-ASCII half crosses into Python.  ASCII rows get Spark's ``lower`` when the steps lower-case.
+    """
     c = F.col(src)
-    ascii_part = df.where(c.isNull() | ~c.rlike(NON_ASCII)).withColumn(dst, c)
-    other_part = df.where(c.rlike(NON_ASCII)).withColumn(dst, nfc(c))
+    ascii_value = F.lower(c) if "lower" in steps else c
+    ascii_part = df.where(c.isNull() | ~c.rlike(NON_ASCII)).withColumn(dst, ascii_value)
+    other_part = df.where(c.rlike(NON_ASCII)).withColumn(dst, _UDFS[steps](c))
     return ascii_part.unionByName(other_part)
 
 
