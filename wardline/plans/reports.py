@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 
 from wardline.functions import age_group, finite_cost, parse_local_datetime, parse_number, usable_cost
 from wardline.plans.common import cleaned_analysis, enriched_patients, enriched_treatments
+from wardline.plans.duckdb_text import (
+    CLEANED_ANALYSIS,
+    ENRICHED_PATIENTS,
+    ENRICHED_TREATMENTS,
+    age_band,
+    cost_band,
+    finite,
+    local_ts,
+    number,
+    usable,
+)
 from wardline.sources import tables
 
 OUTCOMES = ["Recovered", "Improved", "Stable", "Worsened", "Transferred", "Deceased", "Unknown"]
@@ -377,3 +388,168 @@ def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), one per report.
+PATIENTS_BY_DIAGNOSIS_SQL = "SELECT diagnosis, count(*) AS patient_count FROM patients GROUP BY diagnosis"
+
+AVG_COST_BY_TREATMENT_TYPE_SQL = f"SELECT treatment_type, avg({number('cost')}) AS avg_cost FROM treatments GROUP BY treatment_type"
+
+TOP_CONDITIONS_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT condition, count(*) AS patient_count, avg(cost) AS avg_cost FROM a GROUP BY condition
+ORDER BY patient_count DESC, condition ASC LIMIT 10
+"""
+
+COST_BY_AGE_GROUP_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT {age_band('age')} AS age_group, count(*) AS patients, avg(cost) AS avg_cost, avg(satisfaction) AS avg_satisfaction
+FROM a GROUP BY 1
+"""
+
+READMISSION_ANALYSIS_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT readmission, count(*) AS patient_count, avg(cost) AS avg_cost, avg(length_of_stay) AS avg_stay FROM a GROUP BY 1
+"""
+
+STAY_BY_DIAGNOSIS_SQL = f"""
+WITH p AS ({ENRICHED_PATIENTS})
+SELECT diagnosis, count(*) AS patient_count, avg(length_of_stay_days) AS avg_stay_days FROM p GROUP BY 1
+ORDER BY patient_count DESC, diagnosis ASC NULLS LAST LIMIT 10
+"""
+
+COST_CATEGORY_COUNTS_SQL = f"""
+WITH t AS ({ENRICHED_TREATMENTS})
+SELECT {cost_band('c')} AS cost_category, count(*) AS treatment_count, count(*) FILTER (WHERE c >= 0) AS valid_cost_count
+FROM t GROUP BY 1
+"""
+
+TREATMENTS_BY_MONTH_SQL = f"""
+WITH t AS ({ENRICHED_TREATMENTS})
+SELECT treatment_year, treatment_month, count(*) AS treatment_count, sum({usable('c')}) AS total_cost FROM t GROUP BY 1, 2
+"""
+
+TREATMENTS_BY_WEEKDAY_SQL = f"""
+WITH t AS ({ENRICHED_TREATMENTS})
+SELECT treatment_day_of_week, count(*) AS treatment_count FROM t GROUP BY 1
+"""
+
+ADMISSION_AGE_GROUPS_SQL = f"""
+WITH p AS ({ENRICHED_PATIENTS})
+SELECT {age_band('age_at_admission')} AS age_group, count(*) AS patient_count, avg(length_of_stay_days) AS avg_stay_days FROM p GROUP BY 1
+"""
+
+STAY_LENGTH_HISTOGRAM_SQL = f"""
+WITH p AS ({ENRICHED_PATIENTS})
+SELECT length_of_stay_days, count(*) AS patient_count, count(*) / (SELECT count(*) FROM patients) AS share FROM p GROUP BY 1
+"""
+
+PATIENTS_MISSING_VALUES_SQL = f"""
+SELECT patient_id, source_file, received_at, m AS missing FROM (
+  SELECT patient_id, source_file, received_at,
+         list_filter([CASE WHEN first_name IS NULL THEN 'first_name' END,
+                      CASE WHEN last_name IS NULL THEN 'last_name' END,
+                      CASE WHEN {local_ts('admission_date')} IS NULL THEN 'admission_date' END,
+                      CASE WHEN {local_ts('discharge_date')} IS NULL THEN 'discharge_date' END], lambda x: x IS NOT NULL) AS m
+  FROM patients) WHERE len(m) > 0
+"""
+
+DOCTOR_WORKLOAD_SQL = f"""
+SELECT doctor_name, count(*) AS treatment_count, count(DISTINCT patient_id) AS distinct_patients,
+       sum({usable(number('cost'))}) AS total_cost, avg({usable(number('cost'))}) AS avg_cost
+FROM treatments GROUP BY 1
+"""
+
+READMISSION_RATE_BY_CONDITION_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT condition, count(*) AS cases, count(*) FILTER (WHERE readmission = 'Yes') AS readmitted,
+       count(*) FILTER (WHERE readmission NOT IN ('Yes', 'No')) AS unclear,
+       (count(*) FILTER (WHERE readmission = 'Yes')) / count(*) AS rate
+FROM a GROUP BY 1
+"""
+
+GENDER_AGE_CUBE_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT gender, {age_band('age')} AS age_group, count(*) AS patients, avg(cost) AS avg_cost
+FROM a GROUP BY CUBE (gender, {age_band('age')})
+"""
+
+COST_ROLLUP_BY_YEAR_MONTH_TYPE_SQL = f"""
+WITH t AS ({ENRICHED_TREATMENTS})
+SELECT CAST(bit_count(CAST(GROUPING(treatment_year, treatment_month, treatment_type) AS INTEGER)) AS INTEGER) AS level,
+       treatment_year, treatment_month, treatment_type, count(*) AS treatment_count, sum({usable('c')}) AS total_cost
+FROM t GROUP BY ROLLUP (treatment_year, treatment_month, treatment_type)
+"""
+
+OUTCOME_BY_CONDITION_PIVOT_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT condition,
+       count(*) FILTER (WHERE outcome = 'Recovered') AS recovered,
+       count(*) FILTER (WHERE outcome = 'Improved') AS improved,
+       count(*) FILTER (WHERE outcome = 'Stable') AS stable,
+       count(*) FILTER (WHERE outcome = 'Worsened') AS worsened,
+       count(*) FILTER (WHERE outcome = 'Transferred') AS transferred,
+       count(*) FILTER (WHERE outcome = 'Deceased') AS deceased,
+       count(*) FILTER (WHERE outcome = 'Unknown') AS unknown,
+       count(*) FILTER (WHERE outcome NOT IN ('Recovered', 'Improved', 'Stable', 'Worsened', 'Transferred', 'Deceased', 'Unknown')) AS other,
+       count(*) AS total
+FROM a GROUP BY 1
+"""
+
+SATISFACTION_BY_OUTCOME_PROCEDURE_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT outcome, procedure, count(*) AS cases, avg(satisfaction) AS avg_satisfaction,
+       (count(*) FILTER (WHERE readmission = 'Yes')) / count(*) AS readmitted_share
+FROM a GROUP BY 1, 2
+"""
+
+TOP_PATIENTS_BY_COST_SQL = f"""
+WITH s AS (
+  SELECT patient_id, sum({finite(number('cost'))}) AS total_cost, count(*) AS treatment_count
+  FROM treatments WHERE patient_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_cost DESC, patient_id ASC) AS INTEGER) AS rank, patient_id, total_cost, treatment_count
+FROM s WHERE total_cost IS NOT NULL ORDER BY total_cost DESC, patient_id ASC LIMIT 100
+"""
+
+PATIENT_TREATMENT_SUMMARY_SQL = f"""
+WITH ids AS (SELECT DISTINCT patient_id FROM patients WHERE patient_id IS NOT NULL),
+t AS (SELECT patient_id, count(*) AS n, sum({usable(number('cost'))}) AS total_cost,
+             min({local_ts('treatment_date')}) AS first_treatment, max({local_ts('treatment_date')}) AS last_treatment,
+             count(DISTINCT treatment_type) AS distinct_types
+      FROM treatments WHERE patient_id IS NOT NULL GROUP BY 1)
+SELECT ids.patient_id, coalesce(n, 0) AS treatment_count, total_cost, first_treatment, last_treatment,
+       coalesce(distinct_types, 0) AS distinct_types
+FROM ids LEFT JOIN t USING (patient_id)
+"""
+
+MONTHLY_COST_RUNNING_TOTAL_SQL = f"""
+WITH t AS (SELECT CAST(date_trunc('month', {local_ts('treatment_date')}) AS DATE) AS month, {usable(number('cost'))} AS c
+           FROM treatments WHERE {local_ts('treatment_date')} IS NOT NULL),
+m AS (SELECT month, count(*) AS n, coalesce(sum(c), 0.0) AS cost FROM t GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+f AS (SELECT cal.month, coalesce(n, 0) AS treatment_count, coalesce(cost, 0.0) AS monthly_cost FROM cal LEFT JOIN m USING (month))
+SELECT month, treatment_count, monthly_cost,
+       sum(monthly_cost) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_cost,
+       monthly_cost - lag(monthly_cost) OVER (ORDER BY month) AS change
+FROM f
+"""
+
+TOP_DOCTORS_PER_TREATMENT_TYPE_SQL = """
+WITH c AS (SELECT treatment_type, doctor_name, count(*) AS treatment_count FROM treatments
+           WHERE treatment_type IS NOT NULL AND doctor_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY treatment_type ORDER BY treatment_count DESC, doctor_name ASC) AS INTEGER) AS rank FROM c)
+SELECT treatment_type, rank, doctor_name, treatment_count FROM r WHERE rank <= 3
+"""
+
+COST_PERCENTILES_BY_TREATMENT_TYPE_SQL = f"""
+WITH t AS (SELECT treatment_type, {finite(number('cost'))} AS c FROM treatments)
+SELECT treatment_type, count(c) AS n, min(c) AS min_cost, quantile_cont(c, 0.5) AS median_cost,
+       quantile_cont(c, 0.9) AS p90_cost, max(c) AS max_cost
+FROM t WHERE c IS NOT NULL GROUP BY 1
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT 'patients' AS dataset, count(*) AS rows_processed FROM patients
+UNION ALL SELECT 'treatments', count(*) FROM treatments
+UNION ALL SELECT 'hospital_analysis', count(*) FROM hospital_analysis
+"""
