@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import parse_date, parse_instant, parse_local_datetime, parse_number
+from wardline.plans.duckdb_text import CLEANED_ANALYSIS, date_, instant, local_ts, number
 from wardline.operators import enrich, quality
 from wardline.plans.common import cleaned_analysis
 from wardline.session import resolve_run_ts, work_dir
@@ -186,3 +187,140 @@ def quarantine_invalid_treatments(spark: SparkSession, input_dir: str, target_di
     store.replace(good, f"{target_dir}/treatments")
     store.replace(bad, f"{target_dir}/treatments_quarantine")
     return store.read(spark, f"{target_dir}/treatments_quarantine")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+def _completeness_sql(table: str, columns: list[str]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+        f"CASE WHEN count(*) > 0 THEN 1.0 - (count(*) FILTER (WHERE {c} IS NULL)) / count(*) END AS completeness FROM {table}"
+        for c in columns
+    ]
+    return " UNION ALL ".join(parts)
+
+
+COMPLETENESS_PROFILE_SQL = " UNION ALL ".join(
+    [
+        _completeness_sql("patients", PATIENT_COLUMNS + ["source_file", "received_at"]),
+        _completeness_sql("treatments", TREATMENT_COLUMNS + ["source_file", "received_at"]),
+        _completeness_sql("hospital_analysis", tables.ANALYSIS_COLUMNS),
+    ]
+)
+
+_TREATMENT_ALL = ", ".join(TREATMENT_COLUMNS + ["source_file", "received_at"])
+
+DUPLICATE_RECORDS_SQL = f"SELECT {_TREATMENT_ALL}, count(*) AS copies FROM treatments GROUP BY ALL HAVING count(*) > 1"
+
+DUPLICATE_KEY_VALUES_SQL = """
+SELECT 'patients' AS table_name, patient_id AS key_value, count(*) AS rows FROM patients GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'treatments', treatment_id, count(*) FROM treatments GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'hospital_analysis', patient_id, count(*) FROM hospital_analysis GROUP BY 2 HAVING count(*) > 1
+"""
+
+
+def _type_sql(table: str, column: str, parsed: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+        f"count(*) FILTER (WHERE {column} IS NOT NULL AND {parsed} IS NULL) AS violations, count({column}) AS checked_rows FROM {table}"
+    )
+
+
+TYPE_CHECK_SQL = " UNION ALL ".join(
+    [
+        _type_sql("patients", "date_of_birth", date_("date_of_birth")),
+        _type_sql("patients", "admission_date", local_ts("admission_date")),
+        _type_sql("patients", "discharge_date", local_ts("discharge_date")),
+        _type_sql("patients", "created_at", local_ts("created_at")),
+        _type_sql("treatments", "treatment_date", local_ts("treatment_date")),
+        _type_sql("treatments", "created_at", local_ts("created_at")),
+        _type_sql("treatments", "cost", number("cost")),
+    ]
+)
+
+RANGE_CHECK_SQL = """
+SELECT 'age_range' AS rule_name, 'age' AS column_name, count(*) FILTER (WHERE age < 0 OR age > 120) AS violations FROM hospital_analysis
+UNION ALL SELECT 'satisfaction_range', 'satisfaction', count(*) FILTER (WHERE satisfaction < 1 OR satisfaction > 5) FROM hospital_analysis
+UNION ALL SELECT 'cost_negative', 'cost', count(*) FILTER (WHERE cost < 0) FROM hospital_analysis
+UNION ALL SELECT 'cost_nan', 'cost', count(*) FILTER (WHERE isnan(cost)) FROM hospital_analysis
+UNION ALL SELECT 'stay_negative', 'length_of_stay', count(*) FILTER (WHERE length_of_stay < 0) FROM hospital_analysis
+UNION ALL SELECT 'readmission_values', 'readmission', count(*) FILTER (WHERE readmission NOT IN ('Yes', 'No')) FROM hospital_analysis
+"""
+
+REFERENTIAL_INTEGRITY_SQL = f"""
+SELECT {_TREATMENT_ALL} FROM treatments t
+WHERE patient_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = t.patient_id)
+"""
+
+CONFORM_TO_CONTRACT_SQL = f"""
+WITH typed_p AS (SELECT patient_id, first_name, last_name, {date_('date_of_birth')} AS date_of_birth, gender,
+                        {local_ts('admission_date')} AS admission_date, {local_ts('discharge_date')} AS discharge_date,
+                        diagnosis, {instant('created_at')} AS created_at FROM patients),
+typed_t AS (SELECT treatment_id, patient_id, treatment_type, {local_ts('treatment_date')} AS treatment_date, doctor_name,
+                   treatment_notes, {number('cost')} AS cost, {instant('created_at')} AS created_at FROM treatments),
+typed_a AS (SELECT *, now() AS created_at FROM ({CLEANED_ANALYSIS})),
+counts AS (
+  SELECT 'patients' AS table_name, unnest(['patient_id','first_name','last_name','date_of_birth','gender','admission_date','discharge_date','diagnosis','created_at']) AS column_name,
+         unnest([count(*) FILTER (WHERE patient_id IS NULL), count(*) FILTER (WHERE first_name IS NULL), count(*) FILTER (WHERE last_name IS NULL),
+                 count(*) FILTER (WHERE date_of_birth IS NULL), count(*) FILTER (WHERE gender IS NULL), count(*) FILTER (WHERE admission_date IS NULL),
+                 count(*) FILTER (WHERE discharge_date IS NULL), count(*) FILTER (WHERE diagnosis IS NULL), count(*) FILTER (WHERE created_at IS NULL)]) AS null_rows
+  FROM typed_p
+  UNION ALL
+  SELECT 'treatments', unnest(['treatment_id','patient_id','treatment_type','treatment_date','doctor_name','treatment_notes','cost','created_at']),
+         unnest([count(*) FILTER (WHERE treatment_id IS NULL), count(*) FILTER (WHERE patient_id IS NULL), count(*) FILTER (WHERE treatment_type IS NULL),
+                 count(*) FILTER (WHERE treatment_date IS NULL), count(*) FILTER (WHERE doctor_name IS NULL), count(*) FILTER (WHERE treatment_notes IS NULL),
+                 count(*) FILTER (WHERE cost IS NULL), count(*) FILTER (WHERE created_at IS NULL)])
+  FROM typed_t
+  UNION ALL
+  SELECT 'hospital_analysis', unnest(['patient_id','age','gender','condition','procedure','cost','length_of_stay','readmission','outcome','satisfaction','created_at']),
+         unnest([count(*) FILTER (WHERE patient_id IS NULL), count(*) FILTER (WHERE age IS NULL), count(*) FILTER (WHERE gender IS NULL),
+                 count(*) FILTER (WHERE condition IS NULL), count(*) FILTER (WHERE procedure IS NULL), count(*) FILTER (WHERE cost IS NULL),
+                 count(*) FILTER (WHERE length_of_stay IS NULL), count(*) FILTER (WHERE readmission IS NULL), count(*) FILTER (WHERE outcome IS NULL),
+                 count(*) FILTER (WHERE satisfaction IS NULL), count(*) FILTER (WHERE created_at IS NULL)])
+  FROM typed_a)
+SELECT DISTINCT c.table_name, c.column_name, k.null_rows, coalesce(k.null_rows = 0, false) AS passed
+FROM column_contracts c LEFT JOIN counts k USING (table_name, column_name)
+WHERE c.mode = 'REQUIRED'
+"""
+
+QUALITY_SCORE_SQL = f"""
+WITH p AS (
+  SELECT patient_id AS k,
+         (patient_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND {instant('created_at')} IS NOT NULL
+          AND NOT (date_of_birth IS NOT NULL AND {date_('date_of_birth')} IS NULL)
+          AND NOT (admission_date IS NOT NULL AND {local_ts('admission_date')} IS NULL)
+          AND NOT (discharge_date IS NOT NULL AND {local_ts('discharge_date')} IS NULL)) AS ok
+  FROM patients),
+t AS (
+  SELECT treatment_id AS k,
+         (treatment_id IS NOT NULL AND patient_id IS NOT NULL AND treatment_type IS NOT NULL AND {local_ts('treatment_date')} IS NOT NULL
+          AND {instant('created_at')} IS NOT NULL
+          AND NOT (cost IS NOT NULL AND {number('cost')} IS NULL)) AS ok
+  FROM treatments),
+a AS (
+  SELECT patient_id AS k,
+         (patient_id IS NOT NULL AND age IS NOT NULL AND gender IS NOT NULL AND condition IS NOT NULL AND procedure IS NOT NULL
+          AND cost IS NOT NULL AND length_of_stay IS NOT NULL AND readmission IS NOT NULL AND outcome IS NOT NULL AND satisfaction IS NOT NULL
+          AND NOT coalesce(age < 0 OR age > 120, false) AND NOT coalesce(satisfaction < 1 OR satisfaction > 5, false)
+          AND NOT coalesce(cost < 0, false) AND NOT coalesce(isnan(cost), false) AND NOT coalesce(length_of_stay < 0, false)
+          AND NOT coalesce(readmission NOT IN ('Yes', 'No'), false)) AS ok
+  FROM hospital_analysis),
+s AS (
+  SELECT 'patients' AS dataset, k, ok FROM p UNION ALL SELECT 'treatments', k, ok FROM t UNION ALL SELECT 'hospital_analysis', k, ok FROM a),
+per_key AS (SELECT dataset, k, count(*) AS n, count(*) FILTER (WHERE ok) AS good FROM s GROUP BY dataset, k)
+SELECT dataset, sum(n) AS total_rows, coalesce(sum(CASE WHEN k IS NOT NULL AND n = 1 THEN good ELSE 0 END), 0) AS good_rows,
+       CASE WHEN sum(n) > 0 THEN 100.0 * coalesce(sum(CASE WHEN k IS NOT NULL AND n = 1 THEN good ELSE 0 END), 0) / sum(n) END AS score
+FROM per_key GROUP BY dataset
+"""
+
+QUARANTINE_INVALID_TREATMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT {_TREATMENT_ALL},
+         list_filter([
+           CASE WHEN cost IS NOT NULL AND ({number('cost')} IS NULL OR {number('cost')} < 0) THEN 'bad_cost' END,
+           CASE WHEN {local_ts('treatment_date')} IS NULL THEN 'bad_treatment_date' END,
+           CASE WHEN {local_ts('created_at')} IS NULL THEN 'missing_created_at' END,
+           CASE WHEN patient_id IS NULL OR patient_id = '' THEN 'missing_patient_id' END,
+           CASE WHEN treatment_id IS NULL THEN 'missing_treatment_id' END,
+           CASE WHEN treatment_type IS NULL OR treatment_type = '' THEN 'missing_treatment_type' END], lambda x: x IS NOT NULL) AS reasons
+  FROM treatments) WHERE len(reasons) > 0
+"""

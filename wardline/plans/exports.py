@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.plans.common import enriched_patients, enriched_treatments
+from wardline.plans.duckdb_text import ENRICHED_TREATMENTS, date_, local_ts
 from wardline.session import work_dir
 from wardline.sources import store
 
@@ -55,3 +56,17 @@ def partitioned_treatment_export(spark: SparkSession, input_dir: str, out_dir: s
     write_partitioned_treatments(enriched, out_dir)
     stored = spark.read.schema(enriched.schema).parquet(out_dir)
     return stored.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.asc_nulls_last("treatment_year"), F.asc_nulls_last("treatment_month"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+DEIDENTIFIED_EXTRACT_SQL = f"""
+SELECT sha256(patient_id) AS patient_key, CAST(year({date_('date_of_birth')}) AS INTEGER) AS birth_year, gender, diagnosis,
+       CAST(date_trunc('month', {local_ts('admission_date')}) AS DATE) AS admission_month,
+       CAST(date_diff('day', CAST({local_ts('admission_date')} AS DATE), CAST({local_ts('discharge_date')} AS DATE)) AS INTEGER) AS length_of_stay_days
+FROM patients WHERE patient_id IS NOT NULL
+"""
+
+PARTITIONED_TREATMENT_EXPORT_SQL = f"""
+WITH t AS ({ENRICHED_TREATMENTS})
+SELECT treatment_year, treatment_month, count(*) AS row_count FROM t GROUP BY 1, 2
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import parse_local_datetime
 from wardline.operators import enrich, versions
+from wardline.plans.duckdb_text import date_, instant, local_ts, number
 from wardline.session import work_dir
 from wardline.sources import store, tables
 from wardline.sources.tables import PATIENT_COLUMNS, PATIENTS_SCHEMA, TREATMENTS_SCHEMA
@@ -105,3 +106,55 @@ def incremental_treatment_load(spark: SparkSession, input_dir: str, target_dir:
     while incremental_load_run(spark, source, target_dir, max_files):
         pass
     return typed_treatment_master(store.read(spark, f"{target_dir}/treatments", TREATMENTS_SCHEMA))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_PATIENT_ORDER = "received_at {d}, source_file {d} {n}, first_name {d} {n}, last_name {d} {n}, date_of_birth {d} {n}, gender {d} {n}, admission_date {d} {n}, discharge_date {d} {n}, diagnosis {d} {n}, created_at {d} {n}"
+_TREATMENT_ORDER = "received_at {d}, source_file {d} {n}, patient_id {d} {n}, treatment_type {d} {n}, treatment_date {d} {n}, doctor_name {d} {n}, treatment_notes {d} {n}, cost {d} {n}, created_at {d} {n}"
+_NEWEST_FIRST = {"d": "DESC", "n": "NULLS LAST"}
+_OLDEST_FIRST = {"d": "ASC", "n": "NULLS FIRST"}
+_TYPED_PATIENT = f"""patient_id, first_name, last_name, {date_('date_of_birth')} AS date_of_birth, gender,
+       {local_ts('admission_date')} AS admission_date, {local_ts('discharge_date')} AS discharge_date, diagnosis,
+       {instant('created_at')} AS created_at"""
+
+UPSERT_PATIENTS_SQL = f"""
+SELECT {_TYPED_PATIENT}, source_file, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY {_PATIENT_ORDER.format(**_NEWEST_FIRST)}) AS rn
+  FROM patients WHERE patient_id IS NOT NULL) WHERE rn = 1
+"""
+
+INCREMENTAL_TREATMENT_LOAD_SQL = f"""
+SELECT treatment_id, patient_id, treatment_type, {local_ts('treatment_date')} AS treatment_date, doctor_name, treatment_notes,
+       {number('cost')} AS cost, {instant('created_at')} AS created_at, source_file, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY treatment_id ORDER BY {_TREATMENT_ORDER.format(**_NEWEST_FIRST)}) AS rn
+  FROM treatments WHERE treatment_id IS NOT NULL) WHERE rn = 1
+"""
+
+_SAME_AS_PREVIOUS = " AND ".join(
+    f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in PATIENT_COLUMNS
+)
+
+PATIENT_HISTORY_INTERVALS_SQL = f"""
+WITH o AS (
+  SELECT *, row_number() OVER w AS rn, ({_SAME_AS_PREVIOUS}) AS same
+  FROM patients WHERE patient_id IS NOT NULL
+  WINDOW w AS (PARTITION BY patient_id ORDER BY {_PATIENT_ORDER.format(**_OLDEST_FIRST)})),
+v AS (SELECT * FROM o WHERE rn = 1 OR NOT same)
+SELECT {_TYPED_PATIENT}, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY patient_id ORDER BY {_PATIENT_ORDER.format(**_OLDEST_FIRST)}) AS valid_to,
+       lead(received_at) OVER (PARTITION BY patient_id ORDER BY {_PATIENT_ORDER.format(**_OLDEST_FIRST)}) IS NULL AS is_current
+FROM v
+"""
+
+TREATMENTS_WITH_PATIENT_AS_OF_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS tid, treatment_id, patient_id, received_at FROM treatments),
+v AS (SELECT patient_id, received_at AS prt, diagnosis, admission_date,
+             row_number() OVER (PARTITION BY patient_id ORDER BY {_PATIENT_ORDER.format(**_OLDEST_FIRST)}) AS ord
+      FROM patients WHERE patient_id IS NOT NULL),
+j AS (SELECT t.*, v.prt, v.diagnosis, v.admission_date,
+             row_number() OVER (PARTITION BY t.tid ORDER BY v.ord DESC NULLS LAST) AS rk
+      FROM t LEFT JOIN v ON t.patient_id = v.patient_id AND v.prt <= t.received_at)
+SELECT treatment_id, patient_id, received_at, prt AS patient_received_at, diagnosis AS patient_diagnosis,
+       {local_ts('admission_date')} AS patient_admission
+FROM j WHERE rk = 1
+"""

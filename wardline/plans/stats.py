@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import finite_cost, parse_local_datetime, parse_number
 from wardline.plans.common import cleaned_analysis
+from wardline.plans.duckdb_text import CLEANED_ANALYSIS
 from wardline.sources import tables
 
 # HLL sketch size: 2^14 registers, about 0.8% relative standard error.
@@ -84,3 +85,17 @@ def cost_outlier_flags(spark: SparkSession, input_dir: str, k: float = 3.0) -> D
         .where((F.col("cost") > F.col("upper_fence")) | (F.col("cost") < F.col("lower_fence")))
         .select("patient_id", "procedure", "cost", "lower_fence", "upper_fence")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the exact results.
+APPROX_TOP_DOCTORS_SQL = """
+WITH c AS (SELECT doctor_name, count(*) AS approx_count FROM treatments WHERE doctor_name IS NOT NULL GROUP BY 1)
+SELECT doctor_name, approx_count FROM c WHERE approx_count >= 0.01 * (SELECT count(*) FROM treatments WHERE doctor_name IS NOT NULL)
+"""
+
+COST_OUTLIER_FLAGS_SQL = f"""
+WITH b AS (SELECT * FROM ({CLEANED_ANALYSIS}) WHERE NOT isnan(cost)),
+q AS (SELECT procedure, quantile_cont(cost, 0.25) AS q1, quantile_cont(cost, 0.75) AS q3 FROM b GROUP BY 1)
+SELECT patient_id, procedure, cost, q1 - 3 * (q3 - q1) AS lower_fence, q3 + 3 * (q3 - q1) AS upper_fence
+FROM b JOIN q USING (procedure) WHERE cost > q3 + 3 * (q3 - q1) OR cost < q1 - 3 * (q3 - q1)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import age_group, parse_date, parse_local_datetime, parse_number, usable_cost
 from wardline.operators import intervals
+from wardline.plans.duckdb_text import age_band, date_, local_ts, number, usable
 from wardline.sources import tables
 
 
@@ -101,3 +102,60 @@ def treatment_cost_by_patient_age(spark: SparkSession, input_dir: str) -> DataFr
         .agg(F.count(F.lit(1)).alias("treatment_count"), F.avg(usable_cost(parse_number("cost"))).alias("avg_cost"))
         .orderBy("age_group")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_STAYS = f"""
+SELECT patient_id, {local_ts('admission_date')} AS a, {local_ts('discharge_date')} AS d FROM patients
+WHERE patient_id IS NOT NULL AND {local_ts('admission_date')} IS NOT NULL AND {local_ts('discharge_date')} IS NOT NULL
+  AND {local_ts('discharge_date')} >= {local_ts('admission_date')}
+"""
+
+TREATMENTS_OUTSIDE_STAY_SQL = f"""
+WITH st AS ({_STAYS}),
+agg AS (SELECT patient_id, min(a) AS fa, max(d) AS ld FROM st GROUP BY 1),
+t AS (SELECT treatment_id, patient_id, {local_ts('treatment_date')} AS td FROM treatments WHERE patient_id IS NOT NULL)
+SELECT t.treatment_id, t.patient_id, t.td AS treatment_date,
+       CASE WHEN td < fa THEN 'before' WHEN td > ld THEN 'after' ELSE 'between' END AS side
+FROM t JOIN agg USING (patient_id)
+WHERE td IS NOT NULL AND NOT EXISTS (SELECT 1 FROM st WHERE st.patient_id = t.patient_id AND t.td BETWEEN st.a AND st.d)
+"""
+
+DAILY_CENSUS_SQL = f"""
+WITH st AS ({_STAYS}),
+b AS (SELECT patient_id, greatest(CAST(a AS DATE), DATE '2024-01-01') AS lo, least(CAST(d AS DATE), DATE '2025-12-31') AS hi FROM st),
+days AS (SELECT DISTINCT patient_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM b WHERE lo <= hi),
+cal AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT cal.day, count(DISTINCT days.patient_id) AS inpatients FROM cal LEFT JOIN days USING (day) GROUP BY 1
+"""
+
+TREATMENT_GAPS_SQL = f"""
+WITH t AS (SELECT patient_id, {local_ts('treatment_date')} AS ts FROM treatments
+           WHERE patient_id IS NOT NULL AND {local_ts('treatment_date')} IS NOT NULL),
+g AS (SELECT patient_id, ts, epoch(ts - lag(ts) OVER (PARTITION BY patient_id ORDER BY ts)) AS gap FROM t)
+SELECT patient_id, count(*) AS dated_treatments, max(gap) / 3600.0 AS max_gap_hours,
+       CASE WHEN count(*) > 1 THEN epoch(max(ts) - min(ts)) / 3600.0 / (count(*) - 1) END AS mean_gap_hours
+FROM g GROUP BY 1
+"""
+
+
+def _latest_field_sql(field: str) -> str:
+    return f"""
+    SELECT patient_id, {field} FROM (
+      SELECT patient_id, {field}, row_number() OVER (PARTITION BY patient_id ORDER BY received_at DESC, {field} DESC NULLS LAST) AS rn
+      FROM patients WHERE patient_id IS NOT NULL) WHERE rn = 1"""
+
+
+TREATMENT_MIX_BY_DIAGNOSIS_SQL = f"""
+WITH latest AS ({_latest_field_sql('diagnosis')})
+SELECT latest.diagnosis, t.treatment_type, count(*) AS treatment_count, avg({usable(number('t.cost'))}) AS avg_cost
+FROM treatments t JOIN latest USING (patient_id) GROUP BY 1, 2
+"""
+
+TREATMENT_COST_BY_PATIENT_AGE_SQL = f"""
+WITH latest AS ({_latest_field_sql('date_of_birth')})
+SELECT {age_band(f"(year({local_ts('t.treatment_date')}) - year({date_('latest.date_of_birth')}))")} AS age_group,
+       count(*) AS treatment_count, avg({usable(number('t.cost'))}) AS avg_cost
+FROM treatments t JOIN latest USING (patient_id) GROUP BY 1
+"""

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from wardline.functions import parse_instant, parse_local_datetime, parse_number, usable_cost
 from wardline.operators import intervals
+from wardline.plans.checks import QUARANTINE_INVALID_TREATMENTS_SQL
+from wardline.plans.duckdb_text import instant, local_ts, number, usable
+from wardline.plans.history import UPSERT_PATIENTS_SQL
 from wardline.plans import checks, history
 from wardline.session import work_dir
 from wardline.sources.tables import PATIENTS_SCHEMA, TREATMENTS_SCHEMA
@@ -218,3 +221,66 @@ def stream_sliding_weekly_types(spark: SparkSession, folder: str, out_dir: str |
     run_until_drained(_treatment_stream(spark, folder, max_files), process, f"{out_dir}/_checkpoint")
     parts = read_batches(spark, f"{out_dir}/partials", WEEKLY_PARTIAL)
     return parts.groupBy("window_start", "treatment_type").agg(F.sum("treatment_count").cast("bigint").alias("treatment_count")).orderBy("window_start", "treatment_type")
+
+
+# Reference SQL (DuckDB over the whole delivered tables, registered under their names): the
+# result each stream must reach once drained.
+STREAM_TREATMENT_INGEST_SQL = f"""
+SELECT treatment_id, patient_id, treatment_type, {local_ts('treatment_date')} AS treatment_date, doctor_name, treatment_notes,
+       {number('cost')} AS cost, {instant('created_at')} AS created_at, source_file, received_at
+FROM treatments t
+WHERE NOT (
+  (cost IS NOT NULL AND ({number('cost')} IS NULL OR {number('cost')} < 0)) OR {local_ts('treatment_date')} IS NULL
+  OR {local_ts('created_at')} IS NULL OR patient_id IS NULL OR patient_id = '' OR treatment_id IS NULL
+  OR treatment_type IS NULL OR treatment_type = '')
+"""
+
+_DAILY_ROWS = f"""
+SELECT treatment_id, source_file, treatment_type, received_at, lt, CAST(lt AS DATE) AS day, c,
+       received_at > timezone('UTC', CAST(CAST(lt AS DATE) + {LATENESS_DAYS + 1} AS TIMESTAMP)) AS late
+FROM (SELECT *, {local_ts('treatment_date')} AS lt, {usable(number('cost'))} AS c FROM treatments)
+WHERE lt IS NOT NULL AND treatment_type IS NOT NULL
+"""
+
+STREAM_DAILY_COST_BY_TYPE_SQL = f"""
+SELECT day, treatment_type, count(*) AS treatment_count, coalesce(sum(c), 0.0) AS total_cost
+FROM ({_DAILY_ROWS}) WHERE NOT late GROUP BY 1, 2
+"""
+
+STREAM_LATE_ARRIVALS_SQL = f"""
+SELECT treatment_id, source_file, lt AS treatment_date, received_at,
+       (epoch_us(received_at) - epoch_us(timezone('UTC', lt))) / 3.6e9 AS delay_hours
+FROM ({_DAILY_ROWS}) WHERE late
+"""
+
+STREAM_HOURLY_ADMISSIONS_SQL = f"""
+SELECT date_trunc('hour', {local_ts('admission_date')}) AS hour_start, count(DISTINCT patient_id) AS admissions
+FROM patients WHERE patient_id IS NOT NULL AND {local_ts('admission_date')} IS NOT NULL GROUP BY 1
+"""
+
+STREAM_PATIENT_VISIT_SESSIONS_SQL = f"""
+WITH t AS (SELECT patient_id, {local_ts('treatment_date')} AS ts FROM treatments
+           WHERE patient_id IS NOT NULL AND {local_ts('treatment_date')} IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts - lag(ts) OVER w) >= {VISIT_GAP_SECONDS} THEN 1 ELSE 0 END AS ns
+      FROM t WINDOW w AS (PARTITION BY patient_id ORDER BY ts)),
+v AS (SELECT *, sum(ns) OVER (PARTITION BY patient_id ORDER BY ts, ns DESC ROWS UNBOUNDED PRECEDING) AS vid FROM g)
+SELECT patient_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS treatments FROM v GROUP BY patient_id, vid
+"""
+
+STREAM_FILE_QUALITY_MONITOR_SQL = f"""
+WITH q AS (SELECT * FROM ({QUARANTINE_INVALID_TREATMENTS_SQL})),
+inv AS (SELECT source_file, count(*) AS bad FROM q GROUP BY 1),
+d AS (SELECT source_file, count(*) AS n FROM (SELECT DISTINCT * FROM treatments) GROUP BY 1),
+m AS (SELECT source_file, count(*) AS rows, min(received_at) AS first_received, max(received_at) AS last_received FROM treatments GROUP BY 1)
+SELECT m.source_file, m.rows, coalesce(inv.bad, 0) AS invalid_rows, m.rows - d.n AS repeated_rows, first_received, last_received
+FROM m JOIN d USING (source_file) LEFT JOIN inv USING (source_file)
+"""
+
+STREAM_PATIENT_UPSERT_SQL = UPSERT_PATIENTS_SQL
+
+STREAM_SLIDING_WEEKLY_TYPES_SQL = f"""
+WITH r AS (SELECT CAST({local_ts('treatment_date')} AS DATE) AS d, treatment_type FROM treatments
+           WHERE treatment_type IS NOT NULL AND {local_ts('treatment_date')} IS NOT NULL)
+SELECT CAST(d - CAST(k AS INTEGER) AS DATE) AS window_start, treatment_type, count(*) AS treatment_count
+FROM r, range(7) AS w(k) GROUP BY 1, 2
+"""
