@@ -1,0 +1,103 @@
+"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+
+import pytest
+
+from oracle import diff
+from wardline.plans import checks, exports, history, landing, reports, stats, stays
+from wardline.sources.landing import read_landing_folder
+from wardline.streaming import jobs as streams
+
+CASES = [
+    (reports, "patients_by_diagnosis"),
+    (reports, "avg_cost_by_treatment_type"),
+    (reports, "top_conditions"),
+    (reports, "cost_by_age_group"),
+    (reports, "readmission_analysis"),
+    (reports, "stay_by_diagnosis"),
+    (reports, "cost_category_counts"),
+    (reports, "treatments_by_month"),
+    (reports, "treatments_by_weekday"),
+    (reports, "admission_age_groups"),
+    (reports, "stay_length_histogram"),
+    (reports, "patients_missing_values"),
+    (reports, "doctor_workload"),
+    (reports, "readmission_rate_by_condition"),
+    (reports, "gender_age_cube"),
+    (reports, "cost_rollup_by_year_month_type"),
+    (reports, "outcome_by_condition_pivot"),
+    (reports, "satisfaction_by_outcome_procedure"),
+    (reports, "top_patients_by_cost"),
+    (reports, "patient_treatment_summary"),
+    (reports, "monthly_cost_running_total"),
+    (reports, "top_doctors_per_treatment_type"),
+    (reports, "cost_percentiles_by_treatment_type"),
+    (reports, "run_summary"),
+    (checks, "completeness_profile"),
+    (checks, "duplicate_records"),
+    (checks, "duplicate_key_values"),
+    (checks, "type_check"),
+    (checks, "range_check"),
+    (checks, "referential_integrity"),
+    (checks, "conform_to_contract"),
+    (checks, "quality_score"),
+    (checks, "quarantine_invalid_treatments"),
+    (stays, "treatments_outside_stay"),
+    (stays, "daily_census"),
+    (stays, "treatment_gaps"),
+    (stays, "treatment_mix_by_diagnosis"),
+    (stays, "treatment_cost_by_patient_age"),
+    (history, "upsert_patients"),
+    (history, "incremental_treatment_load"),
+    (history, "patient_history_intervals"),
+    (history, "treatments_with_patient_as_of"),
+    (landing, "csv_structure_check"),
+    (landing, "feed_file_summary"),
+    (stats, "approx_top_doctors"),
+    (stats, "cost_outlier_flags"),
+    (exports, "deidentified_extract"),
+    (exports, "partitioned_treatment_export"),
+    (streams, "stream_treatment_ingest"),
+    (streams, "stream_daily_cost_by_type"),
+    (streams, "stream_late_arrivals"),
+    (streams, "stream_hourly_admissions"),
+    (streams, "stream_patient_visit_sessions"),
+    (streams, "stream_file_quality_monitor"),
+    (streams, "stream_patient_upsert"),
+    (streams, "stream_sliding_weekly_types"),
+]
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_matches_reference_sql(spark, sf001, module, name):
+    result = getattr(module, name)(spark, sf001)
+    assert diff(result, getattr(module, f"{name.upper()}_SQL"), sf001) is None
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, module, name):
+    result = getattr(module, name)(spark, odd_dir)
+    assert diff(result, getattr(module, f"{name.upper()}_SQL"), odd_dir) is None
+
+
+def _write_lines_as_files(folder, rows):
+    import os
+
+    files = {}
+    for file_name, line_number, line in rows:
+        files.setdefault(file_name, []).append((line_number, line))
+    for file_name, lines in files.items():
+        path = os.path.join(folder, file_name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(lines)) + "\n")
+
+
+@pytest.mark.parametrize("name", ["scan_patient_files", "scan_treatment_files", "scan_analysis_files"])
+def test_folder_scans_match_reference_sql(spark, sf0001, scratch, name):
+    import duckdb
+
+    rows = duckdb.sql(f"SELECT file_name, line_number, line FROM read_parquet('{sf0001}/feed_lines.parquet')").fetchall()
+    _write_lines_as_files(scratch, rows)
+    lines = read_landing_folder(spark, scratch)
+    scan = {"scan_patient_files": landing.scan_patient_lines, "scan_treatment_files": landing.scan_treatment_lines, "scan_analysis_files": landing.scan_analysis_lines}[name]
+    assert diff(scan(lines), getattr(landing, f"{name.upper()}_SQL"), sf0001) is None
