@@ -1,6 +1,6 @@
 """Command-line entry point of a load run, for ``spark-submit``.
 
-    spark-submit --py-files wardline.zip -m wardline.cli \\
+    spark-submit --py-files wardline.zip wardline/cli.py \\
         --input-dir s3://landing/2025-03-01 --target-db s3://warehouse/hospital \\
         --run-ts 2025-03-01T00:00:00Z
 
