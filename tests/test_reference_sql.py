@@ -34,6 +34,7 @@ CASES = [
     (reports, "run_summary"),
     (checks, "completeness_profile"),
     (checks, "duplicate_records"),
+    (checks, "dedupe_treatments"),
     (checks, "duplicate_key_values"),
     (checks, "type_check"),
     (checks, "range_check"),

@@ -54,6 +54,12 @@ def duplicate_records(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.repeated_rows(tables.treatments(spark, input_dir))
 
 
+def dedupe_treatments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One copy of each distinct delivered treatment row (all ten columns, NULL equal to NULL);
+    re-sends that differ in any column all stay."""
+    return tables.treatments(spark, input_dir).distinct()
+
+
 def duplicate_key_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Key values found on more than one row, per table (NULL is one value)."""
     return _union([quality.repeated_keys(tables.read_table(spark, input_dir, t), t, k) for t, k in tables.KEYS.items()])
@@ -211,6 +217,8 @@ _TREATMENT_ALL = ", ".join(TREATMENT_COLUMNS + ["source_file", "received_at"])
 
 DUPLICATE_RECORDS_SQL = f"SELECT {_TREATMENT_ALL}, count(*) AS copies FROM treatments GROUP BY ALL HAVING count(*) > 1"
 
+DEDUPE_TREATMENTS_SQL = f"SELECT DISTINCT {_TREATMENT_ALL} FROM treatments"
+
 DUPLICATE_KEY_VALUES_SQL = """
 SELECT 'patients' AS table_name, patient_id AS key_value, count(*) AS rows FROM patients GROUP BY 2 HAVING count(*) > 1
 UNION ALL SELECT 'treatments', treatment_id, count(*) FROM treatments GROUP BY 2 HAVING count(*) > 1

@@ -37,10 +37,12 @@ def write_partitioned_treatments(enriched: DataFrame, out_dir: str) -> None:
     """Write enriched treatments partitioned by year and month.
 
     Dynamic partition overwrite replaces exactly the partitions present in the written rows and
-    leaves the others; rows are clustered by partition first so each task writes few files.
+    leaves the others.  Rows are range-partitioned by (year, month, treatment id) first: each task
+    writes one or two table partitions, and a large month is split over several tasks and files
+    instead of landing in one.
     """
     (
-        enriched.repartition(*PARTITIONS)
+        enriched.repartitionByRange(*PARTITIONS, "treatment_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import age_group, finite_cost, parse_local_datetime, parse_number, usable_cost
+from wardline.operators.quantiles import exact_quantiles
 from wardline.plans.common import cleaned_analysis, enriched_patients, enriched_treatments
 from wardline.plans.duckdb_text import (
     CLEANED_ANALYSIS,
@@ -141,11 +142,11 @@ def admission_age_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 def stay_length_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Patient records per stay length in days, with each length's share of all records.
 
-    The share's denominator is summed over the histogram itself (a few hundred rows), not over the
-    input, so the input is scanned once.
+    The denominator is a scalar subquery over the histogram itself (one row per stay length), so
+    the input is scanned once and no single-partition window is needed.
     """
     hist = enriched_patients(spark, input_dir).groupBy("length_of_stay_days").agg(F.count(F.lit(1)).alias("patient_count"))
-    total = F.sum("patient_count").over(Window.partitionBy())
+    total = hist.agg(F.sum("patient_count")).scalar()
     return hist.withColumn("share", F.col("patient_count") / total).orderBy(F.asc_nulls_first("length_of_stay_days"))
 
 
@@ -351,29 +352,14 @@ def top_doctors_per_treatment_type(spark: SparkSession, input_dir: str, k: int =
 
 
 def cost_percentiles_by_treatment_type(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Exact median and 90th percentile (linear interpolation) of finite cost per type.
-
-    Spark's exact ``percentile`` keeps a value -> count map per group and merges it map-side, so
-    its memory follows the number of distinct costs in a group, not the number of rows.
-    """
-    cost = finite_cost(parse_number("cost"))
-    t = tables.treatments(spark, input_dir).withColumn("c", cost).where(F.col("c").isNotNull())
+    """Exact median and 90th percentile (linear interpolation) of finite cost per type, with the
+    count, minimum and maximum.  Quantiles come from ``operators.quantiles``, which spills."""
+    t = tables.treatments(spark, input_dir).select("treatment_type", finite_cost(parse_number("cost")).alias("c"))
+    q = exact_quantiles(t, "treatment_type", "c", [0.5, 0.9], ["median_cost", "p90_cost"])
+    extremes = t.where(F.col("c").isNotNull()).groupBy("treatment_type").agg(F.min("c").alias("min_cost"), F.max("c").alias("max_cost"))
     return (
-        t.groupBy("treatment_type")
-        .agg(
-            F.count("c").alias("n"),
-            F.min("c").alias("min_cost"),
-            F.percentile("c", [0.5, 0.9]).alias("_q"),
-            F.max("c").alias("max_cost"),
-        )
-        .select(
-            "treatment_type",
-            "n",
-            "min_cost",
-            F.col("_q")[0].alias("median_cost"),
-            F.col("_q")[1].alias("p90_cost"),
-            "max_cost",
-        )
+        q.join(extremes, q["treatment_type"].eqNullSafe(extremes["treatment_type"]))
+        .select(q["treatment_type"], "n", "min_cost", "median_cost", "p90_cost", "max_cost")
         .orderBy(F.asc_nulls_last("treatment_type"))
     )
 

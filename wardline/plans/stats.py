@@ -4,10 +4,11 @@ aggregates, so they partially aggregate on the map side and scale with the input
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import finite_cost, parse_local_datetime, parse_number
+from wardline.operators.quantiles import exact_quantiles
 from wardline.plans.common import cleaned_analysis
 from wardline.plans.duckdb_text import CLEANED_ANALYSIS
 from wardline.sources import tables
@@ -49,14 +50,14 @@ def approx_top_doctors(spark: SparkSession, input_dir: str, share: float = 0.01)
     """Doctor names on at least ``share`` of the treatments naming a doctor, with their counts.
 
     Counting per name is a partial aggregate that ships at most one row per name and map task,
-    which is cheaper than any sketch here and exact; the total is summed over those counts.
+    which is cheaper than any sketch here and exact; the total is a scalar subquery over those
+    counts.
     """
     t = tables.treatments(spark, input_dir).where(F.col("doctor_name").isNotNull())
     counts = t.groupBy("doctor_name").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = F.sum("approx_count").over(Window.partitionBy())
+    total = counts.agg(F.sum("approx_count")).scalar()
     return (
-        counts.withColumn("_n", total)
-        .where(F.col("approx_count") >= F.lit(share) * F.col("_n"))
+        counts.where(F.col("approx_count") >= F.lit(share) * total)
         .select("doctor_name", "approx_count")
         .orderBy(F.desc("approx_count"), "doctor_name")
     )
@@ -75,10 +76,11 @@ def cost_outlier_flags(spark: SparkSession, input_dir: str, k: float = 3.0) -> D
     """Outcome records whose cleaned cost lies beyond ``k`` interquartile ranges of the
     quartiles of their procedure (exact quartiles, linear interpolation)."""
     a = cleaned_analysis(spark, input_dir).where(~F.isnan("cost"))
-    fences = a.groupBy("procedure").agg(F.percentile("cost", [0.25, 0.75]).alias("_q")).select(
+    q = exact_quantiles(a, "procedure", "cost", [0.25, 0.75], ["q1", "q3"])
+    fences = q.select(
         "procedure",
-        (F.col("_q")[0] - F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).alias("lower_fence"),
-        (F.col("_q")[1] + F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).alias("upper_fence"),
+        (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
+        (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
     )
     return (
         a.join(fences, "procedure", "inner")
