@@ -22,12 +22,14 @@ def test_merge_order_and_split_do_not_matter(spark, sf001, scratch):
     whole = os.path.join(scratch, "whole")
     history.merge_latest(whole, p, "patient_id", PATIENTS_SCHEMA)
     parts = p.randomSplit([0.3, 0.3, 0.4], seed=3)
-    split = os.path.join(scratch, "split")
-    for part in reversed(parts):
-        history.merge_latest(split, part, "patient_id", PATIENTS_SCHEMA)
-    # replaying a batch changes nothing
-    history.merge_latest(split, parts[0], "patient_id", PATIENTS_SCHEMA)
-    assert same_rows(store.read(spark, whole, PATIENTS_SCHEMA), store.read(spark, split, PATIENTS_SCHEMA))
+    for compact_every in (None, 2):
+        split = os.path.join(scratch, f"split_{compact_every}")
+        for part in reversed(parts):
+            history.merge_latest(split, part, "patient_id", PATIENTS_SCHEMA, compact_every)
+        # replaying a batch changes nothing
+        history.merge_latest(split, parts[0], "patient_id", PATIENTS_SCHEMA, compact_every)
+        merged = history.read_master(spark, split, "patient_id", PATIENTS_SCHEMA)
+        assert same_rows(store.read(spark, whole, PATIENTS_SCHEMA), merged)
 
 
 def test_incremental_load_survives_a_stop_between_publish_and_log(spark, sf0001, scratch, monkeypatch):
@@ -37,9 +39,11 @@ def test_incremental_load_survives_a_stop_between_publish_and_log(spark, sf0001,
     calls = {"n": 0}
 
     def flaky_append(df, path, **info):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("stopped")
+        # the second run stops after publishing the target, before logging its files
+        if path.endswith("_loaded_files"):
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise RuntimeError("stopped")
         return real_append(df, path, **info)
 
     monkeypatch.setattr(store, "append", flaky_append)
@@ -54,7 +58,7 @@ def test_incremental_load_survives_a_stop_between_publish_and_log(spark, sf0001,
             break
         loaded += n
     monkeypatch.setattr(store, "append", real_append)
-    result = history.typed_treatment_master(store.read(spark, os.path.join(target, "treatments"), tables.TREATMENTS_SCHEMA))
+    result = history.typed_treatment_master(history.read_master(spark, os.path.join(target, "treatments"), "treatment_id", tables.TREATMENTS_SCHEMA))
     assert diff(result, history.INCREMENTAL_TREATMENT_LOAD_SQL, sf0001) is None
     assert store.read(spark, os.path.join(target, "_loaded_files")).distinct().count() == files
 

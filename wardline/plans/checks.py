@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardline.functions import parse_date, parse_instant, parse_local_datetime, parse_number
 from wardline.plans.duckdb_text import CLEANED_ANALYSIS, date_, instant, local_ts, number
 from wardline.operators import enrich, quality
+from wardline.operators.relational import filter_null
 from wardline.plans.common import cleaned_analysis
 from wardline.session import resolve_run_ts, work_dir
 from wardline.sources import contracts as contract_src
@@ -44,6 +45,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def patients_with_null(spark: SparkSession, input_dir: str, column: str = "patient_id") -> DataFrame:
+    """Delivered patient records whose ``column`` is NULL (raw text)."""
+    return filter_null(tables.patients(spark, input_dir), column)
+
+
 def completeness_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Missing values and completeness of every column of the three raw tables."""
     return _union([quality.completeness(tables.read_table(spark, input_dir, t), t) for t in ("patients", "treatments", "hospital_analysis")])

@@ -22,15 +22,31 @@ def typed_treatment_master(raw: DataFrame) -> DataFrame:
     return enrich.type_treatments(raw).select(*TREATMENTS_SCHEMA.fieldNames())
 
 
-def merge_latest(master_dir: str, batch: DataFrame, key: str, schema) -> None:
+def merge_latest(master_dir: str, batch: DataFrame, key: str, schema, compact_every: int | None = None) -> None:
     """Merge a batch into the stored master: per key the greatest version wins, whatever the
-    batch order; a replayed batch leaves the master unchanged."""
+    batch order; a replayed batch leaves the master's content unchanged.
+
+    Without ``compact_every`` every merge rewrites the master (copy on write).  With it, a merge
+    appends the batch as a delta, costing only the batch, and every ``compact_every`` deltas the
+    master is rewritten with one row per key; ``read_master`` resolves pending deltas.
+    """
     spark = batch.sparkSession
+    rows = batch.where(F.col(key).isNotNull()).select(*schema.fieldNames())
+    if compact_every and compact_every > 1:
+        store.append(rows, master_dir)
+        if store.appends_since_replace(spark, master_dir) < compact_every:
+            return
     current = store.read(spark, master_dir, schema)
-    merged = versions.latest_per_key(current.unionByName(batch.select(*schema.fieldNames())), key)
+    merged = versions.latest_per_key(current.unionByName(rows) if not compact_every or compact_every <= 1 else current, key)
     store.replace(merged, master_dir)
 
 
+def read_master(spark: SparkSession, master_dir: str, key: str, schema) -> DataFrame:
+    """The master's rows, one per key, with pending deltas merged in."""
+    rows = store.read(spark, master_dir, schema)
+    return versions.latest_per_key(rows, key) if store.appends_since_replace(spark, master_dir) else rows
+
+
 def upsert_patients(spark: SparkSession, input_dir: str, master_dir: str | None = None) -> DataFrame:
     """Merge the delivered patient records into the master (latest version per patient id) and
     return the master, typed.  The master stores raw text so later merges can keep ordering
@@ -75,7 +91,9 @@ def treatments_with_patient_as_of(spark: SparkSession, input_dir: str) -> DataFr
 LOADED_FILES_SCHEMA = "source_file string"
 
 
-def incremental_load_run(spark: SparkSession, source: DataFrame, target_dir: str, max_files: int | None = None) -> int:
+def incremental_load_run(
+    spark: SparkSession, source: DataFrame, target_dir: str, max_files: int | None = None, compact_every: int | None = 8
+) -> int:
     """Load the landing files not loaded before (at most ``max_files``, in name order) into the
     target, then record them in the loaded-files log kept beside it.  Returns how many files
     were loaded.
@@ -94,7 +112,7 @@ def incremental_load_run(spark: SparkSession, source: DataFrame, target_dir: str
     if n == 0:
         return 0
     batch = source.join(pending, "source_file", "left_semi")
-    merge_latest(f"{target_dir}/treatments", batch, "treatment_id", TREATMENTS_SCHEMA)
+    merge_latest(f"{target_dir}/treatments", batch, "treatment_id", TREATMENTS_SCHEMA, compact_every)
     store.append(pending, log_dir)
     return n
 
@@ -105,7 +123,7 @@ def incremental_treatment_load(spark: SparkSession, input_dir: str, target_dir:
     source = tables.treatments(spark, input_dir)
     while incremental_load_run(spark, source, target_dir, max_files):
         pass
-    return typed_treatment_master(store.read(spark, f"{target_dir}/treatments", TREATMENTS_SCHEMA))
+    return typed_treatment_master(read_master(spark, f"{target_dir}/treatments", "treatment_id", TREATMENTS_SCHEMA))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -113,6 +113,27 @@ def _report_df(spark: SparkSession, result: LoadResult) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in result.report], REPORT_SCHEMA)
 
 
+def validate(spark: SparkSession, input_dir: str, dataset: str, run_ts=None) -> DataFrame:
+    """The validation report of one dataset, without writing anything (a dry run of its load)."""
+    rows, key, rules, checked = prepared(spark, input_dir, dataset, resolve_run_ts(spark, run_ts))
+    return quality.validation_report(checked, dataset, key, rules)
+
+
+def validate_patients(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Patients' key and advisory checks, as the load would report them, without a write."""
+    return validate(spark, input_dir, "patients")
+
+
+def validate_treatments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Treatments' key and advisory checks, as the load would report them, without a write."""
+    return validate(spark, input_dir, "treatments")
+
+
+def validate_hospital_analysis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cleaned outcome records' key and advisory checks, without a write."""
+    return validate(spark, input_dir, "hospital_analysis")
+
+
 def load_patients(spark: SparkSession, input_dir: str, db_dir: str | None = None, run_ts=None) -> DataFrame:
     """Validate patients and replace the stored table when the key checks pass; the report."""
     return _report_df(spark, load_dataset(spark, input_dir, "patients", db_dir or work_dir(spark, "warehouse"), run_ts))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import age_group, finite_cost, parse_local_datetime, parse_number, usable_cost
 from wardline.operators.quantiles import exact_quantiles
+from wardline.operators.relational import group_avg, group_count, order_by_measure, top_k
 from wardline.plans.common import cleaned_analysis, enriched_patients, enriched_treatments
 from wardline.plans.duckdb_text import (
     CLEANED_ANALYSIS,
@@ -32,33 +33,19 @@ OUTCOMES = ["Recovered", "Improved", "Stable", "Worsened", "Transferred", "Decea
 
 def patients_by_diagnosis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Patient records per exact diagnosis text, most first."""
-    return (
-        tables.patients(spark, input_dir)
-        .groupBy("diagnosis")
-        .agg(F.count(F.lit(1)).alias("patient_count"))
-        .orderBy(F.desc("patient_count"), F.asc_nulls_last("diagnosis"))
-    )
+    return order_by_measure(group_count(tables.patients(spark, input_dir), "diagnosis", "patient_count"), "patient_count", "diagnosis")
 
 
 def avg_cost_by_treatment_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean parsed cost per exact treatment type, highest first (NaN sorts first, NULL last)."""
-    return (
-        tables.treatments(spark, input_dir)
-        .groupBy("treatment_type")
-        .agg(F.avg(parse_number("cost")).alias("avg_cost"))
-        .orderBy(F.desc_nulls_last("avg_cost"), F.asc_nulls_last("treatment_type"))
-    )
+    means = group_avg(tables.treatments(spark, input_dir), "treatment_type", {"avg_cost": parse_number("cost")})
+    return order_by_measure(means, "avg_cost", "treatment_type")
 
 
 def top_conditions(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent conditions of cleaned outcome records, with mean cleaned cost."""
-    return (
-        cleaned_analysis(spark, input_dir)
-        .groupBy("condition")
-        .agg(F.count(F.lit(1)).alias("patient_count"), F.avg("cost").alias("avg_cost"))
-        .orderBy(F.desc("patient_count"), F.asc("condition"))
-        .limit(k)
-    )
+    per_condition = group_avg(cleaned_analysis(spark, input_dir), "condition", {"avg_cost": "cost"}, count_alias="patient_count")
+    return top_k(per_condition, "patient_count", "condition", k)
 
 
 def cost_by_age_group(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -90,13 +77,8 @@ def readmission_analysis(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stay_by_diagnosis(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent diagnoses with their mean stay in days."""
-    return (
-        enriched_patients(spark, input_dir)
-        .groupBy("diagnosis")
-        .agg(F.count(F.lit(1)).alias("patient_count"), F.avg("length_of_stay_days").alias("avg_stay_days"))
-        .orderBy(F.desc("patient_count"), F.asc_nulls_last("diagnosis"))
-        .limit(k)
-    )
+    per_diagnosis = group_avg(enriched_patients(spark, input_dir), "diagnosis", {"avg_stay_days": "length_of_stay_days"}, count_alias="patient_count")
+    return top_k(per_diagnosis, "patient_count", "diagnosis", k)
 
 
 def cost_category_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -186,19 +186,22 @@ def stream_file_quality_monitor(spark: SparkSession, folder: str, out_dir: str |
     ).orderBy("source_file")
 
 
-def stream_patient_upsert(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+def stream_patient_upsert(
+    spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None, compact_every: int = 8
+) -> DataFrame:
     """Keep the patient master current: every batch is merged into the stored master by
-    patient id, the greatest version winning, so replays and restarts cannot regress it."""
+    patient id, the greatest version winning, so replays and restarts cannot regress it.
+
+    A batch is stored as a delta on the master (its cost follows the batch, not the master) and
+    every ``compact_every`` batches the master is compacted to one row per patient."""
     out_dir = out_dir or work_dir(spark, "stream_patient_upsert")
     master = f"{out_dir}/master"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        history.merge_latest(master, batch, "patient_id", PATIENTS_SCHEMA)
+        history.merge_latest(master, batch, "patient_id", PATIENTS_SCHEMA, compact_every)
 
     run_until_drained(_patient_stream(spark, folder, max_files), process, f"{out_dir}/_checkpoint")
-    from wardline.sources import store
-
-    return history.typed_patient_master(store.read(spark, master, PATIENTS_SCHEMA))
+    return history.typed_patient_master(history.read_master(spark, master, "patient_id", PATIENTS_SCHEMA))
 
 
 WEEKLY_PARTIAL = "window_start date, treatment_type string, treatment_count bigint"
