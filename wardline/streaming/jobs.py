@@ -164,7 +164,9 @@ def stream_file_quality_monitor(spark: SparkSession, folder: str, out_dir: str |
     cols = TREATMENTS_SCHEMA.fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string") for c in cols])), 256)
+        # instants enter the digest as microseconds, so it does not depend on the session zone
+        fields = [F.unix_micros(c).cast("string") if c == "received_at" else F.col(c) for c in cols]
+        digest = F.sha2(F.to_json(F.struct(*[f.alias(c) for f, c in zip(fields, cols)])), 256)
         partial = batch.withColumn("_invalid", F.size(checks.treatment_reasons(batch)) > 0).groupBy("source_file", digest.alias("row_hash")).agg(
             F.count(F.lit(1)).alias("rows"), F.count_if("_invalid").alias("invalid_rows"),
             F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"),
