@@ -118,3 +118,14 @@ def test_reconciliation_finds_no_difference(spark, sf0001, scratch):
     assert {r.dataset for r in rows} == set(loads.DATASETS)
     for r in rows:
         assert r.missing == 0 and r.unexpected == 0 and r.expected_rows == r.stored_rows > 0
+
+
+def test_stored_tables_answer_sql(spark, sf0001, scratch):
+    inputs = unique_key_inputs(spark, sf0001, os.path.join(scratch, "in"))
+    db = os.path.join(scratch, "db")
+    loads.etl_run(spark, inputs, db, RUN_TS).collect()
+    assert loads.register_stored_views(spark, db) == list(loads.DATASETS)
+    from wardline.functions import parse_number
+
+    n = spark.sql("SELECT count(*) FROM treatments WHERE cost IS NOT NULL").first()[0]
+    assert n == tables.treatments(spark, inputs).where(parse_number("cost").isNotNull()).count()

@@ -215,6 +215,19 @@ def loaded_table_counts(spark: SparkSession, input_dir: str, db_dir: str | None
     return stored_counts(spark, db_dir, contracts)
 
 
+def register_stored_views(spark: SparkSession, db_dir: str, contracts: DataFrame | None = None) -> list[str]:
+    """Register the stored tables of ``db_dir`` as temporary views named after them, for ad hoc
+    ``spark.sql``; returns the names registered."""
+    names = []
+    for name in DATASETS:
+        path = f"{db_dir}/{name}"
+        if store.exists(spark, path):
+            schema = contract_src.contract_schema(contracts, name) if contracts is not None else None
+            store.read(spark, path, schema).createOrReplaceTempView(name)
+            names.append(name)
+    return names
+
+
 class RunInterrupted(RuntimeError):
     """Raised by a stop hook to cut a run short, as a crash or a kill would."""
 
