@@ -3,7 +3,6 @@ orphans, conformance to the declared contracts, quality scores and the treatment
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from wardline.functions import parse_date, parse_instant, parse_local_datetime,
 from wardline.plans.duckdb_text import CLEANED_ANALYSIS, date_, instant, local_ts, number
 from wardline.operators import enrich, quality
 from wardline.operators.relational import filter_null
-from wardline.plans.common import cleaned_analysis
 from wardline.session import resolve_run_ts, work_dir
 from wardline.sources import contracts as contract_src
 from wardline.sources import store, tables
