@@ -79,27 +79,51 @@ def _latest_patient_field(spark: SparkSession, input_dir: str, field: str) -> Da
     return p.groupBy("patient_id").agg(F.max(F.struct("received_at", field)).alias("_v")).select("patient_id", F.col(f"_v.{field}").alias(field))
 
 
+def _cost_partials(t):
+    """Partial sums for a mean of usable costs: rows, sum and count of usable costs."""
+    cost = usable_cost(parse_number("cost"))
+    return [F.count(F.lit(1)).alias("_rows"), F.sum(cost).alias("_sum"), F.count(cost).alias("_n")]
+
+
+def _mean_from_partials():
+    return [
+        F.sum("_rows").alias("treatment_count"),
+        F.when(F.sum("_n") > 0, F.sum("_sum") / F.sum("_n")).alias("avg_cost"),
+    ]
+
+
 def treatment_mix_by_diagnosis(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Treatments and mean usable cost per (latest diagnosis of the patient, treatment type)."""
+    """Treatments and mean usable cost per (latest diagnosis of the patient, treatment type).
+
+    Treatments are pre-aggregated per (patient, type) before the join, so the join sees at most
+    one row per patient and type: the placeholder patient's tenth of all treatments shrinks to a
+    few rows and the join has no hot key.
+    """
     latest = _latest_patient_field(spark, input_dir, "diagnosis")
     t = tables.treatments(spark, input_dir)
+    per_patient = t.groupBy("patient_id", "treatment_type").agg(*_cost_partials(t))
     return (
-        t.join(latest, "patient_id", "inner")
+        per_patient.join(latest, "patient_id", "inner")
         .groupBy("diagnosis", "treatment_type")
-        .agg(F.count(F.lit(1)).alias("treatment_count"), F.avg(usable_cost(parse_number("cost"))).alias("avg_cost"))
+        .agg(*_mean_from_partials())
         .orderBy(F.asc_nulls_last("diagnosis"), F.asc_nulls_last("treatment_type"))
     )
 
 
 def treatment_cost_by_patient_age(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Treatments and mean usable cost by the patient's age band in the year of treatment."""
+    """Treatments and mean usable cost by the patient's age band in the year of treatment.
+
+    Treatments are pre-aggregated per (patient, treatment year) before the join with the
+    patient's birth date, which is all the age needs.
+    """
     latest = _latest_patient_field(spark, input_dir, "date_of_birth")
     t = tables.treatments(spark, input_dir)
-    age = F.year(parse_local_datetime("treatment_date")) - F.year(parse_date("date_of_birth"))
+    per_patient = t.groupBy("patient_id", F.year(parse_local_datetime("treatment_date")).alias("_year")).agg(*_cost_partials(t))
+    age = F.col("_year") - F.year(parse_date("date_of_birth"))
     return (
-        t.join(latest, "patient_id", "inner")
+        per_patient.join(latest, "patient_id", "inner")
         .groupBy(age_group(age).alias("age_group"))
-        .agg(F.count(F.lit(1)).alias("treatment_count"), F.avg(usable_cost(parse_number("cost"))).alias("avg_cost"))
+        .agg(*_mean_from_partials())
         .orderBy("age_group")
     )
 
