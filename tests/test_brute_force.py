@@ -161,3 +161,26 @@ def test_sample_is_repeatable_contained_and_stratified(spark, sf001):
     kept = {r[0]: r[1] for r in sample.groupBy("condition").count().collect()}
     for condition, m in sizes.items():
         assert abs(kept.get(condition, 0) - 0.01 * m) <= 4 * math.sqrt(0.01 * m) + 1
+
+
+def test_workload_by_doctor_key(spark, sf001):
+    from wardline.functions import parse_number
+
+    rows = tables.treatments(spark, sf001).select("doctor_name", "patient_id", parse_number("cost").alias("c")).collect()
+    groups = defaultdict(lambda: {"names": set(), "n": 0, "patients": set(), "cost": None})
+    for r in rows:
+        if r.doctor_name is None or not doctor_key(r.doctor_name):
+            continue
+        g = groups[doctor_key(r.doctor_name)]
+        g["names"].add(r.doctor_name)
+        g["n"] += 1
+        if r.patient_id is not None:
+            g["patients"].add(r.patient_id)
+        if r.c is not None and not math.isnan(r.c):
+            g["cost"] = (g["cost"] or 0.0) + r.c
+    got = {r.name_key: r for r in text.doctor_workload_by_name_key(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, g in groups.items():
+        r = got[key]
+        assert (r.spellings, r.treatment_count, r.distinct_patients) == (len(g["names"]), g["n"], len(g["patients"]))
+        assert (r.total_cost is None and g["cost"] is None) or math.isclose(r.total_cost, g["cost"], rel_tol=1e-9)

@@ -32,6 +32,7 @@ CASES = [
     (reports, "top_doctors_per_treatment_type"),
     (reports, "cost_percentiles_by_treatment_type"),
     (reports, "run_summary"),
+    (reports, "readmission_rate_by_age_group"),
     (checks, "completeness_profile"),
     (checks, "duplicate_records"),
     (checks, "dedupe_treatments"),

@@ -180,6 +180,18 @@ def readmission_rate_by_condition(spark: SparkSession, input_dir: str) -> DataFr
     )
 
 
+def readmission_rate_by_age_group(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cases, readmitted cases ('Yes') and their share per age band and condition of cleaned
+    outcome records, for targeting follow-up care."""
+    return (
+        cleaned_analysis(spark, input_dir)
+        .groupBy(age_group("age").alias("age_group"), "condition")
+        .agg(F.count(F.lit(1)).alias("cases"), F.count_if(F.col("readmission") == "Yes").alias("readmitted"))
+        .withColumn("rate", F.col("readmitted") / F.col("cases"))
+        .orderBy("age_group", "condition")
+    )
+
+
 def gender_age_cube(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cases and mean cost for every (gender, age band) with subtotals and a grand total.
 
@@ -521,3 +533,10 @@ SELECT 'patients' AS dataset, count(*) AS rows_processed FROM patients
 UNION ALL SELECT 'treatments', count(*) FROM treatments
 UNION ALL SELECT 'hospital_analysis', count(*) FROM hospital_analysis
 """
+
+READMISSION_RATE_BY_AGE_GROUP_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT {age_band('age')} AS age_group, condition, count(*) AS cases, count(*) FILTER (WHERE readmission = 'Yes') AS readmitted,
+       (count(*) FILTER (WHERE readmission = 'Yes')) / count(*) AS rate
+FROM a GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.functions import parse_number, usable_cost
 from wardline.functions.text import squeeze_spaces, with_unicode
 from wardline.sources import tables
 
@@ -62,3 +63,27 @@ def normalize_treatment_types(spark: SparkSession, input_dir: str) -> DataFrame:
     return keyed.select(
         F.col("treatment_type").alias("raw_type"), canonical.alias("canonical_type"), "treatment_count"
     ).orderBy("canonical_type", "raw_type")
+
+
+def doctor_workload_by_name_key(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Workload per doctor with spelling variants merged: for each doctor-name key, the
+    spellings seen, treatments, distinct patients and total usable cost.
+
+    The key is computed once per distinct spelling and joined back on the spelling; treatments are
+    first reduced to one row per (spelling, patient), so the join carries no per-treatment rows.
+    """
+    t = tables.treatments(spark, input_dir).where(F.col("doctor_name").isNotNull())
+    cost = usable_cost(parse_number("cost"))
+    per_name_patient = t.groupBy("doctor_name", "patient_id").agg(F.count(F.lit(1)).alias("_rows"), F.sum(cost).alias("_cost"))
+    spellings = doctor_name_key(t.select("doctor_name").distinct(), "doctor_name", "name_key").where(F.length("name_key") > 0)
+    return (
+        per_name_patient.join(spellings, "doctor_name", "inner")
+        .groupBy("name_key")
+        .agg(
+            F.count_distinct("doctor_name").alias("spellings"),
+            F.sum("_rows").alias("treatment_count"),
+            F.count_distinct("patient_id").alias("distinct_patients"),
+            F.sum("_cost").alias("total_cost"),
+        )
+        .orderBy(F.desc("treatment_count"), "name_key")
+    )
