@@ -30,3 +30,15 @@ def test_advisory_rule_never_blocks(spark):
     assert r["empty_key"]["violations"] == 1
     assert r["empty_key"]["severity"] == "advisory" and r["empty_key"]["passed"]
     assert r["null_k"]["passed"] and r["duplicate_k"]["passed"]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from wardline.operators.skew import salted_join
+
+    # made-up rows: key 'h' holds most of the large side, NULL keys included
+    large = spark.createDataFrame([("h", i) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), ("z", 4)], "k string, v int")
+    small = spark.createDataFrame([("h", "H"), ("a", "A"), ("b", "B"), (None, "N")], "k string, w string")
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        plain = large.join(small, "k", how)
+        salted = salted_join(large, small, "k", how, hot_share=0.1, salts=8).select(*plain.columns)
+        assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

@@ -3,9 +3,9 @@
 Ids are linked through shared "hubs" (a normalised id, a match key): every id starts with its own
 label; each round, every hub takes the smallest label among its ids and every id the smallest
 label among its hubs.  The loop stops when no label changes, after at most the component diameter
-rounds.  Every step is an ordinary aggregate or an equi-join on the hub or the id, so a hub shared
-by a large share of ids is partially aggregated, and the join side is split by adaptive skew
-handling.  Lineage is cut every round by a reliable checkpoint in the shared checkpoint folder.
+rounds.  Every step is an ordinary aggregate or an equi-join on the hub or the id; a hub shared
+by a large share of ids is partially aggregated, and its edges are salted over many tasks for the
+join back.  Lineage is cut every round by a reliable checkpoint in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,19 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import hot_keys, salt_large, salt_small
 from wardline.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub", max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, node: str = "node", hub: str = "hub", max_rounds: int = 100, hot_share: float = 0.001, salts: int = 64
+) -> DataFrame:
     """``edges`` holds (node, hub) pairs; returns (node, component) with the component named by
-    its smallest node."""
+    its smallest node.
+
+    Edges are salted once by hub (``operators.skew``), so a hub shared by a large share of the
+    nodes is spread over ``salts`` tasks when hub labels are joined back to the edges.
+    """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select(F.col(node).alias("node"), F.col(hub).alias("hub")).distinct().checkpoint()
+    hot = hot_keys(e, "hub", hot_share).checkpoint()
+    e_salted = salt_large(e, "hub", hot, salts).checkpoint()
     labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         hub_label = e.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        proposed = e.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("proposed"))
+        hub_label = salt_small(hub_label, "hub", hot, salts)
+        proposed = e_salted.join(hub_label, ["hub", "_salt"]).groupBy("node").agg(F.min("hub_label").alias("proposed"))
         new_labels = (
             labels.join(proposed, "node", "left")
             .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("_changed"))

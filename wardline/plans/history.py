@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import parse_local_datetime
 from wardline.operators import enrich, versions
+from wardline.operators.skew import salted_join
 from wardline.plans.duckdb_text import date_, instant, local_ts, number
 from wardline.session import work_dir
 from wardline.sources import store, tables
@@ -72,13 +73,14 @@ def treatments_with_patient_as_of(spark: SparkSession, input_dir: str) -> DataFr
 
     Patient versions are gathered per patient id (a handful per id) and joined to the
     treatments once; the as-of pick is a higher-order function on the joined row, so there is no
-    second shuffle.  Adaptive execution splits the placeholder patient's skewed partition.
+    second shuffle.  The placeholder patient's tenth of all treatments is spread over many tasks
+    by ``operators.skew.salted_join``.
     """
     p = tables.patients(spark, input_dir)
     per_patient = versions.versions_by_key(p, "patient_id", ["diagnosis", "admission_date"])
     t = tables.treatments(spark, input_dir).select("treatment_id", "patient_id", "received_at")
     hit = versions.as_of(F.col("versions"), F.col("received_at"))
-    return t.join(per_patient, "patient_id", "left").select(
+    return salted_join(t, per_patient, "patient_id", "left").select(
         "treatment_id",
         "patient_id",
         "received_at",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import age_group, parse_date, parse_local_datetime, parse_number, usable_cost
 from wardline.operators import intervals
+from wardline.operators.skew import salted_join
 from wardline.plans.duckdb_text import age_band, date_, local_ts, number, usable
 from wardline.sources import tables
 
@@ -29,6 +30,7 @@ def treatments_outside_stay(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Stays are gathered per patient (a patient has few) and joined once; membership is tested
     with ``exists`` on the joined row, so no per-treatment aggregation or second shuffle follows.
+    Hot patients are spread over many tasks by ``operators.skew.salted_join``.
     """
     stays = patient_stays(spark, input_dir).groupBy("patient_id").agg(
         F.collect_list(F.struct("admission", "discharge")).alias("stays"),
@@ -40,7 +42,7 @@ def treatments_outside_stay(spark: SparkSession, input_dir: str) -> DataFrame:
     d = F.col("treatment_date")
     inside = F.exists("stays", lambda s: (d >= s["admission"]) & (d <= s["discharge"]))
     side = F.when(d < F.col("first_admission"), "before").when(d > F.col("last_discharge"), "after").otherwise("between")
-    return t.join(stays, "patient_id", "inner").where(~inside).select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
+    return salted_join(t, stays, "patient_id", "inner").where(~inside).select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
 
 
 def daily_census(
