@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.sequence import with_previous, with_running_max_before
+
 
 def _seconds_between(a: Column, b: Column) -> Column:
     return F.timestamp_diff("SECOND", a, b)
@@ -55,10 +57,40 @@ def runs(events: DataFrame, entity: str, ts: str, max_gap_seconds: int) -> DataF
     )
     # the run of an event started at the latest run start not after it: inside the bucket
     # by a running max, else carried over from earlier buckets
-    bucket_w = Window.partitionBy(entity, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # a range frame gives rows with equal times the same running start, whatever their tie order
+    bucket_w = Window.partitionBy(entity, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     starts = starts.withColumn("_start_in_bucket", F.max("_start").over(bucket_w))
     last_start = starts.groupBy(entity, "_bucket").agg(F.max("_start").alias("_bucket_start"))
     carry_w = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     last_start = last_start.withColumn("_carried", F.max("_bucket_start").over(carry_w)).drop("_bucket_start")
     tagged = starts.join(last_start, [entity, "_bucket"], "inner").withColumn("_run", F.coalesce("_start_in_bucket", "_carried"))
     return tagged.groupBy(entity, "_run").agg(F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_events"))
+
+
+def merge_intervals(intervals: DataFrame, entity: str, start: str, end: str) -> DataFrame:
+    """Union each entity's closed intervals into disjoint ones: (entity, start, end).
+
+    Sorted by start, an interval opens a new merged interval when it starts after every earlier
+    interval has ended; the running end and the carried start use the bucketed neighbour
+    operators, so one entity with very many intervals is not one task.
+    """
+    bucket = F.date_trunc("day", F.col(start))
+    order = [start, end]
+    # merging is set-based: repeated intervals are dropped first, so no two rows tie in the order
+    distinct = intervals.select(entity, start, end).distinct()
+    s1 = with_running_max_before(distinct, entity, order, F.col(end), "_prev_end", bucket)
+    s1 = s1.withColumn("_open", F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), F.col(start)))
+    s2 = with_previous(s1, entity, order, F.col("_open"), "_prev_open", bucket, ignore_nulls=True)
+    grouped = s2.withColumn("_group", F.coalesce("_open", "_prev_open"))
+    return grouped.groupBy(entity, "_group").agg(F.max(end).alias(end)).withColumnRenamed("_group", start)
+
+
+def last_interval_starting_by(events: DataFrame, merged: DataFrame, entity: str, at: str, start: str, end: str, out: str) -> DataFrame:
+    """Attach to each event the merged interval with the latest start not after the event's
+    time, as a struct (``start``, ``end``) in ``out``; NULL when none."""
+    iv_type = merged.select(F.struct(start, end).alias("x")).schema["x"].dataType
+    ev_type = events.select(F.struct(*events.columns).alias("x")).schema["x"].dataType
+    iv = merged.select(entity, F.col(start).alias("_t"), F.lit(0).alias("_side"), F.struct(start, end).alias("_iv"), F.lit(None).cast(ev_type).alias("_event"))
+    ev = events.select(entity, F.col(at).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast(iv_type).alias("_iv"), F.struct(*events.columns).alias("_event"))
+    linked = with_previous(iv.unionByName(ev), entity, ["_t", "_side"], F.col("_iv"), "_hit", F.date_trunc("day", F.col("_t")), ignore_nulls=True)
+    return linked.where(F.col("_side") == 1).select("_event.*", F.col("_hit").alias(out))

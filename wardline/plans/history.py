@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions import parse_local_datetime
 from wardline.operators import enrich, versions
-from wardline.operators.skew import salted_join
 from wardline.plans.duckdb_text import date_, instant, local_ts, number
 from wardline.session import work_dir
 from wardline.sources import store, tables
@@ -71,22 +70,20 @@ def patient_history_intervals(spark: SparkSession, input_dir: str, history_dir:
 def treatments_with_patient_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each treatment with the patient version current when the treatment arrived.
 
-    Patient versions are gathered per patient id (a handful per id) and joined to the
-    treatments once; the as-of pick is a higher-order function on the joined row, so there is no
-    second shuffle.  The placeholder patient's tenth of all treatments is spread over many tasks
-    by ``operators.skew.salted_join``.
+    An as-of join (``operators.versions.as_of_join``): treatments and patient versions are ordered
+    together by arrival time per patient, split by arrival hour, so the placeholder patient's tenth
+    of all treatments, or a patient with very many versions, never lands in one task.
     """
     p = tables.patients(spark, input_dir)
-    per_patient = versions.versions_by_key(p, "patient_id", ["diagnosis", "admission_date"])
     t = tables.treatments(spark, input_dir).select("treatment_id", "patient_id", "received_at")
-    hit = versions.as_of(F.col("versions"), F.col("received_at"))
-    return salted_join(t, per_patient, "patient_id", "left").select(
+    joined = versions.as_of_join(t, p, "patient_id", "received_at", ["diagnosis", "admission_date"], "_v")
+    return joined.select(
         "treatment_id",
         "patient_id",
         "received_at",
-        hit["received_at"].alias("patient_received_at"),
-        hit["diagnosis"].alias("patient_diagnosis"),
-        parse_local_datetime(hit["admission_date"]).alias("patient_admission"),
+        F.col("_v.received_at").alias("patient_received_at"),
+        F.col("_v.diagnosis").alias("patient_diagnosis"),
+        parse_local_datetime(F.col("_v.admission_date")).alias("patient_admission"),
     )
 
 

@@ -28,21 +28,24 @@ def patient_stays(spark: SparkSession, input_dir: str) -> DataFrame:
 def treatments_outside_stay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dated treatments of patients with stays that fall inside none of them, with the side.
 
-    Stays are gathered per patient (a patient has few) and joined once; membership is tested
-    with ``exists`` on the joined row, so no per-treatment aggregation or second shuffle follows.
-    Hot patients are spread over many tasks by ``operators.skew.salted_join``.
+    Each patient's stays are merged into disjoint intervals; a treatment is inside a stay exactly
+    when the merged interval with the latest start not after it has not yet ended.  That lookup
+    orders treatments and intervals together per patient, split by day, so neither the
+    placeholder patient's treatments nor a patient's stays are gathered in one task.  The first
+    admission and last discharge come from a per-patient aggregate joined with hot patients
+    salted (``operators.skew.salted_join``).
     """
-    stays = patient_stays(spark, input_dir).groupBy("patient_id").agg(
-        F.collect_list(F.struct("admission", "discharge")).alias("stays"),
-        F.min("admission").alias("first_admission"),
-        F.max("discharge").alias("last_discharge"),
-    )
+    stays = patient_stays(spark, input_dir)
+    merged = intervals.merge_intervals(stays, "patient_id", "admission", "discharge")
+    bounds = stays.groupBy("patient_id").agg(F.min("admission").alias("first_admission"), F.max("discharge").alias("last_discharge"))
     t = tables.treatments(spark, input_dir).select("treatment_id", "patient_id", parse_local_datetime("treatment_date").alias("treatment_date"))
     t = t.where(F.col("treatment_date").isNotNull() & F.col("patient_id").isNotNull())
+    looked_up = intervals.last_interval_starting_by(t, merged, "patient_id", "treatment_date", "admission", "discharge", "_iv")
     d = F.col("treatment_date")
-    inside = F.exists("stays", lambda s: (d >= s["admission"]) & (d <= s["discharge"]))
+    inside = F.col("_iv").isNotNull() & (d <= F.col("_iv.discharge"))
     side = F.when(d < F.col("first_admission"), "before").when(d > F.col("last_discharge"), "after").otherwise("between")
-    return salted_join(t, stays, "patient_id", "inner").where(~inside).select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
+    outside = looked_up.where(~inside).drop("_iv")
+    return salted_join(outside, bounds, "patient_id", "inner").select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
 
 
 def daily_census(
