@@ -40,5 +40,5 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([("h", "H"), ("a", "A"), ("b", "B"), (None, "N")], "k string, w string")
     for how in ("inner", "left", "left_anti", "left_semi"):
         plain = large.join(small, "k", how)
-        salted = salted_join(large, small, "k", how, hot_share=0.1, salts=8).select(*plain.columns)
+        salted = salted_join(large, small, "k", how, partitions=16).select(*plain.columns)
         assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

@@ -17,24 +17,22 @@ from wardline.operators.skew import hot_keys, salt_large, salt_small
 from wardline.session import checkpoint_root
 
 
-def connected_components(
-    edges: DataFrame, node: str = "node", hub: str = "hub", max_rounds: int = 100, hot_share: float = 0.001, salts: int = 64
-) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub", max_rounds: int = 100) -> DataFrame:
     """``edges`` holds (node, hub) pairs; returns (node, component) with the component named by
     its smallest node.
 
     Edges are salted once by hub (``operators.skew``), so a hub shared by a large share of the
-    nodes is spread over ``salts`` tasks when hub labels are joined back to the edges.
+    nodes is spread over many tasks when hub labels are joined back to the edges.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select(F.col(node).alias("node"), F.col(hub).alias("hub")).distinct().checkpoint()
-    hot = hot_keys(e, "hub", hot_share).checkpoint()
-    e_salted = salt_large(e, "hub", hot, salts).checkpoint()
+    hot = hot_keys(e, "hub").checkpoint()
+    e_salted = salt_large(e, "hub", hot).checkpoint()
     labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         hub_label = e.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        hub_label = salt_small(hub_label, "hub", hot, salts)
+        hub_label = salt_small(hub_label, "hub", hot)
         proposed = e_salted.join(hub_label, ["hub", "_salt"]).groupBy("node").agg(F.min("hub_label").alias("proposed"))
         new_labels = (
             labels.join(proposed, "node", "left")

@@ -4,14 +4,14 @@ Adaptive execution splits skewed partitions only when both join inputs are plain
 per-key side built by an aggregate does not qualify.  ``salted_join`` therefore spreads hot keys
 explicitly:
 
-1. Hot keys are the keys of the large side holding at least ``hot_share`` of its rows, found with
-   a partial aggregate.  There are at most ``1 / hot_share`` of them, so broadcasting that list has
-   a proven size bound.
-2. Rows of the large side with a hot key get a salt in ``[0, salts)`` from a hash of the row
-   (deterministic, so a retried task salts the same way); other rows get salt 0.
+1. With P shuffle partitions, an average partition holds total / P rows of the large side.  A key
+   with more rows than that is hot and gets ceil(rows / (total / P)) salts, at most P.  There are
+   fewer than P hot keys, so broadcasting their list has a proven size bound.
+2. Rows of the large side with a hot key get a salt from a hash of the row (deterministic, so a
+   retried task salts the same way); other rows get salt 0.
 3. Rows of the small side with a hot key are repeated once per salt; other rows once, with salt 0.
-4. The join runs on (key, salt): a hot key's rows are spread over ``salts`` tasks, and only hot
-   keys pay for the repetition.
+4. The join runs on (key, salt): a hot key's rows are spread over as many tasks as its share of
+   the data needs, and only hot keys pay for the repetition.
 """
 
 from __future__ import annotations
@@ -20,38 +20,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float) -> DataFrame:
-    """Keys on at least ``hot_share`` of the rows (at most ``1 / hot_share`` keys)."""
+def shuffle_partitions(df: DataFrame) -> int:
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """(key, _salts) for keys holding more rows than an average shuffle partition."""
+    p = partitions or shuffle_partitions(df)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") >= total * F.lit(hot_share)).select(key, F.lit(True).alias("_hot"))
+    per_partition = F.greatest(F.lit(1.0), F.lit(counts.agg(F.sum("_rows")).scalar()) / F.lit(p))
+    salts = F.least(F.lit(p), F.ceil(F.col("_rows") / per_partition)).cast("int")
+    return counts.where(F.col("_rows") > per_partition).select(key, salts.alias("_salts"))
 
 
-def salt_large(large: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
-    """Add ``_salt``: a row hash modulo ``salts`` for rows with a hot key, else 0."""
+def salt_large(large: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``_salt``: a row hash modulo the key's salt count for hot keys, else 0."""
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     return (
         large.join(F.broadcast(hot), key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-        .drop("_hot")
+        .withColumn("_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0)).cast("int"))
+        .drop("_salts")
     )
 
 
-def salt_small(small: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
+def salt_small(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Repeat rows with a hot key once per salt (``_salt`` 0 .. salts-1); others get salt 0."""
     return (
         small.join(F.broadcast(hot), key, "left")
-        .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-        .drop("_hot")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+        .drop("_salts")
     )
 
 
-def salted_join(
-    large: DataFrame, small: DataFrame, key: str, how: str = "inner", hot_share: float = 0.001, salts: int = 64
-) -> DataFrame:
-    """``large.join(small, key, how)`` with hot keys of ``large`` spread over ``salts`` tasks.
+def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner", partitions: int | None = None) -> DataFrame:
+    """``large.join(small, key, how)`` with hot keys of ``large`` spread over many tasks.
 
     ``how`` is one the large side drives: inner, left, left_semi or left_anti.
     """
-    hot = hot_keys(large, key, hot_share)
-    return salt_large(large, key, hot, salts).join(salt_small(small, key, hot, salts), [key, "_salt"], how).drop("_salt")
+    hot = hot_keys(large, key, partitions)
+    return salt_large(large, key, hot).join(salt_small(small, key, hot), [key, "_salt"], how).drop("_salt")
