@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import age_group, parse_date, parse_local_datetime, parse_number, usable_cost
 from wardline.operators import intervals
-from wardline.operators.skew import salted_join
+from wardline.session import checkpoint_root
 from wardline.plans.duckdb_text import age_band, date_, local_ts, number, usable
 from wardline.sources import tables
 
@@ -28,24 +28,27 @@ def patient_stays(spark: SparkSession, input_dir: str) -> DataFrame:
 def treatments_outside_stay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dated treatments of patients with stays that fall inside none of them, with the side.
 
-    Each patient's stays are merged into disjoint intervals; a treatment is inside a stay exactly
-    when the merged interval with the latest start not after it has not yet ended.  That lookup
-    orders treatments and intervals together per patient, split by day, so neither the
-    placeholder patient's treatments nor a patient's stays are gathered in one task.  The first
-    admission and last discharge come from a per-patient aggregate joined with hot patients
-    salted (``operators.skew.salted_join``).
+    Each patient's stays are merged into disjoint intervals (checkpointed: one row per merged
+    stay).  A treatment is inside a stay exactly when the merged interval with the latest start
+    not after it has not yet ended.  That lookup orders treatments and intervals together per
+    patient, split by day, so neither the placeholder patient's treatments nor a patient's stays
+    are gathered in one task; the patient's first admission and last discharge travel with the
+    intervals, so the treatments need no join.
     """
     stays = patient_stays(spark, input_dir)
+    checkpoint_root(spark)
     merged = intervals.merge_intervals(stays, "patient_id", "admission", "discharge")
-    bounds = stays.groupBy("patient_id").agg(F.min("admission").alias("first_admission"), F.max("discharge").alias("last_discharge"))
+    bounds = merged.groupBy("patient_id").agg(F.min("admission").alias("first_admission"), F.max("discharge").alias("last_discharge"))
+    merged = merged.join(bounds, "patient_id").checkpoint()
     t = tables.treatments(spark, input_dir).select("treatment_id", "patient_id", parse_local_datetime("treatment_date").alias("treatment_date"))
     t = t.where(F.col("treatment_date").isNotNull() & F.col("patient_id").isNotNull())
-    looked_up = intervals.last_interval_starting_by(t, merged, "patient_id", "treatment_date", "admission", "discharge", "_iv")
+    looked_up = intervals.last_interval_starting_by(
+        t, merged, "patient_id", "treatment_date", "admission", "discharge", "_iv", ["first_admission", "last_discharge"]
+    )
     d = F.col("treatment_date")
-    inside = F.col("_iv").isNotNull() & (d <= F.col("_iv.discharge"))
-    side = F.when(d < F.col("first_admission"), "before").when(d > F.col("last_discharge"), "after").otherwise("between")
-    outside = looked_up.where(~inside).drop("_iv")
-    return salted_join(outside, bounds, "patient_id", "inner").select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
+    inside = F.col("_iv.admission").isNotNull() & (d <= F.col("_iv.discharge"))
+    side = F.when(d < F.col("_iv.first_admission"), "before").when(d > F.col("_iv.last_discharge"), "after").otherwise("between")
+    return looked_up.where(F.col("_iv").isNotNull() & ~inside).select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
 
 
 def daily_census(
