@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows of its reference SQL run by DuckDB."""
+"""Comparing a Spark result with the rows of its check SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python computations over the same rows
+"""Jobs without check SQL, checked against plain-Python computations over the same rows
 (small enough to collect in a test), or against the error bounds they promise."""
 
 import math

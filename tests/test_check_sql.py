@@ -1,8 +1,8 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with check SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
-from oracle import diff
+from sql_check import diff
 from wardline.plans import checks, exports, history, landing, reports, stats, stays
 from wardline.sources.landing import read_landing_folder
 from wardline.streaming import jobs as streams
@@ -70,13 +70,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, sf001, module, name):
+def test_matches_check_sql(spark, sf001, module, name):
     result = getattr(module, name)(spark, sf001)
     assert diff(result, getattr(module, f"{name.upper()}_SQL"), sf001) is None
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, module, name):
+def test_matches_check_sql_on_odd_rows(spark, odd_dir, module, name):
     result = getattr(module, name)(spark, odd_dir)
     assert diff(result, getattr(module, f"{name.upper()}_SQL"), odd_dir) is None
 
@@ -95,7 +95,7 @@ def _write_lines_as_files(folder, rows):
 
 
 @pytest.mark.parametrize("name", ["scan_patient_files", "scan_treatment_files", "scan_analysis_files"])
-def test_folder_scans_match_reference_sql(spark, sf0001, scratch, name):
+def test_folder_scans_match_check_sql(spark, sf0001, scratch, name):
     import duckdb
 
     rows = duckdb.sql(f"SELECT file_name, line_number, line FROM read_parquet('{sf0001}/feed_lines.parquet')").fetchall()

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from oracle import diff
+from sql_check import diff
 from wardline.plans import history
 from wardline.sources import store, tables
 from wardline.sources.tables import PATIENTS_SCHEMA

@@ -200,7 +200,7 @@ def quarantine_invalid_treatments(spark: SparkSession, input_dir: str, target_di
     return store.read(spark, f"{target_dir}/treatments_quarantine")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 def _completeness_sql(table: str, columns: list[str]) -> str:
     parts = [
         f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE {c} IS NULL) AS missing, "

@@ -1,4 +1,4 @@
-"""Text of DuckDB expressions used by the reference SQL that accompanies the jobs.
+"""Text of DuckDB expressions used by the check SQL that accompanies the jobs.
 
 Each job whose result can be stated in plain SQL carries that SQL as a constant next to its
 code; the test suite runs it with DuckDB over the same Parquet tables and compares results.

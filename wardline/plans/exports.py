@@ -60,7 +60,7 @@ def partitioned_treatment_export(spark: SparkSession, input_dir: str, out_dir: s
     return stored.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.asc_nulls_last("treatment_year"), F.asc_nulls_last("treatment_month"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 DEIDENTIFIED_EXTRACT_SQL = f"""
 SELECT sha256(patient_id) AS patient_key, CAST(year({date_('date_of_birth')}) AS INTEGER) AS birth_year, gender, diagnosis,
        CAST(date_trunc('month', {local_ts('admission_date')}) AS DATE) AS admission_month,

@@ -125,7 +125,7 @@ def incremental_treatment_load(spark: SparkSession, input_dir: str, target_dir:
     return typed_treatment_master(read_master(spark, f"{target_dir}/treatments", "treatment_id", TREATMENTS_SCHEMA))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 _PATIENT_ORDER = "received_at {d}, source_file {d} {n}, first_name {d} {n}, last_name {d} {n}, date_of_birth {d} {n}, gender {d} {n}, admission_date {d} {n}, discharge_date {d} {n}, diagnosis {d} {n}, created_at {d} {n}"
 _TREATMENT_ORDER = "received_at {d}, source_file {d} {n}, patient_id {d} {n}, treatment_type {d} {n}, treatment_date {d} {n}, doctor_name {d} {n}, treatment_notes {d} {n}, cost {d} {n}, created_at {d} {n}"
 _NEWEST_FIRST = {"d": "DESC", "n": "NULLS LAST"}

@@ -370,7 +370,7 @@ def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), one per report.
+# Check SQL (DuckDB, tables registered as views under their names), one per report.
 PATIENTS_BY_DIAGNOSIS_SQL = "SELECT diagnosis, count(*) AS patient_count FROM patients GROUP BY diagnosis"
 
 AVG_COST_BY_TREATMENT_TYPE_SQL = f"SELECT treatment_type, avg({number('cost')}) AS avg_cost FROM treatments GROUP BY treatment_type"

@@ -89,7 +89,7 @@ def cost_outlier_flags(spark: SparkSession, input_dir: str, k: float = 3.0) -> D
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the exact results.
+# Check SQL (DuckDB, tables registered as views under their names) for the exact results.
 APPROX_TOP_DOCTORS_SQL = """
 WITH c AS (SELECT doctor_name, count(*) AS approx_count FROM treatments WHERE doctor_name IS NOT NULL GROUP BY 1)
 SELECT doctor_name, approx_count FROM c WHERE approx_count >= 0.01 * (SELECT count(*) FROM treatments WHERE doctor_name IS NOT NULL)

@@ -136,7 +136,7 @@ def treatment_cost_by_patient_age(spark: SparkSession, input_dir: str) -> DataFr
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 _STAYS = f"""
 SELECT patient_id, {local_ts('admission_date')} AS a, {local_ts('discharge_date')} AS d FROM patients
 WHERE patient_id IS NOT NULL AND {local_ts('admission_date')} IS NOT NULL AND {local_ts('discharge_date')} IS NOT NULL

@@ -228,7 +228,7 @@ def stream_sliding_weekly_types(spark: SparkSession, folder: str, out_dir: str |
     return parts.groupBy("window_start", "treatment_type").agg(F.sum("treatment_count").cast("bigint").alias("treatment_count")).orderBy("window_start", "treatment_type")
 
 
-# Reference SQL (DuckDB over the whole delivered tables, registered under their names): the
+# Check SQL (DuckDB over the whole delivered tables, registered under their names): the
 # result each stream must reach once drained.
 STREAM_TREATMENT_INGEST_SQL = f"""
 SELECT treatment_id, patient_id, treatment_type, {local_ts('treatment_date')} AS treatment_date, doctor_name, treatment_notes,
