@@ -103,3 +103,25 @@ def test_folder_scans_match_check_sql(spark, sf0001, scratch, name):
     lines = read_landing_folder(spark, scratch)
     scan = {"scan_patient_files": landing.scan_patient_lines, "scan_treatment_files": landing.scan_treatment_lines, "scan_analysis_files": landing.scan_analysis_lines}[name]
     assert diff(scan(lines), getattr(landing, f"{name.upper()}_SQL"), sf0001) is None
+
+
+ZONE_SENSITIVE = [
+    (stays, "daily_census"),
+    (streams, "stream_late_arrivals"),
+    (streams, "stream_daily_cost_by_type"),
+    (history, "treatments_with_patient_as_of"),
+    (history, "upsert_patients"),
+    (reports, "monthly_cost_running_total"),
+]
+
+
+@pytest.mark.parametrize("module,name", ZONE_SENSITIVE, ids=[n for _, n in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_zone(spark, sf0001, module, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        result = getattr(module, name)(spark, sf0001)
+        rows = result.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert diff(spark.createDataFrame(rows, result.schema), getattr(module, f"{name.upper()}_SQL"), sf0001) is None
