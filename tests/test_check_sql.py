@@ -52,6 +52,7 @@ CASES = [
     (history, "incremental_treatment_load"),
     (history, "patient_history_intervals"),
     (history, "treatments_with_patient_as_of"),
+    (history, "treatment_cost_by_diagnosis_month"),
     (landing, "csv_structure_check"),
     (landing, "feed_file_summary"),
     (stats, "approx_top_doctors"),

@@ -87,6 +87,27 @@ def treatments_with_patient_as_of(spark: SparkSession, input_dir: str) -> DataFr
     )
 
 
+def treatment_cost_by_diagnosis_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly treatments and usable cost per diagnosis of the patient record that was current
+    when each treatment arrived; undated treatments and treatments without a current record
+    (NULL diagnosis) form groups of their own, for budget planning by diagnosis."""
+    from wardline.functions import parse_number, usable_cost
+
+    p = tables.patients(spark, input_dir)
+    t = tables.treatments(spark, input_dir).select(
+        "patient_id",
+        "received_at",
+        F.trunc(F.to_date(parse_local_datetime("treatment_date")), "month").alias("month"),
+        usable_cost(parse_number("cost")).alias("_cost"),
+    )
+    joined = versions.as_of_join(t, p, "patient_id", "received_at", ["diagnosis"], "_v")
+    return (
+        joined.groupBy("month", F.col("_v.diagnosis").alias("diagnosis"))
+        .agg(F.count(F.lit(1)).alias("treatment_count"), F.sum("_cost").alias("total_cost"))
+        .orderBy(F.asc_nulls_last("month"), F.asc_nulls_last("diagnosis"))
+    )
+
+
 LOADED_FILES_SCHEMA = "source_file string"
 
 
@@ -175,3 +196,15 @@ SELECT treatment_id, patient_id, received_at, prt AS patient_received_at, diagno
        {local_ts('admission_date')} AS patient_admission
 FROM j WHERE rk = 1
 """
+
+TREATMENT_COST_BY_DIAGNOSIS_MONTH_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS tid, patient_id, received_at,
+                  CAST(date_trunc('month', {local_ts('treatment_date')}) AS DATE) AS month,
+                  CASE WHEN NOT isnan({number('cost')}) THEN {number('cost')} END AS c FROM treatments),
+v AS (SELECT patient_id, received_at AS prt, diagnosis,
+             row_number() OVER (PARTITION BY patient_id ORDER BY {_PATIENT_ORDER.format(**_OLDEST_FIRST)}) AS ord
+      FROM patients WHERE patient_id IS NOT NULL),
+j AS (SELECT t.*, v.diagnosis, row_number() OVER (PARTITION BY t.tid ORDER BY v.ord DESC NULLS LAST) AS rk
+      FROM t LEFT JOIN v ON t.patient_id = v.patient_id AND v.prt <= t.received_at)
+SELECT month, diagnosis, count(*) AS treatment_count, sum(c) AS total_cost FROM j WHERE rk = 1 GROUP BY 1, 2
+"""
