@@ -81,3 +81,21 @@ def test_merge_intervals_with_repeats_and_touching(spark):
     df = spark.createDataFrame(rows, "e string, s timestamp_ntz, d timestamp_ntz")
     got = sorted(tuple(r) for r in intervals.merge_intervals(df, "e", "s", "d").collect())
     assert got == [("p", h(0), h(7)), ("p", h(10), h(11)), ("q", h(3), h(4))]
+
+
+def test_null_keys_and_buckets_are_groups(spark):
+    from wardline.operators.sequence import with_running_sum
+    from wardline.operators.skew import salted_join
+
+    # made-up rows: a NULL key and NULL times must neither vanish nor mix with other groups
+    rows = [(None, None, 1), (None, BASE, 2), (None, BASE + dt.timedelta(hours=2), 3), ("a", None, 4), ("a", BASE, 5)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v int")
+    out = with_running_sum(df, "k", ["t"], F.col("v"), "s", F.date_trunc("hour", "t"))
+    assert sorted(((r.k, r.v, r.s) for r in out.collect()), key=repr) == sorted(
+        [(None, 1, 1), (None, 2, 3), (None, 3, 6), ("a", 4, 4), ("a", 5, 9)], key=repr
+    )
+    small = spark.createDataFrame([(None, "N"), ("a", "A")], "k string, w string")
+    joined = salted_join(df, small, "k", "inner", partitions=4, null_safe=True)
+    assert sorted(((r.k, r.v, r.w) for r in joined.collect()), key=repr) == sorted(
+        [(None, 1, "N"), (None, 2, "N"), (None, 3, "N"), ("a", 4, "A"), ("a", 5, "A")], key=repr
+    )

@@ -1,9 +1,12 @@
-"""Exact quantiles per group that spill instead of holding a group's values in memory.
+"""Exact quantiles per group without one task per group.
 
 Spark's exact ``percentile`` keeps one in-memory map of distinct values per group, which cannot
-spill; one huge group can exhaust a task.  Here values are first counted per (group, value) with a
-partial aggregate, then a window sorted by value gives each distinct value the range of ranks it
-covers.  Window sorts spill to disk, so a group's size is bounded by disk, not memory.
+spill, and a window per group would sort all of a group's distinct values in one task.  Here values
+are first counted per (group, value) with a partial aggregate.  An approximate quantile sketch of
+each group's distinct values then cuts them into ``buckets`` ranges of similar size; running counts
+are taken inside each (group, range) and offset by the counts of the earlier ranges
+(``operators.sequence.with_running_sum``), which gives each distinct value the exact range of
+ranks it covers.  A group's work is spread over its ranges.
 
 The p-quantile of n sorted values x1..xn sits at rank h = 1 + (n - 1) p and interpolates linearly
 between x[floor(h)] and the next value.
@@ -13,21 +16,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.sequence import with_running_sum
+from wardline.operators.skew import salted_join
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+
+def exact_quantiles(
+    df: DataFrame, group: str, value: str, probs: Sequence[float], names: Sequence[str], buckets: int = 256
+) -> DataFrame:
     """One row per group with non-NULL values: ``group``, ``n`` and one column per probability."""
     counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(group)
-    ranked = counts.select(
-        group,
-        value,
-        (F.sum("_c").over(ordered) - F.col("_c") + 1).alias("_lo"),
-        F.sum("_c").over(ordered).alias("_hi"),
-        F.sum("_c").over(whole).alias("n"),
+    cut_points = [i / buckets for i in range(1, buckets)]
+    splits = counts.groupBy(group).agg(
+        F.percentile_approx(value, cut_points, 10 * buckets).alias("_splits"), F.sum("_c").alias("n")
+    )
+    bucketed = salted_join(counts, splits, group, "inner", null_safe=True).withColumn(
+        "_bk", F.size(F.filter("_splits", lambda x: x < F.col(value)))
+    ).drop("_splits")
+    ranked = with_running_sum(bucketed, group, [value], F.col("_c"), "_hi", F.col("_bk")).select(
+        group, value, (F.col("_hi") - F.col("_c") + 1).alias("_lo"), "_hi", "n"
     )
     aggs = []
     for i, p in enumerate(probs):

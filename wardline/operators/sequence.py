@@ -24,6 +24,14 @@ def _order(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _join_back(d: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join per-(key, bucket) summary values back to the rows; NULL keys and NULL buckets are
+    groups of their own, so no row is lost."""
+    s = summary.withColumnRenamed(key, "_sk").withColumnRenamed("_b", "_sb")
+    cond = d[key].eqNullSafe(s["_sk"]) & d["_b"].eqNullSafe(s["_sb"])
+    return d.join(s, cond, "inner").drop("_sk", "_sb")
+
+
 def with_previous(
     df: DataFrame, key: str, order: Sequence[str | Column], value: Column, out: str, bucket: Column, ignore_nulls: bool = False
 ) -> DataFrame:
@@ -45,7 +53,7 @@ def with_previous(
     else:
         carried = F.lag("_tail").over(across)
     tails = tails.select(key, "_b", carried.alias("_carried"))
-    d = d.join(tails, [key, "_b"], "inner")
+    d = _join_back(d, tails, key)
     filled = F.coalesce("_in", "_carried") if ignore_nulls else F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_in"))
     return d.withColumn(out, filled).drop("_b", "_v", "_in", "_first", "_carried")
 
@@ -59,7 +67,7 @@ def with_next(df: DataFrame, key: str, order: Sequence[str | Column], value: Col
     heads = d.groupBy(key, "_b").agg(F.min_by("_v", F.struct(*o)).alias("_head"))
     across = Window.partitionBy(key).orderBy("_b")
     heads = heads.select(key, "_b", F.lead("_head").over(across).alias("_carried"))
-    d = d.join(heads, [key, "_b"], "inner")
+    d = _join_back(d, heads, key)
     return d.withColumn(out, F.when(F.col("_last"), F.col("_carried")).otherwise(F.col("_in"))).drop("_b", "_v", "_in", "_last", "_carried")
 
 
@@ -72,5 +80,18 @@ def with_running_max_before(df: DataFrame, key: str, order: Sequence[str | Colum
     maxes = d.groupBy(key, "_b").agg(F.max("_v").alias("_m"))
     across = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     maxes = maxes.select(key, "_b", F.max("_m").over(across).alias("_carried"))
-    d = d.join(maxes, [key, "_b"], "inner")
+    d = _join_back(d, maxes, key)
     return d.withColumn(out, F.greatest("_in", "_carried")).drop("_b", "_v", "_in", "_carried")
+
+
+def with_running_sum(df: DataFrame, key: str, order: Sequence[str | Column], value: Column, out: str, bucket: Column) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over this row and all earlier rows of the same key."""
+    o = _order(order)
+    d = df.withColumn("_b", bucket).withColumn("_v", value)
+    w = Window.partitionBy(key, "_b").orderBy(*o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_in", F.sum("_v").over(w))
+    sums = d.groupBy(key, "_b").agg(F.sum("_v").alias("_s"))
+    across = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(key, "_b", F.coalesce(F.sum("_s").over(across), F.lit(0)).alias("_carried"))
+    d = _join_back(d, sums, key)
+    return d.withColumn(out, F.col("_in") + F.col("_carried")).drop("_b", "_v", "_in", "_carried")

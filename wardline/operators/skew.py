@@ -54,10 +54,18 @@ def salt_small(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     )
 
 
-def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner", partitions: int | None = None) -> DataFrame:
+def salted_join(
+    large: DataFrame, small: DataFrame, key: str, how: str = "inner", partitions: int | None = None, null_safe: bool = False
+) -> DataFrame:
     """``large.join(small, key, how)`` with hot keys of ``large`` spread over many tasks.
 
-    ``how`` is one the large side drives: inner, left, left_semi or left_anti.
+    ``how`` is one the large side drives: inner, left, left_semi or left_anti.  With
+    ``null_safe`` a NULL key matches a NULL key, as when NULL is a group of its own.
     """
     hot = hot_keys(large, key, partitions)
-    return salt_large(large, key, hot).join(salt_small(small, key, hot), [key, "_salt"], how).drop("_salt")
+    left, right = salt_large(large, key, hot), salt_small(small, key, hot)
+    if not null_safe:
+        return left.join(right, [key, "_salt"], how).drop("_salt")
+    right = right.withColumnRenamed(key, "_rkey").withColumnRenamed("_salt", "_rsalt")
+    cond = left[key].eqNullSafe(right["_rkey"]) & (left["_salt"] == right["_rsalt"])
+    return left.join(right, cond, how).drop("_salt", "_rkey", "_rsalt")
