@@ -33,6 +33,7 @@ CASES = [
     (reports, "cost_percentiles_by_treatment_type"),
     (reports, "run_summary"),
     (reports, "readmission_rate_by_age_group"),
+    (reports, "readmission_cost_by_condition"),
     (checks, "completeness_profile"),
     (checks, "duplicate_records"),
     (checks, "dedupe_treatments"),

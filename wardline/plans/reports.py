@@ -192,6 +192,24 @@ def readmission_rate_by_age_group(spark: SparkSession, input_dir: str) -> DataFr
     )
 
 
+def readmission_cost_by_condition(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per condition of cleaned outcome records: cases and mean cost of readmitted ('Yes') and of
+    not readmitted ('No') cases, and the difference of the two means, to price readmissions."""
+    r, cost = F.col("readmission"), F.col("cost")
+    return (
+        cleaned_analysis(spark, input_dir)
+        .groupBy("condition")
+        .agg(
+            F.count_if(r == "Yes").alias("readmitted_cases"),
+            F.avg(F.when(r == "Yes", cost)).alias("readmitted_avg_cost"),
+            F.count_if(r == "No").alias("other_cases"),
+            F.avg(F.when(r == "No", cost)).alias("other_avg_cost"),
+        )
+        .withColumn("extra_cost", F.col("readmitted_avg_cost") - F.col("other_avg_cost"))
+        .orderBy("condition")
+    )
+
+
 def gender_age_cube(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cases and mean cost for every (gender, age band) with subtotals and a grand total.
 
@@ -540,3 +558,13 @@ SELECT {age_band('age')} AS age_group, condition, count(*) AS cases, count(*) FI
        (count(*) FILTER (WHERE readmission = 'Yes')) / count(*) AS rate
 FROM a GROUP BY 1, 2
 """
+
+READMISSION_COST_BY_CONDITION_SQL = f"""
+WITH a AS ({CLEANED_ANALYSIS})
+SELECT condition, count(*) FILTER (WHERE readmission = 'Yes') AS readmitted_cases,
+       avg(cost) FILTER (WHERE readmission = 'Yes') AS readmitted_avg_cost,
+       count(*) FILTER (WHERE readmission = 'No') AS other_cases,
+       avg(cost) FILTER (WHERE readmission = 'No') AS other_avg_cost,
+       avg(cost) FILTER (WHERE readmission = 'Yes') - avg(cost) FILTER (WHERE readmission = 'No') AS extra_cost
+FROM a GROUP BY 1
+"""
