@@ -17,7 +17,7 @@ from wardline.operators.skew import hot_keys, salt_large, salt_small
 from wardline.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub") -> DataFrame:
     """``edges`` holds (node, hub) pairs; returns (node, component) with the component named by
     its smallest node.
 
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub",
     hot = hot_keys(e, "hub").checkpoint()
     e_salted = salt_large(e, "hub", hot).checkpoint()
     labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    # labels only ever decrease, so the loop ends; it runs until no label changes
+    while True:
         hub_label = e.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         hub_label = salt_small(hub_label, "hub", hot)
         proposed = e_salted.join(hub_label, ["hub", "_salt"]).groupBy("node").agg(F.min("hub_label").alias("proposed"))
