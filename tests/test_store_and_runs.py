@@ -129,3 +129,15 @@ def test_stored_tables_answer_sql(spark, sf0001, scratch):
 
     n = spark.sql("SELECT count(*) FROM treatments WHERE cost IS NOT NULL").first()[0]
     assert n == tables.treatments(spark, inputs).where(parse_number("cost").isNotNull()).count()
+
+
+def test_publish_refuses_nulls_in_required_columns(spark, sf0001, scratch):
+    contracts = tables.column_contracts(spark, sf0001)
+    rows = loads.prepared(spark, sf0001, "patients", RUN_TS)[0]
+    path = os.path.join(scratch, "patients")
+    with pytest.raises(loads.ContractViolation):
+        loads.publish(rows, path, contracts, "patients")
+    assert not store.exists(spark, path)
+    conforming = rows.where(F.col("patient_id").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("created_at").isNotNull())
+    loads.publish(conforming, path, contracts, "patients")
+    assert store.read(spark, path).count() == conforming.count()
