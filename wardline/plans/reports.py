@@ -365,15 +365,11 @@ def top_doctors_per_treatment_type(spark: SparkSession, input_dir: str, k: int =
 
 def cost_percentiles_by_treatment_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact median and 90th percentile (linear interpolation) of finite cost per type, with the
-    count, minimum and maximum.  Quantiles come from ``operators.quantiles``, which spills."""
+    count, minimum and maximum (the quantiles at 0 and 1), all from one pass of
+    ``operators.quantiles``."""
     t = tables.treatments(spark, input_dir).select("treatment_type", finite_cost(parse_number("cost")).alias("c"))
-    q = exact_quantiles(t, "treatment_type", "c", [0.5, 0.9], ["median_cost", "p90_cost"])
-    extremes = t.where(F.col("c").isNotNull()).groupBy("treatment_type").agg(F.min("c").alias("min_cost"), F.max("c").alias("max_cost"))
-    return (
-        q.join(extremes, q["treatment_type"].eqNullSafe(extremes["treatment_type"]))
-        .select(q["treatment_type"], "n", "min_cost", "median_cost", "p90_cost", "max_cost")
-        .orderBy(F.asc_nulls_last("treatment_type"))
-    )
+    q = exact_quantiles(t, "treatment_type", "c", [0.0, 0.5, 0.9, 1.0], ["min_cost", "median_cost", "p90_cost", "max_cost"])
+    return q.select("treatment_type", "n", "min_cost", "median_cost", "p90_cost", "max_cost").orderBy(F.asc_nulls_last("treatment_type"))
 
 
 def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
