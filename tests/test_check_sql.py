@@ -3,7 +3,7 @@
 import pytest
 
 from sql_check import diff
-from wardline.plans import checks, exports, history, landing, reports, stats, stays
+from wardline.plans import checks, datasets, exports, history, landing, loads, reports, stats, stays
 from wardline.sources.landing import read_landing_folder
 from wardline.streaming import jobs as streams
 
@@ -34,6 +34,14 @@ CASES = [
     (reports, "run_summary"),
     (reports, "readmission_rate_by_age_group"),
     (reports, "readmission_cost_by_condition"),
+    (loads, "validate_patients"),
+    (loads, "validate_treatments"),
+    (loads, "validate_hospital_analysis"),
+    (loads, "load_patients"),
+    (loads, "load_treatments"),
+    (loads, "load_hospital_analysis"),
+    (loads, "create_tables"),
+    (loads, "load_reconciliation"),
     (checks, "completeness_profile"),
     (checks, "duplicate_records"),
     (checks, "dedupe_treatments"),
@@ -127,3 +135,11 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf0001, module, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert diff(spark.createDataFrame(rows, result.schema), getattr(module, f"{name.upper()}_SQL"), sf0001) is None
+
+
+@pytest.mark.parametrize("name", ["enrich_patients", "enrich_treatments", "clean_hospital_analysis"])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_typed_datasets_match_check_sql(spark, request, folder, name):
+    sf = request.getfixturevalue(folder)
+    result = getattr(datasets, name)(spark, sf, run_ts=datasets.CHECK_RUN_TS)
+    assert diff(result, getattr(datasets, f"{name.upper()}_SQL"), sf) is None

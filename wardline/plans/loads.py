@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from wardline.functions import parse_local_datetime, parse_number
 from wardline.operators import enrich, quality
 from wardline.operators.quality import REPORT_SCHEMA, Rule
+from wardline.plans.duckdb_text import CLEANED_ANALYSIS, local_ts, number
 from wardline.session import resolve_run_ts, work_dir
 from wardline.sources import contracts as contract_src
 from wardline.sources import store, tables
@@ -331,3 +332,59 @@ def overwrite_stored_table(spark: SparkSession, input_dir: str, db_dir: str | No
             .select(F.lit(name).alias("table_name"), F.lit(snap).alias("snapshot"), "row_count")
         )
     return out[0].unionByName(out[1]).unionByName(out[2])
+
+
+# Check SQL (DuckDB, tables registered as views under their names): the validation reports.
+def _report_sql(dataset: str, key: str, rules: list[tuple[str, str]], source: str) -> str:
+    advisory = "".join(
+        f"UNION ALL SELECT '{dataset}', '{name}', 'advisory', count(*) FILTER (WHERE {pred}), count(*), true FROM {source} "
+        for name, pred in rules
+    )
+    return f"""
+    WITH k AS (SELECT {key} AS k, count(*) AS n FROM {source} GROUP BY 1)
+    SELECT '{dataset}' AS dataset, 'null_{key}' AS check_name, 'blocking' AS severity,
+           (SELECT count(*) FROM {source} WHERE {key} IS NULL) AS violations, (SELECT count(*) FROM {source}) AS total_rows,
+           (SELECT count(*) FROM {source} WHERE {key} IS NULL) = 0 AS passed
+    UNION ALL SELECT '{dataset}', 'duplicate_{key}', 'blocking', (SELECT count(*) FROM k WHERE n > 1), (SELECT count(*) FROM {source}),
+           (SELECT count(*) FROM k WHERE n > 1) = 0
+    {advisory}"""
+
+
+VALIDATE_PATIENTS_SQL = _report_sql(
+    "patients",
+    "patient_id",
+    [
+        ("null_names", "first_name IS NULL OR last_name IS NULL"),
+        ("null_stay_dates", f"{local_ts('admission_date')} IS NULL OR {local_ts('discharge_date')} IS NULL"),
+    ],
+    "patients",
+)
+VALIDATE_TREATMENTS_SQL = _report_sql(
+    "treatments",
+    "treatment_id",
+    [("null_patient_id", "patient_id IS NULL"), ("null_treatment_type", "treatment_type IS NULL"), ("null_cost", f"{number('cost')} IS NULL")],
+    "treatments",
+)
+VALIDATE_HOSPITAL_ANALYSIS_SQL = _report_sql(
+    "hospital_analysis",
+    "patient_id",
+    [("null_age", "age IS NULL"), ("null_gender", "gender IS NULL"), ("null_condition", "condition IS NULL")],
+    f"({CLEANED_ANALYSIS})",
+)
+LOAD_PATIENTS_SQL = VALIDATE_PATIENTS_SQL
+LOAD_TREATMENTS_SQL = VALIDATE_TREATMENTS_SQL
+LOAD_HOSPITAL_ANALYSIS_SQL = VALIDATE_HOSPITAL_ANALYSIS_SQL
+
+CREATE_TABLES_SQL = """
+SELECT DISTINCT table_name, position, column_name,
+       CASE data_type WHEN 'STRING' THEN 'string' WHEN 'INTEGER' THEN 'bigint' WHEN 'FLOAT64' THEN 'double'
+                      WHEN 'DATE' THEN 'date' WHEN 'DATETIME' THEN 'timestamp_ntz' WHEN 'TIMESTAMP' THEN 'timestamp' END AS spark_type,
+       coalesce(mode <> 'REQUIRED', true) AS nullable, description AS comment
+FROM column_contracts
+"""
+
+LOAD_RECONCILIATION_SQL = """
+SELECT 'patients' AS dataset, count(*) AS expected_rows, count(*) AS stored_rows, 0 AS missing, 0 AS unexpected FROM patients
+UNION ALL SELECT 'treatments', count(*), count(*), 0, 0 FROM treatments
+UNION ALL SELECT 'hospital_analysis', count(*), count(*), 0, 0 FROM hospital_analysis
+"""
