@@ -42,6 +42,9 @@ CASES = [
     (loads, "load_hospital_analysis"),
     (loads, "create_tables"),
     (loads, "load_reconciliation"),
+    (loads, "etl_run"),
+    (loads, "loaded_table_counts"),
+    (loads, "restart_after_failure"),
     (checks, "completeness_profile"),
     (checks, "duplicate_records"),
     (checks, "dedupe_treatments"),
@@ -143,3 +146,12 @@ def test_typed_datasets_match_check_sql(spark, request, folder, name):
     sf = request.getfixturevalue(folder)
     result = getattr(datasets, name)(spark, sf, run_ts=datasets.CHECK_RUN_TS)
     assert diff(result, getattr(datasets, f"{name.upper()}_SQL"), sf) is None
+
+
+@pytest.mark.parametrize("name", ["etl_run", "loaded_table_counts", "restart_after_failure"])
+def test_runs_over_loadable_inputs_match_check_sql(spark, sf0001, scratch, name):
+    from test_store_and_runs import unique_key_inputs
+
+    inputs = unique_key_inputs(spark, sf0001, scratch + "/in")
+    result = getattr(loads, name)(spark, inputs, scratch + "/db", run_ts="2025-03-01T00:00:00Z")
+    assert diff(result, getattr(loads, f"{name.upper()}_SQL"), inputs) is None

@@ -388,3 +388,35 @@ SELECT 'patients' AS dataset, count(*) AS expected_rows, count(*) AS stored_rows
 UNION ALL SELECT 'treatments', count(*), count(*), 0, 0 FROM treatments
 UNION ALL SELECT 'hospital_analysis', count(*), count(*), 0, 0 FROM hospital_analysis
 """
+
+# A table is written when it has no NULL key and no repeated key value, and every earlier table
+# of the run was written.
+_RUN_STEPS = f"""
+WITH a AS ({CLEANED_ANALYSIS}),
+s AS (
+  SELECT 'patients' AS dataset, 1 AS step, (SELECT count(*) FROM patients) AS rows_read,
+         (SELECT count(*) FROM patients WHERE patient_id IS NULL)
+         + (SELECT count(*) FROM (SELECT patient_id FROM patients GROUP BY 1 HAVING count(*) > 1)) AS blocking_violations
+  UNION ALL
+  SELECT 'treatments', 2, (SELECT count(*) FROM treatments),
+         (SELECT count(*) FROM treatments WHERE treatment_id IS NULL)
+         + (SELECT count(*) FROM (SELECT treatment_id FROM treatments GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL
+  SELECT 'hospital_analysis', 3, (SELECT count(*) FROM a),
+         (SELECT count(*) FROM a WHERE patient_id IS NULL)
+         + (SELECT count(*) FROM (SELECT patient_id FROM a GROUP BY 1 HAVING count(*) > 1))),
+r AS (SELECT *, blocking_violations = 0 AS written,
+             coalesce(sum(CASE WHEN blocking_violations > 0 THEN 1 ELSE 0 END)
+                      OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS refused_before
+      FROM s)
+"""
+
+ETL_RUN_SQL = f"""{_RUN_STEPS}
+SELECT dataset, CAST(step AS INTEGER) AS step, rows_read, blocking_violations, written FROM r WHERE refused_before = 0
+"""
+
+LOADED_TABLE_COUNTS_SQL = f"""{_RUN_STEPS}
+SELECT dataset AS table_name, CASE WHEN written AND refused_before = 0 THEN rows_read ELSE 0 END AS row_count FROM r
+"""
+
+RESTART_AFTER_FAILURE_SQL = LOADED_TABLE_COUNTS_SQL
