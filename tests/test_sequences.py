@@ -99,3 +99,34 @@ def test_null_keys_and_buckets_are_groups(spark):
     assert sorted(((r.k, r.v, r.w) for r in joined.collect()), key=repr) == sorted(
         [(None, 1, "N"), (None, 2, "N"), (None, 3, "N"), ("a", 4, "A"), ("a", 5, "A")], key=repr
     )
+
+
+def test_value_ranges_never_decrease(spark):
+    from wardline.operators.quantiles import value_range
+
+    # made-up values across signs, scales, a narrow band, infinities and NaN
+    values = [float("-inf"), -1e300, -5.0, -1e-300, 0.0, 1e-300, 1e-5, 100.0, 100.0001, 100.5, 101.0, 5e4, 1e300, float("inf"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "c double")
+    got = [r[0] for r in df.select(value_range(F.col("c"))).collect()]
+    assert got == sorted(got)
+    assert len({got[values.index(100.0)], got[values.index(100.5)], got[values.index(101.0)]}) == 3
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    from wardline.operators.quantiles import exact_quantiles
+
+    rng = random.Random(3)
+    # made-up values: one hot group of random doubles in a narrow band, small groups, repeats, a NULL group
+    rows = [("hot", 100 + rng.random()) for _ in range(3000)] + [("a", float(v)) for v in (5, 1, 3, 3)] + [(None, 2.5), (None, -1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", probs, [f"q{i}" for i in range(len(probs))]).collect()}
+    for g in ("hot", "a", None):
+        xs = sorted(v for k, v in rows if k == g)
+        assert got[g].n == len(xs)
+        for i, p in enumerate(probs):
+            h = 1 + (len(xs) - 1) * p
+            lo = int(h)
+            hi = min(lo + 1, len(xs))
+            want = xs[lo - 1] + (h - lo) * (xs[hi - 1] - xs[lo - 1])
+            assert abs(got[g][f"q{i}"] - want) < 1e-9

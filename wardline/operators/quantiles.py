@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` keeps one in-memory map of distinct values per group, which cannot
 spill, and a window per group would sort all of a group's distinct values in one task.  Here values
 are first counted per (group, value) with a partial aggregate.  Each distinct value then falls in
-an order-preserving range (``value_range``: 256 logarithmic steps per power of two, so a group's
+an order-preserving range (``value_range``: 65,536 logarithmic steps per power of two, so a group's
 values spread over many ranges whatever their scale); running counts are taken inside each
 (group, range) and offset by the counts of the earlier ranges (``operators.sequence
 .with_running_sum``), which gives each distinct value the exact range of ranks it covers.
@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 
 from wardline.operators.sequence import with_running_sum
 
-STEPS_PER_OCTAVE = 256
+STEPS_PER_OCTAVE = 65_536
+# |log2| of a finite non-zero double is below 1,075, so ranges stay within +-(1,075 x 65,536) of the offsets
+OFFSET = 1_000_000_000
 
 
 def value_range(c: Column) -> Column:
     """A long that never decreases as the double ``c`` grows: 0 for zero, about
-    log2(|c|) * 256 offset by sign, and fixed end ranges for infinities and NaN."""
-    pos = F.lit(1_000_000) + F.floor(F.log2(c) * STEPS_PER_OCTAVE)
-    neg = F.lit(-1_000_000) - F.floor(F.log2(-c) * STEPS_PER_OCTAVE)
+    log2(|c|) * 65,536 offset by sign, and fixed end ranges for infinities and NaN."""
+    pos = F.lit(OFFSET) + F.floor(F.log2(c) * STEPS_PER_OCTAVE)
+    neg = F.lit(-OFFSET) - F.floor(F.log2(-c) * STEPS_PER_OCTAVE)
     return (
-        F.when(F.isnan(c), F.lit(4_000_000))
-        .when(c == float("inf"), F.lit(3_000_000))
-        .when(c == float("-inf"), F.lit(-3_000_000))
+        F.when(F.isnan(c), F.lit(4 * OFFSET))
+        .when(c == float("inf"), F.lit(3 * OFFSET))
+        .when(c == float("-inf"), F.lit(-3 * OFFSET))
         .when(c > 0, pos)
         .when(c < 0, neg)
         .otherwise(F.lit(0))
