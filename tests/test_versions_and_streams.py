@@ -105,3 +105,14 @@ def test_stream_windows_do_not_depend_on_batching(spark, sf0001, scratch):
     assert diff(late, streams.STREAM_LATE_ARRIVALS_SQL, sf0001) is None
     visits = streams.stream_patient_visit_sessions(spark, folder, os.path.join(scratch, "v"), max_files=1)
     assert diff(visits, streams.STREAM_PATIENT_VISIT_SESSIONS_SQL, sf0001) is None
+
+
+def test_streams_read_tables_written_as_folders(spark, sf0001, scratch):
+    # a copy of the tables as Spark writes them: each table a folder of part files
+    folder = os.path.join(scratch, "in")
+    for name in ("patients", "treatments"):
+        tables.read_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    ingest = streams.stream_treatment_ingest(spark, folder, os.path.join(scratch, "out"))
+    assert diff(ingest, streams.STREAM_TREATMENT_INGEST_SQL, sf0001) is None
+    upsert = streams.stream_patient_upsert(spark, folder, os.path.join(scratch, "master"))
+    assert diff(upsert, streams.STREAM_PATIENT_UPSERT_SQL, sf0001) is None

@@ -25,12 +25,23 @@ from wardline.streaming.micro_batch import landing_stream, read_batches, run_unt
 LATENESS_DAYS = 7
 
 
+def _table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None) -> DataFrame:
+    """The landing files of one table: the files of ``<folder>/<table>.parquet`` when that is a
+    folder, else the files named ``<table>*.parquet`` directly in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return landing_stream(spark, path.toString(), schema, "*.parquet", max_files)
+    return landing_stream(spark, folder, schema, f"{table}*.parquet", max_files)
+
+
 def _treatment_stream(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    return landing_stream(spark, folder, TREATMENTS_SCHEMA, "treatments*.parquet", max_files)
+    return _table_stream(spark, folder, "treatments", TREATMENTS_SCHEMA, max_files)
 
 
 def _patient_stream(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    return landing_stream(spark, folder, PATIENTS_SCHEMA, "patients*.parquet", max_files)
+    return _table_stream(spark, folder, "patients", PATIENTS_SCHEMA, max_files)
 
 
 def _typed_treatment_schema(spark: SparkSession) -> StructType:
