@@ -3,6 +3,7 @@ key spread over many buckets."""
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -130,3 +131,23 @@ def test_exact_quantiles_match_brute_force(spark):
             hi = min(lo + 1, len(xs))
             want = xs[lo - 1] + (h - lo) * (xs[hi - 1] - xs[lo - 1])
             assert abs(got[g][f"q{i}"] - want) < 1e-9
+
+
+def test_many_copies_of_one_event(spark):
+    from wardline.operators.versions import as_of_join
+
+    # made-up events: one (patient, time) repeated 500 times among a few others
+    t0 = BASE + dt.timedelta(hours=5)
+    rows = [("p", t0)] * 500 + [("p", BASE), ("p", BASE + dt.timedelta(hours=9)), ("q", BASE), ("q", BASE)]
+    df = spark.createDataFrame(rows, "patient_id string, ts timestamp_ntz")
+    got = {r.patient_id: (r.dated_treatments, r.max_gap_hours, r.mean_gap_hours) for r in intervals.gap_summary(df, "patient_id", "ts").collect()}
+    assert got == {"p": (502, 5.0, 9.0 / 501), "q": (2, 0.0, 0.0)}
+
+    versions = spark.createDataFrame(
+        [("p", BASE + dt.timedelta(hours=1), "f1", "v1"), ("p", BASE + dt.timedelta(hours=6), "f2", "v2")],
+        "patient_id string, received_at timestamp_ntz, source_file string, diagnosis string",
+    ).withColumn("received_at", F.col("received_at").cast("timestamp"))
+    events = df.select("patient_id", F.col("ts").cast("timestamp").alias("received_at"))
+    joined = as_of_join(events, versions, "patient_id", "received_at", ["diagnosis"], "hit")
+    counts = Counter((r.patient_id, r.hit.diagnosis if r.hit else None) for r in joined.collect())
+    assert counts == Counter({("p", "v1"): 500, ("p", None): 1, ("p", "v2"): 1, ("q", None): 2})

@@ -25,7 +25,7 @@ def with_previous_time(events: DataFrame, entity: str, ts: str) -> DataFrame:
     Equal times are neighbours with a gap of zero.
     """
     bucket = F.date_trunc("hour", F.col(ts))
-    e = events.select(entity, ts).withColumn("_bucket", bucket)
+    e = events.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy(entity, "_bucket").orderBy(ts)
     e = e.withColumn("_prev_in_bucket", F.lag(ts).over(in_bucket))
     buckets = e.groupBy(entity, "_bucket").agg(F.max(ts).alias("_bucket_last"))
@@ -35,15 +35,23 @@ def with_previous_time(events: DataFrame, entity: str, ts: str) -> DataFrame:
     return joined.withColumn("_prev", F.coalesce("_prev_in_bucket", "_prev_bucket_last")).drop("_prev_in_bucket", "_prev_bucket_last")
 
 
+def _distinct_times(events: DataFrame, entity: str, ts: str) -> DataFrame:
+    """(entity, ts, _copies): events at the same time of the same entity counted once, so many
+    copies of one event are collapsed map-side before any ordering."""
+    return events.groupBy(entity, ts).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def gap_summary(events: DataFrame, entity: str, ts: str) -> DataFrame:
-    """Per entity: dated events, the largest gap and the mean gap between neighbours, in hours."""
-    e = with_previous_time(events, entity, ts)
+    """Per entity: dated events, the largest gap and the mean gap between neighbours, in hours.
+    Events at equal times are neighbours with a gap of zero."""
+    e = with_previous_time(_distinct_times(events, entity, ts), entity, ts)
     gap_h = _seconds_between(F.col("_prev"), F.col(ts)) / 3600.0
     span_h = _seconds_between(F.min(ts), F.max(ts)) / 3600.0
-    n = F.count(F.lit(1))
+    n = F.sum("_copies")
+    zero_gap = F.when(F.max("_copies") > 1, F.lit(0.0))
     return e.groupBy(entity).agg(
         n.alias("dated_treatments"),
-        F.max(gap_h).alias("max_gap_hours"),
+        F.greatest(F.max(gap_h), zero_gap).alias("max_gap_hours"),
         F.when(n > 1, span_h / (n - 1)).alias("mean_gap_hours"),
     )
 
@@ -51,7 +59,7 @@ def gap_summary(events: DataFrame, entity: str, ts: str) -> DataFrame:
 def runs(events: DataFrame, entity: str, ts: str, max_gap_seconds: int) -> DataFrame:
     """Split each entity's events into runs: a new run starts where the gap to the previous event
     is ``max_gap_seconds`` or more.  One row per run: entity, start, end, events."""
-    e = with_previous_time(events, entity, ts)
+    e = with_previous_time(_distinct_times(events, entity, ts), entity, ts)
     starts = e.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (_seconds_between(F.col("_prev"), F.col(ts)) >= max_gap_seconds), F.col(ts))
     )
@@ -64,7 +72,7 @@ def runs(events: DataFrame, entity: str, ts: str, max_gap_seconds: int) -> DataF
     carry_w = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     last_start = last_start.withColumn("_carried", F.max("_bucket_start").over(carry_w)).drop("_bucket_start")
     tagged = starts.join(last_start, [entity, "_bucket"], "inner").withColumn("_run", F.coalesce("_start_in_bucket", "_carried"))
-    return tagged.groupBy(entity, "_run").agg(F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_events"))
+    return tagged.groupBy(entity, "_run").agg(F.max(ts).alias("_end"), F.sum("_copies").alias("_events"))
 
 
 def merge_intervals(intervals: DataFrame, entity: str, start: str, end: str) -> DataFrame:
@@ -101,6 +109,8 @@ def last_interval_starting_by(
     iv_struct = F.struct(*[F.col(c) for c in fields])
     iv_type = merged.select(iv_struct.alias("x")).schema["x"].dataType
     ev_type = events.select(F.struct(*events.columns).alias("x")).schema["x"].dataType
+    events = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    ev_type = events.select(F.struct(*events.columns).alias("x")).schema["x"].dataType
     iv = merged.select(entity, F.col(start).alias("_t"), F.lit(0).alias("_side"), iv_struct.alias("_iv"), F.lit(None).cast(ev_type).alias("_event"))
     sentinel_struct = F.struct(*[(F.lit(None).cast(merged.schema[c].dataType) if c in (start, end) else F.col(c)).alias(c) for c in fields])
     sentinels = (
@@ -110,4 +120,6 @@ def last_interval_starting_by(
     ev = events.select(entity, F.col(at).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast(iv_type).alias("_iv"), F.struct(*events.columns).alias("_event"))
     both = iv.unionByName(sentinels).unionByName(ev)
     linked = with_previous(both, entity, ["_t", "_side"], F.col("_iv"), "_hit", F.date_trunc("day", F.col("_t")), ignore_nulls=True)
-    return linked.where(F.col("_side") == 1).select("_event.*", F.col("_hit").alias(out))
+    hits = linked.where(F.col("_side") == 1).select("_event.*", F.col("_hit").alias(out))
+    # identical events were looked up once; give every copy its row back
+    return hits.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")

@@ -50,7 +50,9 @@ def version_history(df: DataFrame, key: str, compared: Sequence[str]) -> DataFra
     arrival hour, so a key with very many versions never lands in one task.
     """
     order = version_order(key, df.columns)
-    rows = df.where(F.col(key).isNotNull())
+    # exact copies tie in version order and the later one never changes anything: drop them first,
+    # so a row delivered very many times is collapsed map-side instead of sorted in one task
+    rows = df.where(F.col(key).isNotNull()).distinct()
     with_prev = with_previous(rows, key, order, F.struct(*[F.col(c) for c in compared]), "_prev", arrival_bucket())
     prev = [F.col("_prev")[c] for c in compared]
     versions = with_prev.where(F.col("_prev").isNull() | ~null_safe_equal([F.col(c) for c in compared], prev)).drop("_prev")
@@ -72,13 +74,15 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, payloa
     order = version_order(key, versions.columns)
     rest = [c for c in order if c != "received_at"]
     vfields = [F.col(c) for c in order] + [F.col(c).alias(f"_p_{c}") for c in payload]
-    v = versions.where(F.col(key).isNotNull()).select(
+    v = versions.where(F.col(key).isNotNull()).distinct().select(
         F.col(key), F.col("received_at").alias("_t"), F.lit(0).alias("_side"), F.struct(*vfields).alias("_ver"), *[F.lit(None).alias(f"_o_{c}") for c in rest]
     )
     e_cols = events.columns
-    e = events.select(
+    # identical events get the same answer: look each one up once with its number of copies
+    e = events.where(F.col(key).isNotNull()).groupBy(*e_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    e = e.select(
         F.col(key), F.col(at).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast(v.schema["_ver"].dataType).alias("_ver"),
-        *[F.lit(None).alias(f"_o_{c}") for c in rest], F.struct(*[F.col(c) for c in e_cols]).alias("_event"),
+        *[F.lit(None).alias(f"_o_{c}") for c in rest], F.struct(*[F.col(c) for c in e_cols], F.col("_copies")).alias("_event"),
     )
     v = v.withColumn("_event", F.lit(None).cast(e.schema["_event"].dataType))
     # versions tied on time are ordered by the rest of the version order, so the last one wins
@@ -87,6 +91,7 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, payloa
     ordering = ["_t", "_side"] + [f"_o_{c}" for c in rest]
     linked = with_previous(both.where(F.col(key).isNotNull()), key, ordering, F.col("_ver"), "_hit", F.date_trunc("hour", F.col("_t")), ignore_nulls=True)
     hits = linked.where(F.col("_side") == 1).select("_event.*", F.struct(F.col("_hit.received_at").alias("received_at"), *[F.col(f"_hit._p_{c}").alias(c) for c in payload]).alias(out))
+    hits = hits.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")
     hits = hits.withColumn(out, F.when(F.col(f"{out}.received_at").isNotNull(), F.col(out)))
     no_key = events.where(F.col(key).isNull()).withColumn(out, F.lit(None).cast(hits.schema[out].dataType))
     return hits.unionByName(no_key)
