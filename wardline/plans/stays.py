@@ -64,7 +64,8 @@ def daily_census(
     counted; the calendar is generated from the period bounds.
     """
     lo, hi = F.lit(first_day), F.lit(last_day)
-    s = patient_stays(spark, input_dir)
+    # equal stays cover equal days: collapse repeats before expanding stays into days
+    s = patient_stays(spark, input_dir).distinct()
     start = F.greatest(F.to_date("admission"), lo)
     end = F.least(F.to_date("discharge"), hi)
     days = s.where(start <= end).select("patient_id", F.explode(F.sequence(start, end)).alias("day"))
