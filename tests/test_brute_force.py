@@ -151,8 +151,9 @@ def test_heavy_hitters_are_exact(spark, sf001):
 
 
 def test_sample_is_repeatable_contained_and_stratified(spark, sf001):
-    a = stats.stratified_sample_by_condition(spark, sf001, seed=5)
-    b = stats.stratified_sample_by_condition(spark, sf001, seed=5)
+    run_ts = "2025-03-01T00:00:00Z"
+    a = stats.stratified_sample_by_condition(spark, sf001, seed=5, run_ts=run_ts)
+    b = stats.stratified_sample_by_condition(spark, sf001, seed=5, run_ts=run_ts)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     population = cleaned_analysis(spark, sf001, run_ts="2025-03-01T00:00:00Z")
     sample = stats.stratified_sample_by_condition(spark, sf001, seed=5).drop("created_at")

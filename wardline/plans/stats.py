@@ -63,13 +63,13 @@ def approx_top_doctors(spark: SparkSession, input_dir: str, share: float = 0.01)
     )
 
 
-def stratified_sample_by_condition(spark: SparkSession, input_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def stratified_sample_by_condition(spark: SparkSession, input_dir: str, fraction: float = 0.01, seed: int = 17, run_ts=None) -> DataFrame:
     """Keep each cleaned outcome record independently with probability ``fraction``.
 
     Independent Bernoulli draws give every condition a sample close to ``fraction`` of its rows;
     the seeded generator makes the draw repeatable for the same input files.
     """
-    return cleaned_analysis(spark, input_dir).where(F.rand(seed) < F.lit(fraction))
+    return cleaned_analysis(spark, input_dir, run_ts).where(F.rand(seed) < F.lit(fraction))
 
 
 def cost_outlier_flags(spark: SparkSession, input_dir: str, k: float = 3.0) -> DataFrame:
