@@ -25,27 +25,42 @@ def patient_stays(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def treatments_outside_stay(spark: SparkSession, input_dir: str) -> DataFrame:
+# Up to this many stays, they are broadcast as per-patient arrays (a proven size bound, tens of
+# megabytes); beyond it the lookup runs as a bucketed pass over treatments.
+BROADCAST_STAYS = 1_000_000
+
+
+def treatments_outside_stay(spark: SparkSession, input_dir: str, broadcast_limit: int = BROADCAST_STAYS) -> DataFrame:
     """Dated treatments of patients with stays that fall inside none of them, with the side.
 
-    Each patient's stays are merged into disjoint intervals (checkpointed: one row per merged
-    stay).  A treatment is inside a stay exactly when the merged interval with the latest start
-    not after it has not yet ended.  That lookup orders treatments and intervals together per
-    patient, split by day, so neither the placeholder patient's treatments nor a patient's stays
-    are gathered in one task; the patient's first admission and last discharge travel with the
-    intervals, so the treatments need no join.
+    When the stays number at most ``broadcast_limit``, they are broadcast as one array per
+    patient with its first admission and last discharge, and treatments are matched where they
+    are read, without a shuffle.  Otherwise each patient's stays are merged into disjoint
+    intervals (checkpointed: one row per merged stay) that carry those bounds, and a treatment is
+    inside a stay exactly when the merged interval with the latest start not after it has not
+    yet ended; that lookup orders treatments and intervals together per patient, split by day, so
+    neither the placeholder patient's treatments nor a patient's stays land in one task.
     """
     stays = patient_stays(spark, input_dir)
+    t = tables.treatments(spark, input_dir).select("treatment_id", "patient_id", parse_local_datetime("treatment_date").alias("treatment_date"))
+    t = t.where(F.col("treatment_date").isNotNull() & F.col("patient_id").isNotNull())
+    d = F.col("treatment_date")
+    if stays.count() <= broadcast_limit:
+        per_patient = stays.groupBy("patient_id").agg(
+            F.collect_list(F.struct("admission", "discharge")).alias("_stays"),
+            F.min("admission").alias("first_admission"),
+            F.max("discharge").alias("last_discharge"),
+        )
+        inside = F.exists("_stays", lambda v: (d >= v["admission"]) & (d <= v["discharge"]))
+        side = F.when(d < F.col("first_admission"), "before").when(d > F.col("last_discharge"), "after").otherwise("between")
+        return t.join(F.broadcast(per_patient), "patient_id").where(~inside).select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
     checkpoint_root(spark)
     merged = intervals.merge_intervals(stays, "patient_id", "admission", "discharge")
     bounds = merged.groupBy("patient_id").agg(F.min("admission").alias("first_admission"), F.max("discharge").alias("last_discharge"))
     merged = merged.join(bounds, "patient_id").checkpoint()
-    t = tables.treatments(spark, input_dir).select("treatment_id", "patient_id", parse_local_datetime("treatment_date").alias("treatment_date"))
-    t = t.where(F.col("treatment_date").isNotNull() & F.col("patient_id").isNotNull())
     looked_up = intervals.last_interval_starting_by(
         t, merged, "patient_id", "treatment_date", "admission", "discharge", "_iv", ["first_admission", "last_discharge"]
     )
-    d = F.col("treatment_date")
     inside = F.col("_iv.admission").isNotNull() & (d <= F.col("_iv.discharge"))
     side = F.when(d < F.col("_iv.first_admission"), "before").when(d > F.col("_iv.last_discharge"), "after").otherwise("between")
     return looked_up.where(F.col("_iv").isNotNull() & ~inside).select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
