@@ -148,6 +148,7 @@ def test_many_copies_of_one_event(spark):
         "patient_id string, received_at timestamp_ntz, source_file string, diagnosis string",
     ).withColumn("received_at", F.col("received_at").cast("timestamp"))
     events = df.select("patient_id", F.col("ts").cast("timestamp").alias("received_at"))
-    joined = as_of_join(events, versions, "patient_id", "received_at", ["diagnosis"], "hit")
-    counts = Counter((r.patient_id, r.hit.diagnosis if r.hit else None) for r in joined.collect())
-    assert counts == Counter({("p", "v1"): 500, ("p", None): 1, ("p", "v2"): 1, ("q", None): 2})
+    for limit in (0, 1000):  # the bucketed pass, then the broadcast of per-key arrays
+        joined = as_of_join(events, versions, "patient_id", "received_at", ["diagnosis"], "hit", broadcast_limit=limit)
+        counts = Counter((r.patient_id, r.hit.diagnosis if r.hit else None) for r in joined.collect())
+        assert counts == Counter({("p", "v1"): 500, ("p", None): 1, ("p", "v2"): 1, ("q", None): 2})

@@ -62,15 +62,30 @@ def version_history(df: DataFrame, key: str, compared: Sequence[str]) -> DataFra
     ).drop("_next")
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, payload: Sequence[str], out: str) -> DataFrame:
+# Up to this many versions, they are broadcast as per-key arrays (a proven size bound); beyond
+# it the as-of join runs as a bucketed ordered pass.
+BROADCAST_VERSIONS = 1_000_000
+
+
+def as_of_join(
+    events: DataFrame, versions: DataFrame, key: str, at: str, payload: Sequence[str], out: str, broadcast_limit: int = BROADCAST_VERSIONS
+) -> DataFrame:
     """Attach to each event the greatest version (by version order) of its key whose
     ``received_at`` is not later than the event's ``at``; ``out`` is that version as a struct of
     ``received_at`` and ``payload`` (NULL when none qualifies or the key is NULL).
 
-    Events and versions are unioned and ordered by time, versions before events at equal times,
+    When the versions number at most ``broadcast_limit``, they are broadcast as one sorted array
+    per key and each event picks its version where it is read, without a shuffle.  Otherwise
+    events and versions are unioned and ordered by time, versions before events at equal times,
     and each event takes the latest version before it (``operators.sequence.with_previous``), so
     neither side is gathered per key.
     """
+    if versions.where(F.col(key).isNotNull()).count() <= broadcast_limit:
+        per_key = versions_by_key(versions, key, payload)
+        hit = as_of(F.col("versions"), F.col(at))
+        joined = events.join(F.broadcast(per_key), key, "left")
+        picked = F.struct(hit["received_at"].alias("received_at"), *[hit[c].alias(c) for c in payload])
+        return joined.select(*events.columns, F.when(hit.isNotNull(), picked).alias(out))
     order = version_order(key, versions.columns)
     rest = [c for c in order if c != "received_at"]
     vfields = [F.col(c) for c in order] + [F.col(c).alias(f"_p_{c}") for c in payload]
