@@ -2,8 +2,8 @@
 
 Ids are linked through shared "hubs" (a normalised id, a match key): every id starts with its own
 label; each round, every hub takes the smallest label among its ids and every id the smallest
-label among its hubs.  The loop stops when no label changes, after at most the component diameter
-rounds.  Every step is an ordinary aggregate or an equi-join on the hub or the id; a hub shared
+label among its hubs, and then takes over the label of that label's own id, which halves the way left
+on long chains.  The loop stops when no label changes.  Every step is an ordinary aggregate or an equi-join on the hub or the id; a hub shared
 by a large share of ids is partially aggregated, and its edges are salted over many tasks for the
 join back.  Lineage is cut every round by a reliable checkpoint in the shared checkpoint folder.
 """
@@ -35,11 +35,11 @@ def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub")
         hub_label = e.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         hub_label = salt_small(hub_label, "hub", hot)
         proposed = e_salted.join(hub_label, ["hub", "_salt"]).groupBy("node").agg(F.min("hub_label").alias("proposed"))
-        new_labels = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("_changed"))
-            .checkpoint()
+        nearest = labels.join(proposed, "node", "left").select(
+            "node", F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("_changed")
         )
+        onward = labels.where("label < node").select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new_labels = nearest.join(onward, "label", "left").select("node", F.least("label", "next").alias("label"), "_changed").checkpoint()
         changed = new_labels.where("_changed").limit(1).count()
         labels = new_labels.drop("_changed")
         if not changed:
