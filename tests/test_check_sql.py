@@ -155,22 +155,3 @@ def test_runs_over_loadable_inputs_match_check_sql(spark, sf0001, scratch, name)
     inputs = unique_key_inputs(spark, sf0001, scratch + "/in")
     result = getattr(loads, name)(spark, inputs, scratch + "/db", run_ts="2025-03-01T00:00:00Z")
     assert diff(result, getattr(loads, f"{name.upper()}_SQL"), inputs) is None
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_outside_stay_bucketed_path_matches_check_sql(spark, request, folder):
-    sf = request.getfixturevalue(folder)
-    result = stays.treatments_outside_stay(spark, sf, broadcast_limit=0)
-    assert diff(result, stays.TREATMENTS_OUTSIDE_STAY_SQL, sf) is None
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_as_of_bucketed_path_matches_check_sql(spark, request, folder, monkeypatch):
-    from wardline.operators import versions
-
-    sf = request.getfixturevalue(folder)
-    monkeypatch.setattr(versions, "BROADCAST_VERSIONS", 0)
-    monkeypatch.setattr(versions.as_of_join, "__defaults__", (0,))
-    for name in ("treatments_with_patient_as_of", "treatment_cost_by_diagnosis_month"):
-        result = getattr(history, name)(spark, sf)
-        assert diff(result, getattr(history, f"{name.upper()}_SQL"), sf) is None

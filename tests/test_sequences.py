@@ -148,7 +148,18 @@ def test_many_copies_of_one_event(spark):
         "patient_id string, received_at timestamp_ntz, source_file string, diagnosis string",
     ).withColumn("received_at", F.col("received_at").cast("timestamp"))
     events = df.select("patient_id", F.col("ts").cast("timestamp").alias("received_at"))
-    for limit in (0, 1000):  # the bucketed pass, then the broadcast of per-key arrays
-        joined = as_of_join(events, versions, "patient_id", "received_at", ["diagnosis"], "hit", broadcast_limit=limit)
-        counts = Counter((r.patient_id, r.hit.diagnosis if r.hit else None) for r in joined.collect())
-        assert counts == Counter({("p", "v1"): 500, ("p", None): 1, ("p", "v2"): 1, ("q", None): 2})
+    joined = as_of_join(events, versions, "patient_id", "received_at", ["diagnosis"], "hit")
+    counts = Counter((r.patient_id, r.hit.diagnosis if r.hit else None) for r in joined.collect())
+    assert counts == Counter({("p", "v1"): 500, ("p", None): 1, ("p", "v2"): 1, ("q", None): 2})
+
+
+def test_one_key_with_very_many_versions_in_one_hour(spark):
+    from wardline.operators.versions import as_of_join
+
+    # made-up versions: 2,000 of one patient within an hour, and an event right after each
+    rows = [("p", BASE + dt.timedelta(seconds=i), "f", str(i)) for i in range(2000)]
+    versions = spark.createDataFrame(rows, "patient_id string, received_at timestamp_ntz, source_file string, diagnosis string")
+    versions = versions.withColumn("received_at", F.col("received_at").cast("timestamp"))
+    events = versions.select("patient_id", "received_at", F.col("diagnosis").alias("wanted"))
+    joined = as_of_join(events, versions, "patient_id", "received_at", ["diagnosis"], "hit")
+    assert joined.where("hit.diagnosis = wanted").count() == 2000

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # optional sign, digits, optional fraction and exponent; or NaN or (signed) Infinity
-NUMBER_SHAPE = r"^\s*([+-]?\d+(\.\d+)?([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
+NUMBER_SHAPE = r"^\s*([+-]?\d+(\.\d+)?([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*\z"
 # optional minus sign and digits; the cast rejects values beyond 32 bits
-INT_SHAPE = r"^-?\d+$"
+INT_SHAPE = r"^-?\d+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -51,14 +51,11 @@ _UDFS = {name: _make_udf(steps) for name, steps in STEPS.items()}
 def with_unicode(df: DataFrame, src: str, dst: str, steps: str) -> DataFrame:
     """Add ``dst`` = ``steps`` applied to ``src`` ("nfc", "lower", "lower_nfc", "nfc_lower").
 
-    The frame is split on an ASCII test and put back together with ``unionByName``; only the
-    non-ASCII half crosses into Python.  ASCII rows get Spark's ``lower`` when the steps lower-case.
+    Only text with characters outside ASCII goes through Python; Spark's ``lower`` serves the rest.
     """
     c = F.col(src)
     ascii_value = F.lower(c) if "lower" in steps else c
-    ascii_part = df.where(c.isNull() | ~c.rlike(NON_ASCII)).withColumn(dst, ascii_value)
-    other_part = df.where(c.rlike(NON_ASCII)).withColumn(dst, _UDFS[steps](c))
-    return ascii_part.unionByName(other_part)
+    return df.withColumn(dst, F.coalesce(_UDFS[steps](F.when(c.rlike(NON_ASCII), c)), ascii_value))
 
 
 def squeeze_spaces(c: Column) -> Column:

@@ -9,6 +9,8 @@ neighbouring buckets together.  No task ever sorts more than one entity-hour of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,60 +21,56 @@ def _seconds_between(a: Column, b: Column) -> Column:
     return F.timestamp_diff("SECOND", a, b)
 
 
-def with_previous_time(events: DataFrame, entity: str, ts: str) -> DataFrame:
-    """Add ``_prev``: the event time just before each event of the same entity (NULL first).
-
-    Equal times are neighbours with a gap of zero.
-    """
-    bucket = F.date_trunc("hour", F.col(ts))
-    e = events.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(entity, "_bucket").orderBy(ts)
-    e = e.withColumn("_prev_in_bucket", F.lag(ts).over(in_bucket))
-    buckets = e.groupBy(entity, "_bucket").agg(F.max(ts).alias("_bucket_last"))
-    across = Window.partitionBy(entity).orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_bucket_last", F.lag("_bucket_last").over(across)).drop("_bucket_last")
-    joined = e.join(buckets, [entity, "_bucket"], "inner")
-    return joined.withColumn("_prev", F.coalesce("_prev_in_bucket", "_prev_bucket_last")).drop("_prev_in_bucket", "_prev_bucket_last")
-
-
-def _distinct_times(events: DataFrame, entity: str, ts: str) -> DataFrame:
-    """(entity, ts, _copies): events at the same time of the same entity counted once, so many
-    copies of one event are collapsed map-side before any ordering."""
-    return events.groupBy(entity, ts).agg(F.count(F.lit(1)).alias("_copies"))
+def _hourly(events: DataFrame, entity: str, ts: str) -> tuple[DataFrame, Column]:
+    """Events with the hour of their time, and the seconds since the event before in that hour."""
+    in_hour = Window.partitionBy(entity, "_hour").orderBy(ts)
+    return events.withColumn("_hour", F.date_trunc("hour", ts)), _seconds_between(F.lag(ts).over(in_hour), F.col(ts))
 
 
 def gap_summary(events: DataFrame, entity: str, ts: str) -> DataFrame:
     """Per entity: dated events, the largest gap and the mean gap between neighbours, in hours.
     Events at equal times are neighbours with a gap of zero."""
-    e = with_previous_time(_distinct_times(events, entity, ts), entity, ts)
-    gap_h = _seconds_between(F.col("_prev"), F.col(ts)) / 3600.0
-    span_h = _seconds_between(F.min(ts), F.max(ts)) / 3600.0
-    n = F.sum("_copies")
-    zero_gap = F.when(F.max("_copies") > 1, F.lit(0.0))
-    return e.groupBy(entity).agg(
-        n.alias("dated_treatments"),
-        F.greatest(F.max(gap_h), zero_gap).alias("max_gap_hours"),
-        F.when(n > 1, span_h / (n - 1)).alias("mean_gap_hours"),
+    times = events.groupBy(entity, ts).agg(F.count(F.lit(1)).alias("_copies"))
+    hourly, gap = _hourly(times, entity, ts)
+    hours = (
+        hourly.withColumn("_gap", F.when(F.col("_copies") > 1, F.greatest(gap, F.lit(0))).otherwise(gap))
+        .groupBy(entity, "_hour")
+        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_gap").alias("_gap"), F.sum("_copies").alias("_n"))
+    )
+    before = F.lag("_last").over(Window.partitionBy(entity).orderBy("_hour"))
+    n, span = F.sum("_n"), _seconds_between(F.min("_first"), F.max("_last"))
+    return (
+        hours.withColumn("_gap", F.greatest("_gap", _seconds_between(before, F.col("_first"))))
+        .groupBy(entity)
+        .agg(
+            n.alias("dated_treatments"),
+            (F.max("_gap") / 3600.0).alias("max_gap_hours"),
+            F.when(n > 1, span / 3600.0 / (n - 1)).alias("mean_gap_hours"),
+        )
     )
 
 
-def runs(events: DataFrame, entity: str, ts: str, max_gap_seconds: int) -> DataFrame:
+def runs(
+    events: DataFrame, entity: str, ts: str, max_gap_seconds: int, merged: dict[str, Callable[[str], Column]] | None = None
+) -> DataFrame:
     """Split each entity's events into runs: a new run starts where the gap to the previous event
-    is ``max_gap_seconds`` or more.  One row per run: entity, start, end, events."""
-    e = with_previous_time(_distinct_times(events, entity, ts), entity, ts)
-    starts = e.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (_seconds_between(F.col("_prev"), F.col(ts)) >= max_gap_seconds), F.col(ts))
-    )
-    # the run of an event started at the latest run start not after it: inside the bucket
-    # by a running max, else carried over from earlier buckets
-    # a range frame gives rows with equal times the same running start, whatever their tie order
-    bucket_w = Window.partitionBy(entity, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn("_start_in_bucket", F.max("_start").over(bucket_w))
-    last_start = starts.groupBy(entity, "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    carry_w = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    last_start = last_start.withColumn("_carried", F.max("_bucket_start").over(carry_w)).drop("_bucket_start")
-    tagged = starts.join(last_start, [entity, "_bucket"], "inner").withColumn("_run", F.coalesce("_start_in_bucket", "_carried"))
-    return tagged.groupBy(entity, "_run").agg(F.max(ts).alias("_end"), F.sum("_copies").alias("_events"))
+    is ``max_gap_seconds`` or more.  One row per run: entity, ``_run`` (its start), ``_end``,
+    ``_events``, and the columns of ``merged``, combined by an aggregate that can be applied in
+    steps, such as a sum."""
+    merged = merged or {}
+
+    def combined() -> list[Column]:
+        return [F.sum("_events").alias("_events"), *(how(name).alias(name) for name, how in merged.items())]
+
+    times = events.withColumn("_events", F.lit(1)).groupBy(entity, ts).agg(*combined())
+    hourly, gap = _hourly(times, entity, ts)
+    hourly = hourly.withColumn("_breaks", F.when(gap >= max_gap_seconds, 1).otherwise(0))
+    part = F.sum("_breaks").over(Window.partitionBy(entity, "_hour").orderBy(ts))
+    parts = hourly.withColumn("_part", part).groupBy(entity, "_hour", "_part").agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"), *combined())
+    in_time = Window.partitionBy(entity).orderBy("_start")
+    since = _seconds_between(F.lag("_end").over(in_time), F.col("_start"))
+    opened = parts.withColumn("_opened", F.when(since.isNull() | (since >= max_gap_seconds), F.col("_start")))
+    return opened.withColumn("_run", F.max("_opened").over(in_time)).groupBy(entity, "_run").agg(F.max("_end").alias("_end"), *combined())
 
 
 def merge_intervals(intervals: DataFrame, entity: str, start: str, end: str) -> DataFrame:

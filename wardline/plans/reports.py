@@ -329,12 +329,14 @@ def monthly_cost_running_total(spark: SparkSession, input_dir: str) -> DataFrame
         .groupBy(F.trunc(F.to_date(when), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("treatment_count"), F.sum(usable_cost(parse_number("cost"))).alias("monthly_cost"))
     )
-    span = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).where(F.col("lo").isNotNull())
-    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    filled = calendar.join(monthly, "month", "left").select(
+    following = F.add_months(F.lead("month").over(Window.orderBy("month")), -1)
+    months = F.sequence("month", F.coalesce(following, F.col("month")), F.expr("INTERVAL 1 MONTH"))
+    spread = monthly.withColumn("_own", F.col("month")).withColumn("month", F.explode(months))
+    delivered = F.col("month") == F.col("_own")
+    filled = spread.select(
         "month",
-        F.coalesce("treatment_count", F.lit(0)).cast("bigint").alias("treatment_count"),
-        F.coalesce("monthly_cost", F.lit(0.0)).alias("monthly_cost"),
+        F.when(delivered, F.col("treatment_count")).otherwise(0).alias("treatment_count"),
+        F.coalesce(F.when(delivered, F.col("monthly_cost")), F.lit(0.0)).alias("monthly_cost"),
     )
     w = Window.orderBy("month")
     return filled.select(

@@ -66,10 +66,18 @@ def approx_top_doctors(spark: SparkSession, input_dir: str, share: float = 0.01)
 def stratified_sample_by_condition(spark: SparkSession, input_dir: str, fraction: float = 0.01, seed: int = 17, run_ts=None) -> DataFrame:
     """Keep each cleaned outcome record independently with probability ``fraction``.
 
-    Independent Bernoulli draws give every condition a sample close to ``fraction`` of its rows;
-    the seeded generator makes the draw repeatable for the same input files.
+    Independent draws give every condition a sample close to ``fraction`` of its rows.  A draw is
+    a hash of the seed, the record and, for exact repeats, the number of the copy, so it depends on
+    the rows alone and not on the files or tasks they come in.
     """
-    return cleaned_analysis(spark, input_dir, run_ts).where(F.rand(seed) < F.lit(fraction))
+    rows = cleaned_analysis(spark, input_dir, run_ts)
+    drawn_from = [F.col(c) for c in rows.columns if c != "created_at"]
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    share = F.lit(fraction * 2**32).cast("bigint")
+    drawn = F.filter(
+        F.sequence(F.lit(1), F.col("_copies")), lambda copy: F.pmod(F.xxhash64(F.lit(seed), *drawn_from, copy), F.lit(2**32)) < share
+    )
+    return distinct.withColumn("_copy", F.explode(drawn)).select(*rows.columns)
 
 
 def cost_outlier_flags(spark: SparkSession, input_dir: str, k: float = 3.0) -> DataFrame:

@@ -8,10 +8,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions import age_group, parse_date, parse_local_datetime, parse_number, usable_cost
+from wardline.functions import age_group, finite_cost, parse_date, parse_local_datetime, parse_number, usable_cost
 from wardline.operators import intervals
+from wardline.operators.versions import latest_per_key
 from wardline.session import checkpoint_root
 from wardline.plans.duckdb_text import age_band, date_, local_ts, number, usable
+from wardline.plans.text import treatment_type_key
 from wardline.sources import tables
 
 
@@ -25,35 +27,19 @@ def patient_stays(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-# Up to this many stays, they are broadcast as per-patient arrays (a proven size bound, tens of
-# megabytes); beyond it the lookup runs as a bucketed pass over treatments.
-BROADCAST_STAYS = 1_000_000
-
-
-def treatments_outside_stay(spark: SparkSession, input_dir: str, broadcast_limit: int = BROADCAST_STAYS) -> DataFrame:
+def treatments_outside_stay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dated treatments of patients with stays that fall inside none of them, with the side.
 
-    When the stays number at most ``broadcast_limit``, they are broadcast as one array per
-    patient with its first admission and last discharge, and treatments are matched where they
-    are read, without a shuffle.  Otherwise each patient's stays are merged into disjoint
-    intervals (checkpointed: one row per merged stay) that carry those bounds, and a treatment is
-    inside a stay exactly when the merged interval with the latest start not after it has not
-    yet ended; that lookup orders treatments and intervals together per patient, split by day, so
-    neither the placeholder patient's treatments nor a patient's stays land in one task.
+    Each patient's stays are merged into disjoint intervals (checkpointed: one row per merged
+    stay) that carry the first admission and last discharge.  A treatment is inside a stay exactly
+    when the merged interval with the latest start not after it has not yet ended; that lookup
+    orders treatments and intervals together per patient, split by day, so neither the placeholder
+    patient's treatments nor a patient's stays land in one task.
     """
     stays = patient_stays(spark, input_dir)
     t = tables.treatments(spark, input_dir).select("treatment_id", "patient_id", parse_local_datetime("treatment_date").alias("treatment_date"))
     t = t.where(F.col("treatment_date").isNotNull() & F.col("patient_id").isNotNull())
     d = F.col("treatment_date")
-    if stays.count() <= broadcast_limit:
-        per_patient = stays.groupBy("patient_id").agg(
-            F.collect_list(F.struct("admission", "discharge")).alias("_stays"),
-            F.min("admission").alias("first_admission"),
-            F.max("discharge").alias("last_discharge"),
-        )
-        inside = F.exists("_stays", lambda v: (d >= v["admission"]) & (d <= v["discharge"]))
-        side = F.when(d < F.col("first_admission"), "before").when(d > F.col("last_discharge"), "after").otherwise("between")
-        return t.join(F.broadcast(per_patient), "patient_id").where(~inside).select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
     checkpoint_root(spark)
     merged = intervals.merge_intervals(stays, "patient_id", "admission", "discharge")
     bounds = merged.groupBy("patient_id").agg(F.min("admission").alias("first_admission"), F.max("discharge").alias("last_discharge"))
@@ -96,6 +82,37 @@ def treatment_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return intervals.gap_summary(t, "patient_id", "ts")
 
 
+VISIT_GAP_SECONDS = 4 * 3600
+
+
+def visit_cost_by_treatment_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Visits, their treatments and their cost by the set of treatment types given in them.
+
+    A visit is a run of a patient's treatments less than four hours apart.  Every treatment counts
+    once, as last delivered; spellings of a type are one type, and a visit costs the sum of its
+    finite costs.  For pricing care pathways.
+    """
+    latest = latest_per_key(tables.treatments(spark, input_dir), "treatment_id")
+    typed = treatment_type_key(latest, "treatment_type", "type_key").select(
+        "patient_id",
+        parse_local_datetime("treatment_date").alias("ts"),
+        finite_cost(parse_number("cost")).alias("cost"),
+        F.when(F.length("type_key") > 0, F.array("type_key")).otherwise(F.array().cast("array<string>")).alias("types"),
+    )
+    dated = typed.where(F.col("patient_id").isNotNull() & F.col("ts").isNotNull())
+    visits = intervals.runs(
+        dated, "patient_id", "ts", VISIT_GAP_SECONDS, {"cost": F.sum, "types": lambda c: F.array_distinct(F.flatten(F.collect_set(c)))}
+    )
+    priced = F.count("cost")
+    return visits.groupBy(F.array_join(F.sort_array("types"), " + ").alias("treatment_mix")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("_events").alias("treatments"),
+        priced.alias("priced_visits"),
+        F.sum("cost").alias("total_cost"),
+        F.when(priced > 0, F.sum("cost") / priced).alias("avg_visit_cost"),
+    )
+
+
 def _latest_patient_field(spark: SparkSession, input_dir: str, field: str) -> DataFrame:
     """Per patient id, ``field`` from its row with the greatest received_at (ties: greatest
     field value, NULL lowest)."""
