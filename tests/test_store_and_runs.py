@@ -34,12 +34,39 @@ def test_appends_follow_last_replace(spark, scratch):
 def test_publisher_that_lost_the_race_is_refused(spark, scratch, monkeypatch):
     path = os.path.join(scratch, "t")
     store.replace(spark.range(1), path)
-    stale = store._commit_log(spark, path)[:0]
-    monkeypatch.setattr(store, "_commit_log", lambda *_: stale)
+    monkeypatch.setattr(store, "_marker_names", lambda *_: [])
     with pytest.raises(store.ConcurrentPublishError):
         store.replace(spark.range(2), path)
 
 
+@pytest.mark.parametrize("step", ["_write_snapshot", "_publish_marker"])
+@pytest.mark.parametrize("late", [False, True])
+def test_stop_around_any_step_of_a_publish(spark, scratch, monkeypatch, step, late):
+    path = os.path.join(scratch, "t")
+    store.replace(spark.range(3), path)
+    real = getattr(store, step)
+
+    def stopped(*args, **options):
+        if late:
+            real(*args, **options)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, step, stopped)
+    with pytest.raises(KeyboardInterrupt):
+        store.replace(spark.range(5), path)
+    monkeypatch.setattr(store, step, real)
+    assert store.read(spark, path).count() == (5 if late and step == "_publish_marker" else 3)
+    store.replace(spark.range(5), path)
+    store.append(spark.range(2), path)
+    assert store.read(spark, path).count() == 7
+
+
+def test_table_in_another_format(spark, scratch):
+    path = os.path.join(scratch, "t")
+    store.replace(spark.range(3), path, file_format="orc", options={"compression": "zlib"})
+    assert store.read(spark, path).count() == 3
+
+
 def test_create_is_idempotent(spark, scratch, sf0001):
     contracts = tables.column_contracts(spark, sf0001)
     loads.create_stored_tables(spark, contracts, scratch)
@@ -141,3 +168,47 @@ def test_publish_refuses_nulls_in_required_columns(spark, sf0001, scratch):
     conforming = rows.where(F.col("patient_id").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("created_at").isNotNull())
     loads.publish(conforming, path, contracts, "patients")
     assert store.read(spark, path).count() == conforming.count()
+
+
+@pytest.fixture
+def csv_folders(scratch):
+    """Made-up landing files with short and long records, blank lines and carriage returns."""
+    files = {
+        "patients": "any,header\r\nP1,Ann,Lee,1980-01-02,F,2024-01-01 08:00:00,2024-01-02 08:00:00,flu,2024-01-01 08:00:00,extra\r\n\r\nP2,Bo\r\n",
+        "treatments": 'x\nT1,P1,"scan,2024-01-01 09:00:00,Dr. Who,,12.50,2024-01-01 09:00:00\n',
+        "hospital_analysis": "x\nH1,44,Male,flu,rest,10.5,3,No,well,4\nH2,n/a,,,,,,,,\n",
+    }
+    folders = {}
+    for dataset, text in files.items():
+        folders[dataset] = os.path.join(scratch, "landing files", dataset)
+        os.makedirs(os.path.join(folders[dataset], "day 1"))
+        with open(os.path.join(folders[dataset], "day 1", "a.csv"), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    return folders
+
+
+def test_csv_files_load_every_table(spark, csv_folders, scratch):
+    run = loads.csv_etl_run(spark, csv_folders, os.path.join(scratch, "db"), RUN_TS).collect()
+    assert [(r.dataset, r.rows_read, r.written, r.stored_rows) for r in run] == [
+        ("patients", 2, True, 2),
+        ("treatments", 1, True, 1),
+        ("hospital_analysis", 2, True, 2),
+    ]
+    stored = store.read(spark, os.path.join(scratch, "db", "patients")).orderBy("patient_id").collect()
+    assert [(r.patient_id, r.first_name, r.last_name) for r in stored] == [("P1", "Ann", "Lee"), ("P2", "Bo", None)]
+    assert store.read(spark, os.path.join(scratch, "db", "treatments")).first().treatment_type == '"scan'
+    short = loads.csv_etl_run(spark, csv_folders, os.path.join(scratch, "db"), RUN_TS, min_rows=2).collect()
+    assert [(r.dataset, r.written, r.stored_rows) for r in short] == [("patients", True, 2), ("treatments", False, 0)]
+
+
+def test_command_line_exit_status(spark, csv_folders, scratch, sf0001, capsys):
+    from wardline import cli
+
+    places = [x for name, key in (("patients", "patients"), ("treatments", "treatments"), ("analysis", "hospital_analysis")) for x in (f"--{name}-csv", csv_folders[key])]
+    target = ["--target-db", os.path.join(scratch, "db"), "--run-ts", "2025-03-01T00:00:00Z"]
+    assert cli.main(places + target) == 0
+    assert cli.main([*places, *target, "--min-rows", "2"]) == 1
+    assert cli.main([*places, *target, "--contracts-dir", sf0001]) == 1
+    assert cli.main(["--input-dir", sf0001, *target]) == 1
+    with pytest.raises(SystemExit):
+        cli.main([*places[:2], *target])

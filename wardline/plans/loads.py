@@ -9,6 +9,7 @@ readable, and rerunning a stopped run ends with the same tables as one uninterru
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,16 +23,22 @@ from wardline.operators.quality import REPORT_SCHEMA, Rule
 from wardline.plans.duckdb_text import CLEANED_ANALYSIS, local_ts, number
 from wardline.session import resolve_run_ts, work_dir
 from wardline.sources import contracts as contract_src
-from wardline.sources import store, tables
+from wardline.sources import landing, store, tables
 from wardline.sources.tables import PATIENT_COLUMNS, TREATMENT_COLUMNS
 
 DATASETS = ("patients", "treatments", "hospital_analysis")
 
+# Where a run's rows come from: a folder of tables, or a function from dataset name to raw rows.
+Source = str | Callable[[str], DataFrame]
+
 
 class ContractViolation(RuntimeError):
     """A table with NULLs in REQUIRED columns was refused at publish time."""
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class LoadResult:
     dataset: str
@@ -41,28 +48,32 @@ class LoadResult:
     written: bool
 
 
-def prepared(spark: SparkSession, input_dir: str, dataset: str, run_ts: _dt.datetime) -> tuple[DataFrame, str, list[Rule], DataFrame]:
+def csv_source(spark: SparkSession, folders: dict[str, str]) -> Source:
+    """Reads each dataset from the folder of landing CSV files that ``folders`` names for it."""
+    return lambda dataset: landing.read_csv_files(spark, folders[dataset], dataset)
+
+
+def prepared(spark: SparkSession, source: Source, dataset: str, run_ts: _dt.datetime) -> tuple[DataFrame, str, list[Rule], DataFrame]:
     """(rows in contract columns and types, key, advisory rules, rows the rules read)."""
+    if dataset not in DATASETS:
+        raise ValueError(f"unknown dataset {dataset!r}")
+    raw = source(dataset) if callable(source) else tables.read_table(spark, source, dataset)
     if dataset == "patients":
-        raw = tables.patients(spark, input_dir)
         rules = [
             Rule("null_names", F.col("first_name").isNull() | F.col("last_name").isNull()),
             Rule("null_stay_dates", parse_local_datetime("admission_date").isNull() | parse_local_datetime("discharge_date").isNull()),
         ]
         return enrich.type_patients(raw).select(*PATIENT_COLUMNS), "patient_id", rules, raw
     if dataset == "treatments":
-        raw = tables.treatments(spark, input_dir)
         rules = [
             Rule("null_patient_id", F.col("patient_id").isNull()),
             Rule("null_treatment_type", F.col("treatment_type").isNull()),
             Rule("null_cost", parse_number("cost").isNull()),
         ]
         return enrich.type_treatments(raw).select(*TREATMENT_COLUMNS), "treatment_id", rules, raw
-    if dataset == "hospital_analysis":
-        cleaned = enrich.clean_analysis(tables.hospital_analysis(spark, input_dir), run_ts)
-        rules = [Rule(f"null_{c}", F.col(c).isNull()) for c in ("age", "gender", "condition")]
-        return cleaned, "patient_id", rules, cleaned
-    raise ValueError(f"unknown dataset {dataset!r}")
+    cleaned = enrich.clean_analysis(raw, run_ts)
+    rules = [Rule(f"null_{c}", F.col(c).isNull()) for c in ("age", "gender", "condition")]
+    return cleaned, "patient_id", rules, cleaned
 
 
 def publish(
@@ -88,25 +99,32 @@ def publish(
 
 def load_dataset(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     dataset: str,
     db_dir: str,
     run_ts: _dt.datetime | str | None = None,
     contracts: DataFrame | None = None,
     before_publish: Callable[[str], None] | None = None,
+    min_rows: int = 0,
 ) -> LoadResult:
-    """Validate one dataset in one pass and publish it when no blocking check fails."""
+    """Validate one dataset in one pass and publish it when no blocking check fails.
+
+    An input of fewer than ``min_rows`` rows is refused, and so is one that breaks ``contracts``.
+    """
     ts = resolve_run_ts(spark, run_ts)
-    rows, key, rules, checked = prepared(spark, input_dir, dataset, ts)
+    rows, key, rules, checked = prepared(spark, source, dataset, ts)
     report = quality.validation_report(checked, dataset, key, rules).collect()
     blocking = sum(r["violations"] for r in report if r["severity"] == "blocking")
     total = report[0]["total_rows"] if report else 0
     written = False
-    if all(r["passed"] for r in report):
+    if total >= min_rows and all(r["passed"] for r in report):
         if before_publish is not None:
             before_publish(dataset)
-        publish(rows, f"{db_dir}/{dataset}", contracts, dataset, run_ts=ts.isoformat())
-        written = True
+        try:
+            publish(rows, f"{db_dir}/{dataset}", contracts, dataset, run_ts=ts.isoformat())
+            written = True
+        except ContractViolation as refused:
+            LOG.warning("%s", refused)
     return LoadResult(dataset, report, total, blocking, written)
 
 
@@ -155,17 +173,18 @@ RUN_SCHEMA = "dataset string, step int, rows_read bigint, blocking_violations bi
 
 def run_loads(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     db_dir: str,
     run_ts=None,
     contracts: DataFrame | None = None,
     before_publish: Callable[[str], None] | None = None,
+    min_rows: int = 0,
 ) -> list[LoadResult]:
     """Gated loads in order, stopping at the first refused table; earlier tables stay."""
     ts = resolve_run_ts(spark, run_ts)
     results = []
     for dataset in DATASETS:
-        result = load_dataset(spark, input_dir, dataset, db_dir, ts, contracts, before_publish)
+        result = load_dataset(spark, source, dataset, db_dir, ts, contracts, before_publish, min_rows)
         results.append(result)
         if not result.written:
             break
@@ -183,9 +202,32 @@ def etl_run(spark: SparkSession, input_dir: str, db_dir: str | None = None, run_
     return run_rows(spark, run_loads(spark, input_dir, db_dir or work_dir(spark, "warehouse"), run_ts))
 
 
-def create_stored_tables(spark: SparkSession, contracts: DataFrame, db_dir: str) -> DataFrame:
+def csv_etl_run(
+    spark: SparkSession,
+    folders: dict[str, str],
+    db_dir: str | None = None,
+    run_ts=None,
+    contracts: DataFrame | None = None,
+    min_rows: int = 0,
+) -> DataFrame:
+    """One run from landing CSV files: a row per table attempted, with the rows stored afterwards.
+
+    ``folders`` names the folder of each dataset's files.
+    """
+    db_dir = db_dir or work_dir(spark, "warehouse")
+    results = run_loads(spark, csv_source(spark, folders), db_dir, run_ts, contracts, min_rows=min_rows)
+    stored = [store.read(spark, f"{db_dir}/{r.dataset}").count() if r.written else 0 for r in results]
+    rows = [(r.dataset, r.rows_read, r.blocking_violations, r.written, n) for r, n in zip(results, stored)]
+    return spark.createDataFrame(rows, "dataset string, rows_read bigint, blocking_violations bigint, written boolean, stored_rows bigint")
+
+
+def create_stored_tables(
+    spark: SparkSession, contracts: DataFrame, db_dir: str, before_create: Callable[[str], None] | None = None
+) -> DataFrame:
     """Create the three stored tables empty from their contracts, leaving existing ones alone."""
     for name in DATASETS:
+        if before_create is not None:
+            before_create(name)
         store.create_if_missing(spark, f"{db_dir}/{name}", contract_src.contract_schema(contracts, name))
     return contract_src.contract_columns(contracts)
 
@@ -236,23 +278,30 @@ class RunInterrupted(RuntimeError):
 def restart_after_failure(
     spark: SparkSession, input_dir: str, db_dir: str | None = None, run_ts=None, stop_before: str = "treatments"
 ) -> DataFrame:
-    """Recovery drill: stop a run just before it publishes ``stop_before``, rerun it to the end,
-    and count the stored rows, which equal those of one uninterrupted run."""
+    """Recovery drill: stop a run just before it first writes ``stop_before``, rerun it to the end,
+    and count the stored rows, which equal those of one uninterrupted run.
+
+    The first write of a table is the one that creates it, so the stop comes whatever the checks
+    say of the delivered rows; a drill that never stopped is an error.
+    """
     db_dir = db_dir or work_dir(spark, "warehouse")
     ts = resolve_run_ts(spark, run_ts)
     contracts = tables.column_contracts(spark, input_dir)
-    create_stored_tables(spark, contracts, db_dir)
+
+    def whole_run(stop: Callable[[str], None] | None = None) -> None:
+        create_stored_tables(spark, contracts, db_dir, stop)
+        run_loads(spark, input_dir, db_dir, ts, before_publish=stop)
 
     def stop(dataset: str) -> None:
         if dataset == stop_before:
             raise RunInterrupted(dataset)
 
     try:
-        run_loads(spark, input_dir, db_dir, ts, before_publish=stop)
+        whole_run(stop)
     except RunInterrupted:
-        pass
-    run_loads(spark, input_dir, db_dir, ts)
-    return stored_counts(spark, db_dir, contracts)
+        whole_run()
+        return stored_counts(spark, db_dir, contracts)
+    raise ValueError(f"the run never wrote {stop_before!r}, so it was not stopped")
 
 
 HISTORY_SCHEMA = "run_at timestamp, dataset string, rows_read bigint, failed_blocking int, failed_advisory int, written boolean"
@@ -285,9 +334,10 @@ def run_report(spark: SparkSession, input_dir: str, db_dir: str | None = None, h
     db_dir = db_dir or work_dir(spark, "warehouse")
     history_dir = history_dir or f"{db_dir}/_run_history"
     ts = resolve_run_ts(spark, run_ts)
-    rows = history_rows(spark, run_loads(spark, input_dir, db_dir, ts), ts)
-    store.append(rows, history_dir)
-    return read_history(spark, history_dir).where(F.col("run_at") == F.lit(ts).cast("timestamp"))
+    results = run_loads(spark, input_dir, db_dir, ts)
+    store.append(history_rows(spark, results, ts), history_dir)
+    appended = F.col("dataset").isin([result.dataset for result in results]) & (F.col("run_at") == F.lit(ts).cast("timestamp"))
+    return read_history(spark, history_dir).where(appended)
 
 
 def load_reconciliation(spark: SparkSession, input_dir: str, scratch_dir: str | None = None, run_ts=None) -> DataFrame:
