@@ -3,7 +3,7 @@
 import os
 import random
 
-from wardline.sources.landing import read_landing_folder
+from wardline.sources.landing import expected_header, read_landing_folder
 
 
 def test_line_numbers_across_splits(spark, scratch):
@@ -28,3 +28,30 @@ def test_line_numbers_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted(got) == sorted(expected)
+
+
+def test_byte_order_mark_makes_a_bad_header(spark, scratch):
+    from wardline.plans.landing import landing_folder_check
+
+    # made-up files: right headers with and without a mark, with and without a last line feed
+    folder = os.path.join(scratch, "landing", "patients")
+    os.makedirs(folder)
+    header = expected_header("patients")
+    for name, text in (("a", header + "\n"), ("b", "\ufeff" + header + "\n"), ("c", "\ufeff" + header), ("d", header), ("e", "x\nP1\n")):
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    found = {(r.file_name[-5], r.line_number, r.problem) for r in landing_folder_check(spark, scratch).collect()}
+    assert found == {("b", 1, "bad_header"), ("c", 1, "bad_header"), ("e", 1, "bad_header"), ("e", 2, "wrong_field_count")}
+
+
+def test_lookups_need_a_shared_folder_on_a_cluster():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from wardline.session import checkpoint_root
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    cluster = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda *_: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.sequence import with_running_sum
+from wardline.operators.skew import salted_join
 
 STEPS_PER_OCTAVE = 65_536
 # |log2| of a finite non-zero double is below 1,075, so ranges stay within +-(1,075 x 65,536) of the offsets
@@ -47,8 +48,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = with_running_sum(counts, group, [value], F.col("_c"), "_hi", value_range(F.col(value)))
     totals = counts.groupBy(group).agg(F.sum("_c").alias("n"))
-    right = totals.withColumnRenamed(group, "_g")
-    ranked = ranked.join(right, ranked[group].eqNullSafe(right["_g"]), "inner").drop("_g")
+    ranked = salted_join(ranked, totals, group, null_safe=True)
     lo, hi, n = F.col("_hi") - F.col("_c") + 1, F.col("_hi"), F.col("n")
     aggs = []
     for i, p in enumerate(probs):

@@ -342,7 +342,7 @@ def run_report(spark: SparkSession, input_dir: str, db_dir: str | None = None, h
 
 def load_reconciliation(spark: SparkSession, input_dir: str, scratch_dir: str | None = None, run_ts=None) -> DataFrame:
     """Write each dataset's contract rows to scratch tables, read them back, and compare the two
-    as multisets (``exceptAll`` both ways: repeats count, NULL equals NULL, NaN equals NaN)."""
+    as multisets: repeats count, NULL equals NULL, NaN equals NaN."""
     scratch_dir = scratch_dir or work_dir(spark, "reconciliation")
     ts = resolve_run_ts(spark, run_ts)
     parts = []
@@ -350,20 +350,18 @@ def load_reconciliation(spark: SparkSession, input_dir: str, scratch_dir: str |
         expected = prepared(spark, input_dir, name, ts)[0]
         store.replace(expected, f"{scratch_dir}/{name}")
         stored = store.read(spark, f"{scratch_dir}/{name}", expected.schema)
-        counts = [
-            expected.agg(F.count(F.lit(1)).alias("v")),
-            stored.agg(F.count(F.lit(1)).alias("v")),
-            expected.exceptAll(stored).agg(F.count(F.lit(1)).alias("v")),
-            stored.exceptAll(expected).agg(F.count(F.lit(1)).alias("v")),
-        ]
-        labels = ["expected_rows", "stored_rows", "missing", "unexpected"]
-        tagged = [c.select(F.lit(label).alias("k"), "v") for c, label in zip(counts, labels)]
-        merged = tagged[0]
-        for t in tagged[1:]:
-            merged = merged.unionByName(t)
-        parts.append(
-            merged.groupBy().pivot("k", labels).agg(F.first("v")).select(F.lit(name).alias("dataset"), *labels)
+        # rows meant to be stored count +1 and stored rows -1, so equal multisets cancel out
+        sides = expected.withColumn("_side", F.lit(1)).unionByName(stored.withColumn("_side", F.lit(-1)))
+        balance = sides.groupBy(*expected.columns).agg(
+            F.sum("_side").alias("_left"), F.count_if(F.col("_side") == 1).alias("_expected"), F.count_if(F.col("_side") == -1).alias("_stored")
+        )
+        totals = balance.agg(
+            F.coalesce(F.sum("_expected"), F.lit(0)).alias("expected_rows"),
+            F.coalesce(F.sum("_stored"), F.lit(0)).alias("stored_rows"),
+            F.coalesce(F.sum(F.greatest("_left", F.lit(0))), F.lit(0)).alias("missing"),
+            F.coalesce(F.sum(F.greatest(-F.col("_left"), F.lit(0))), F.lit(0)).alias("unexpected"),
         )
+        parts.append(totals.select(F.lit(name).alias("dataset"), "*"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -331,7 +331,7 @@ def monthly_cost_running_total(spark: SparkSession, input_dir: str) -> DataFrame
     )
     following = F.add_months(F.lead("month").over(Window.orderBy("month")), -1)
     months = F.sequence("month", F.coalesce(following, F.col("month")), F.expr("INTERVAL 1 MONTH"))
-    spread = monthly.withColumn("_own", F.col("month")).withColumn("month", F.explode(months))
+    spread = monthly.withColumn("_months", months).withColumn("_own", F.col("month")).withColumn("month", F.explode("_months"))
     delivered = F.col("month") == F.col("_own")
     filled = spread.select(
         "month",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import finite_cost, parse_local_datetime, parse_number
 from wardline.operators.quantiles import exact_quantiles
+from wardline.operators.skew import salted_join
 from wardline.plans.common import cleaned_analysis
 from wardline.plans.duckdb_text import CLEANED_ANALYSIS
 from wardline.sources import tables
@@ -91,7 +92,7 @@ def cost_outlier_flags(spark: SparkSession, input_dir: str, k: float = 3.0) -> D
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
     )
     return (
-        a.join(fences, "procedure", "inner")
+        salted_join(a, fences, "procedure")
         .where((F.col("cost") > F.col("upper_fence")) | (F.col("cost") < F.col("lower_fence")))
         .select("patient_id", "procedure", "cost", "lower_fence", "upper_fence")
     )
