@@ -25,7 +25,7 @@ from wardline.session import checkpoint_root, input_path
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SPREADS = 4
-LANGUAGE_WEIGHT = 500
+LANGUAGE_WEIGHT = 50
 SMALLEST_RATE = 0.005
 BUCKET_RATIO = 1.05
 
