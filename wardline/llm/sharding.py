@@ -4,7 +4,7 @@ Every record is hashed into one of ``SLOTS`` slots for good.  A small, versioned
 each slot lies in, so that moving data means editing a few entries of the map.  ``rebalance`` writes the
 next version from the bytes measured per slot: slots are taken by decreasing size, stay in their shard
 while it has room, and otherwise move to the shard with the least data.  The same call grows a map to
-more shards.
+more shards, and then moves little more than the new shards' share.
 
 Defined results: a NULL text has no bytes; every record also counts one byte, for its separator.
 Records with equal keys share a slot.  An empty table gives an empty result and an unchanged map.
