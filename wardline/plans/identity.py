@@ -35,4 +35,4 @@ def patient_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     by_key = name_birth_keys(p).select("patient_id", F.concat(F.lit("key\u0001"), "match_key").alias("hub"))
     comps = connected_components(by_id.unionByName(by_key), node="patient_id", hub="hub")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select("patient_id", F.col("component").alias("cluster_id"), "cluster_size").orderBy("cluster_id", "patient_id")
+    return comps.join(sizes, "component").select("patient_id", F.col("component").alias("cluster_id"), "cluster_size")

@@ -17,24 +17,19 @@ TERM = r"[\p{L}\p{M}]+"
 def note_term_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Occurrences of each lower-cased NFC letter run in treatment notes, and notes using it.
 
-    Identical note texts are counted first (notes are largely templated), so terms are extracted
-    once per distinct text and weighted by its number of rows.  Each text's terms are sorted so
-    that a term's first copy in a note is the one whose sorted neighbour differs; one explode and
-    one aggregate then give both counts.
+    Terms are extracted where a note is read, so only terms are shuffled, after a partial count.  Each
+    note's terms are sorted so that a term's first copy is the one whose sorted neighbour differs; one
+    explode and one aggregate then give both counts.
     """
-    notes = (
-        tables.treatments(spark, input_dir)
-        .where(F.col("treatment_notes").isNotNull())
-        .groupBy("treatment_notes")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    notes = tables.treatments(spark, input_dir).where(F.col("treatment_notes").isNotNull()).select("treatment_notes")
     notes = with_unicode(notes, "treatment_notes", "_text", "lower_nfc")
-    terms = notes.select("_rows", F.array_sort(F.regexp_extract_all("_text", F.lit(TERM), 0)).alias("_terms"))
-    exploded = terms.select("_rows", "_terms", F.posexplode("_terms").alias("_pos", "term"))
+    terms = notes.select(F.array_sort(F.regexp_extract_all("_text", F.lit(TERM), 0)).alias("_terms"))
+    exploded = terms.select("_terms", F.posexplode("_terms").alias("_pos", "term"))
     first_in_note = (F.col("_pos") == 0) | (F.element_at("_terms", F.col("_pos")) != F.col("term"))
     return (
-        exploded.groupBy("term")
-        .agg(F.sum("_rows").alias("occurrences"), F.sum(F.when(first_in_note, F.col("_rows")).otherwise(0)).alias("notes_with_term"))
+        exploded.select("term", first_in_note.alias("_first"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("_first").alias("notes_with_term"))
         .orderBy(F.desc("occurrences"), "term")
     )
 

@@ -161,7 +161,7 @@ def stream_patient_visit_sessions(spark: SparkSession, folder: str, out_dir: str
     run_until_drained(_treatment_stream(spark, folder, max_files), process, f"{out_dir}/_checkpoint")
     events = read_batches(spark, f"{out_dir}/events", VISIT_EVENTS)
     visits = intervals.runs(events, "patient_id", "ts", VISIT_GAP_SECONDS)
-    return visits.select("patient_id", F.col("_run").alias("visit_start"), F.col("_end").alias("visit_end"), F.col("_events").alias("treatments")).orderBy("patient_id", "visit_start")
+    return visits.select("patient_id", F.col("_run").alias("visit_start"), F.col("_end").alias("visit_end"), F.col("_events").alias("treatments"))
 
 
 FILE_PARTIAL = "source_file string, row_hash string, rows bigint, invalid_rows bigint, first_received timestamp, last_received timestamp"
