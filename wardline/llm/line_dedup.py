@@ -21,14 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.arrow_text import WordMap, line_spans, slices, spans_array, text_bytes, word_spans
-from wardline.session import checkpoint_root, input_path
+from wardline.llm.arrow_text import line_spans, slices, spans_array, text_bytes, word_spans
+from wardline.session import input_path, work_dir
 
 MIN_WORDS = 8
+FILTER_BITS = 1 << 26
+WORDS_AT_ONCE = 200_000
+BYTE_BASE = 0xC2B2AE3D27D4EB4F
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 WHOLE, SHORTENED, CHANGED = 0, 1, 2
 
@@ -65,25 +67,30 @@ class SequenceHashes:
         return mixed((left + right) * self.back[start], end - start - 1)
 
 
-def hash_words(pieces: list[bytes]) -> list[bytes]:
-    return [xxhash.xxh64_digest(piece) if piece.strip() else b"" for piece in pieces]
-
-
-def lines_of(column: pa.Array, word_map: WordMap) -> tuple[list[SequenceHashes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sequence hashes of a column's words, and of each line the text, number, first and last word."""
-    data, offsets = text_bytes(column)
-    starts, ends, _ = word_spans(data, offsets)
-    words = word_map(spans_array(data, starts, ends))[0].view(np.uint64)
-    line_starts, line_ends, owners = line_spans(data, offsets)
-    numbers = np.arange(len(owners)) - np.searchsorted(owners, owners, side="left")
-    first, last = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
-    return [SequenceHashes(words, base) for base in BASES], owners, numbers, first, last
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each word, computed for some hundred thousand words at a time."""
+    parts = [np.zeros(0, np.uint64)]
+    for at in range(0, len(starts), WORDS_AT_ONCE):
+        start, end = starts[at : at + WORDS_AT_ONCE], ends[at : at + WORDS_AT_ONCE]
+        length = end - start
+        first = np.cumsum(length) - length
+        place = np.arange(length.sum()) - np.repeat(first, length)
+        values = data[place + np.repeat(start, length)].astype(np.uint64) + np.uint64(1)
+        powers = np.full(int(length.max()), np.uint64(BYTE_BASE))
+        powers[0] = 1
+        parts.append(mixed(np.add.reduceat(values * np.multiply.accumulate(powers)[place], first), length))
+    return np.concatenate(parts)
 
 
 def as_long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def sequence_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[SequenceHashes]:
+    words = word_hashes(data, starts, ends)
+    return [SequenceHashes(words, base) for base in BASES]
+
+
 def halves(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray) -> pa.Array:
     """Keys of which any two lines one edit apart share one; none for short lines."""
     n = last - first
@@ -104,9 +111,13 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_map = WordMap(hash_words)
         for batch in slices(batches, "text"):
-            hashes, owners, numbers, first, last = lines_of(batch.column("text"), word_map)
+            data, offsets = text_bytes(batch.column("text"))
+            starts, ends, _ = word_spans(data, offsets)
+            hashes = sequence_hashes(data, starts, ends)
+            line_starts, line_ends, owners = line_spans(data, offsets)
+            numbers = np.arange(len(owners)) - np.searchsorted(owners, owners)
+            first, last = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
             wordy = last > first
             owners, numbers, first, last = (x[wordy] for x in (owners, numbers, first, last))
             columns = [batch.column("doc").take(pa.array(owners)), pa.array(numbers.astype(np.int32))]
@@ -118,19 +129,36 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     return lines.groupBy("hash", "check").agg(F.min(F.struct("doc", "line")).alias("place"), F.any_value("halves").alias("halves"))
 
 
-def variants(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Hashed variants of the lines at ``places``: the line itself, shortened and changed by a word."""
+def possibly_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``doc`` is in ``chosen``, and few others, without a shuffle.
+
+    A bitmap of ``FILTER_BITS`` bits, whatever the number of rows, says which hashes occur.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
+    maps = chosen.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    at = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1
+    return docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(maps), "bucket").where(is_set).select(*docs.columns)
+
+
+def variants(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
+    """Hashed variants of the ``lines`` of each ``doc``: the line itself, shortened and changed by a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_map = WordMap(hash_words)
         for batch in slices(batches, "text"):
-            hashes, owners, numbers, first, last = lines_of(batch.column("text"), word_map)
+            data, offsets = text_bytes(batch.column("text"))
+            line_starts, line_ends, owners = line_spans(data, offsets)
             wanted = batch.column("lines")
+            numbers = wanted.flatten().to_numpy()
             row = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-            at = np.searchsorted(owners, row) + wanted.flatten().to_numpy()
-            owners, numbers, first, last = (x[at] for x in (owners, numbers, first, last))
+            at = np.searchsorted(owners, row) + numbers
+            data, offsets = text_bytes(spans_array(data, line_starts, line_ends).take(pa.array(2 * at)))
+            starts, ends, bounds = word_spans(data, offsets)
+            hashes = sequence_hashes(data, starts, ends)
+            first, last = bounds[:-1], bounds[1:]
             each = np.repeat(np.arange(len(at)), last - first)
-            inside = np.arange(len(each)) - np.searchsorted(each, each, side="left")
+            inside = np.arange(len(each)) - first[each]
             start, end = first[each], last[each]
             keys = []
             for h in hashes:
@@ -139,21 +167,28 @@ def variants(docs: DataFrame, places: DataFrame) -> DataFrame:
             line = np.concatenate([np.arange(len(at)), each, each])
             kinds = np.repeat(np.array([WHOLE, SHORTENED, CHANGED], dtype=np.int32), [len(at), len(each), len(each)])
             place = pa.StructArray.from_arrays(
-                [batch.column("doc").take(pa.array(owners[line])), pa.array(numbers[line].astype(np.int32))], names=["doc", "line"]
+                [batch.column("doc").take(pa.array(row[line])), pa.array(numbers[line].astype(np.int32))], names=["doc", "line"]
             )
             yield pa.RecordBatch.from_arrays([*keys, pa.array(kinds), place], names=["variant", "check", "kind", "place"])
 
-    by_doc = places.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines"))
     kind = docs.schema["doc"].dataType.simpleString()
     return docs.join(by_doc, "doc").mapInArrow(run, f"variant bigint, check bigint, kind int, place struct<doc:{kind},line:int>")
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as read back from a table in the shared checkpoint folder."""
+    folder = work_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Places of distinct lines that an earlier line comes within one edit of."""
     keyed = lines.select("place", F.explode(F.array_distinct("halves")).alias("half"))
     shared = keyed.groupBy("half").count().where("count > 1").select("half")
     candidates = keyed.join(shared, "half", "left_semi").select("place").distinct()
-    found = variants(docs, candidates).checkpoint()
+    by_doc = written(candidates.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), "candidate_lines")
+    found = variants(possibly_among(docs, by_doc), by_doc)
     earliest = found.groupBy("variant", "check").agg(
         F.min(F.when(F.col("kind") != SHORTENED, F.col("place"))).alias("whole_or_changed"),
         F.min(F.when(F.col("kind") != WHOLE, F.col("place"))).alias("shortened_or_changed"),
@@ -171,9 +206,8 @@ def identified(key: str, text: str) -> Column:
 
 def kept_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document that keeps lines with words, its ``doc`` and the numbers of those lines."""
-    checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col(text).isNotNull()).select(identified(key, text).alias("doc"), F.col(text).alias("text"))
-    lines = distinct_lines(docs).checkpoint()
+    lines = written(distinct_lines(docs), "distinct_lines")
     kept = lines.select("place").join(near_repeats(docs, lines), "place", "left_anti")
     return kept.groupBy("place.doc").agg(F.sort_array(F.collect_list("place.line")).alias("kept_lines"))
 
