@@ -18,6 +18,7 @@ from wardline.plans.checks import QUARANTINE_INVALID_TREATMENTS_SQL
 from wardline.plans.duckdb_text import instant, local_ts, number, usable
 from wardline.plans.history import UPSERT_PATIENTS_SQL
 from wardline.plans import checks, history
+from wardline.plans.stays import VISIT_GAP_SECONDS
 from wardline.session import work_dir
 from wardline.sources.tables import PATIENTS_SCHEMA, TREATMENTS_SCHEMA
 from wardline.streaming.micro_batch import landing_stream, read_batches, run_until_drained, write_batch
@@ -142,7 +143,6 @@ def stream_hourly_admissions(spark: SparkSession, folder: str, out_dir: str | No
 
 
 VISIT_EVENTS = "patient_id string, ts timestamp_ntz"
-VISIT_GAP_SECONDS = 4 * 3600
 
 
 def stream_patient_visit_sessions(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
