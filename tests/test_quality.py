@@ -42,3 +42,11 @@ def test_salted_join_equals_plain_join(spark):
         plain = large.join(small, "k", how)
         salted = salted_join(large, small, "k", how, partitions=16).select(*plain.columns)
         assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_records_with_a_null_in_any_column(spark, odd_dir):
+    from wardline.plans.checks import patients_with_null
+    from wardline.sources import tables
+
+    found = patients_with_null(spark, odd_dir, ("first_name", "gender")).count()
+    assert found == tables.patients(spark, odd_dir).where("first_name IS NULL OR gender IS NULL").count() > 0

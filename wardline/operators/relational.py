@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,16 +33,6 @@ def top_k(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     return order_by_measure(df, measure, key).limit(k)
 
 
-def filter_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
-def filter_any_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def filter_null(df: DataFrame, *columns: str) -> DataFrame:
     """Rows where any of ``columns`` is NULL."""
     return df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns]))
-
-
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep ``columns`` in the given order (a contract's column list)."""
-    return df.select(*columns)

@@ -43,9 +43,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def patients_with_null(spark: SparkSession, input_dir: str, column: str = "patient_id") -> DataFrame:
-    """Delivered patient records whose ``column`` is NULL (raw text)."""
-    return filter_null(tables.patients(spark, input_dir), column)
+def patients_with_null(spark: SparkSession, input_dir: str, columns: tuple[str, ...] = ("patient_id",)) -> DataFrame:
+    """Delivered patient records (raw text) with a NULL in any of ``columns``."""
+    return filter_null(tables.patients(spark, input_dir), *columns)
 
 
 def completeness_profile(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -177,9 +177,3 @@ def appends_since_replace(spark: SparkSession, table_path: str) -> int:
     """How many appends are stacked on the last replaced snapshot (all of them if none)."""
     live = _live_snapshots(spark, table_path)
     return sum(1 for _, record in live if record["op"] == "append")
-
-
-def current_snapshot_path(spark: SparkSession, table_path: str) -> str | None:
-    """Folder of the last replaced snapshot, or None for a table never replaced."""
-    live = _live_snapshots(spark, table_path)
-    return _snapshot_path(table_path, live[0][1]["snapshot"]) if live and live[0][1]["op"] == "replace" else None
