@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -22,7 +22,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts of a column and the offsets of each text in them; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("").cast(pa.large_binary())
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
@@ -94,32 +94,42 @@ class WordMap:
     """Replaces each piece of a text by bytes that depend on that piece alone.
 
     ``translate`` takes a list of distinct pieces and returns their replacements.  Each distinct
-    piece of a slice is looked up once; replacements are kept for later slices of the same task up
-    to ``CACHED_WORDS`` pieces, after which the table starts anew.
+    piece of a slice is looked up once.  Replacements are kept for later slices, up to twice
+    ``CACHED_WORDS`` pieces: those not used again for that long are forgotten.
     """
 
     def __init__(self, translate: Callable[[list[bytes]], list[bytes]]):
         self.translate = translate
-        self.known: dict[bytes, bytes] = {}
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def replacements(self, distinct: list[bytes]) -> list[bytes]:
+        """The replacement of each of some distinct pieces."""
+        if len(self.recent) > CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        missing = [piece for piece in distinct if piece not in recent]
+        recent.update((piece, older[piece]) for piece in missing if piece in older)
+        new = [piece for piece in missing if piece not in older]
+        if new:
+            recent.update(zip(new, self.translate(new)))
+        return [recent[piece] for piece in distinct]
 
     def __call__(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The replacements of all pieces, one after the other, and their offsets."""
         if len(pieces) == 0:
             return np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = [piece for piece in distinct if piece not in self.known]
-        if new:
-            self.known.update(zip(new, self.translate(new)))
-        found = pa.array([self.known[piece] for piece in distinct], type=pa.large_binary())
+        found = pa.array(self.replacements(coded.dictionary.to_pylist()), type=pa.large_binary())
         replaced = found.take(coded.indices)
         data, offsets = replaced.buffers()[2], np.frombuffer(replaced.buffers()[1], dtype=np.int64)
         data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
         return data, offsets[: len(pieces) + 1]
 
 
+IS_STOP = np.isin(np.arange(256), list(b",.;:!?"))
+IS_ALPHANUMERIC = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+
 # Last bytes of the non-ASCII characters that count as white space.
 SPACE_TAILS = np.zeros(256, dtype=bool)
 SPACE_TAILS[[0x80, *range(0x81, 0x8B), 0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
@@ -128,8 +138,9 @@ SPACE_TAILS[[0x80, *range(0x81, 0x8B), 0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = Tr
 def spaced_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """Texts cut before each white space that follows a solid character, and each text's first piece.
 
-    Byte-level vocabularies whose tokens start with at most one space never merge across such a cut,
-    so the pieces can be encoded one by one.  A cut is left out where the character before it might
+    Texts are also cut between a letter or digit and a punctuation mark.  Byte-level vocabularies that
+    part words, numbers and marks, and start tokens with at most one space, never merge across such a
+    cut, so the pieces can be encoded one by one.  A cut is left out where the character before it might
     be white space outside ASCII; the piece is then merely longer.
     """
     if len(data) == 0:
@@ -140,7 +151,7 @@ def spaced_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeBinary
     lead_two, lead_three = data[np.maximum(unsure - 1, 0)], data[np.maximum(unsure - 2, 0)]
     solid[unsure[(lead_two == 0xC2) | np.isin(lead_three, (0xE1, 0xE2, 0xE3))]] = False
     cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[1:-1] = space[1:] & solid[:-1]
+    cut[1:-1] = (space[1:] & solid[:-1]) | (IS_STOP[data[1:]] & IS_ALPHANUMERIC[data[:-1]])
     cut[offsets] = True
     edges = np.flatnonzero(cut)
     pieces = pa.LargeBinaryArray.from_buffers(

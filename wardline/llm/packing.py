@@ -12,25 +12,49 @@ packed as often as they occur.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.arrow_text import WordMap, slices, spaced_pieces, text_bytes
 from wardline.llm.bin_completion import Plan, plan_sequences
+from wardline.llm.word_bpe import byte_letters
 from wardline.session import checkpoint_root, input_path
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 CLOSING_ID = 2
+
+# How the vocabulary's byte-level pre-tokenizer parts a text.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_GROUP_ROWS = 50_000
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(vocabulary: str) -> WordMap:
+    """Maps pieces of text to packed token ids; a worker process keeps it for its next tasks."""
+    with open(vocabulary, encoding="utf-8") as file:
+        spec = json.load(file)
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    bytes_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    ranks = {bytes(map(bytes_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    encoding = tiktoken.Encoding(os.path.basename(vocabulary), pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(piece: str) -> list[int]:
+        return encoding.encode(piece, allowed_special="all") if "<|" in piece else encoding.encode_ordinary(piece)
+
+    return WordMap(lambda pieces: [array("I", ids(piece.decode())).tobytes() for piece in pieces])
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, key: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
     """The pieces of every document: ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
@@ -41,18 +65,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, key: str = "do
     closing = np.uint32(CLOSING_ID).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def translate(pieces: list[bytes]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-            return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
-
-        to_ids = WordMap(translate)
+        to_ids = piece_encoder(vocabulary)
         for batch in slices(batches, text):
             pieces, first = spaced_pieces(*text_bytes(batch.column(text)))
             data, offsets = to_ids(pieces)

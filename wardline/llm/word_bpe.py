@@ -4,7 +4,7 @@
 word is merged once per task with a contiguous rank array: the word's part boundaries lie in one list
 with the merge rank of each adjacent pair, the smallest rank is found by scanning, its boundary is
 deleted, and only the neighbouring ranks are computed anew.  For words of ordinary length a scan of so
-short a list costs less than a heap.
+short a list costs less than a heap; runs of more than ``SHORT_WORD`` letters without a break use one.
 
 Defined results: a NULL or empty text, and one of white space alone, has no ids and decodes to the
 empty text.  Rows keep their identifiers and repeated rows come back repeated.
@@ -17,6 +17,8 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.arrow_text import WordMap, slices, spans_array, text_bytes, word_spans
+from wardline.llm.arrow_text import CACHED_WORDS, WordMap, slices, spans_array, text_bytes, word_spans
 from wardline.session import input_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
+SHORT_WORD = 200
 NO_RANK = 1 << 60
 
 # The pieces that a lower-case text falls into before merging, as the vocabulary's file states them.
@@ -55,29 +58,54 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
         self.letters = byte_letters()
+        self.merge = lru_cache(CACHED_WORDS)(self.merge)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
     def merge(self, word: str) -> list[int]:
         """Token ids of one piece, given in byte letters."""
-        symbols = [*word[:-1], word[-1] + WORD_END]
-        bounds = list(range(len(symbols) + 1))
-
-        def part(i: int) -> str:
-            return "".join(symbols[bounds[i] : bounds[i + 1]])
-
-        def rank(i: int) -> int:
-            return self.ranks.get((part(i), part(i + 1)), NO_RANK) if 0 <= i < len(bounds) - 2 else NO_RANK
-
-        ranks = [rank(i) for i in range(len(bounds) - 2)]
+        parts = [*word[:-1], word[-1] + WORD_END]
+        parts = self.merge_short(parts) if len(parts) <= SHORT_WORD else self.merge_long(parts)
+        return [self.ids[part] for part in parts if part in self.ids]
+
+    def merge_short(self, parts: list[str]) -> list[str]:
+        """Parts of a word after all merges, by scanning the ranks of adjacent parts."""
+        rank = self.ranks.get
+        ranks = [rank(pair, NO_RANK) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < NO_RANK:
             i = ranks.index(least)
-            del bounds[i + 1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
             del ranks[i]
             if i < len(ranks):
-                ranks[i] = rank(i)
+                ranks[i] = rank((parts[i], parts[i + 1]), NO_RANK)
             if i > 0:
-                ranks[i - 1] = rank(i - 1)
-        return [self.ids[token] for i in range(len(bounds) - 1) if (token := part(i)) in self.ids]
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NO_RANK)
+        return parts
+
+    def merge_long(self, parts: list[str]) -> list[str]:
+        """The same for a word so long that scans would take time with the square of its length."""
+        after = list(range(1, len(parts) + 1))
+        before = list(range(-1, len(parts) - 1))
+        waiting: list[tuple[int, int, str, str]] = []
+
+        def propose(i: int) -> None:
+            if i >= 0 and after[i] < len(parts):
+                pair = (parts[i], parts[after[i]])
+                if pair in self.ranks:
+                    heappush(waiting, (self.ranks[pair], i, *pair))
+
+        for i in range(len(parts)):
+            propose(i)
+        while waiting:
+            _, i, left, right = heappop(waiting)
+            if parts[i] != left or after[i] == len(parts) or parts[after[i]] != right:
+                continue  # one of the parts has been merged since
+            gone = after[i]
+            parts[i], parts[gone], after[i] = left + right, "", after[gone]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            propose(before[i])
+            propose(i)
+        return [part for part in parts if part]
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of text without white space."""
@@ -106,6 +134,18 @@ def packed_ids(ids: list[int]) -> bytes:
     return np.asarray(ids, dtype="<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> tuple[WordMap, WordMap]:
+    """Maps words to packed ids and to decoded text; a worker process keeps both for its next tasks."""
+    bpe = WordBpe(vocabulary)
+    to_ids = WordMap(lambda words: [packed_ids(bpe.encode_word(word.decode())) for word in words])
+
+    def decoded(words: list[bytes]) -> list[bytes]:
+        return ["".join(bpe.tokens[i] + " " for i in np.frombuffer(ids, "<u4").tolist()).encode() for ids in to_ids.replacements(words)]
+
+    return to_ids, WordMap(decoded)
+
+
 def encode_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", digests: bool = False) -> DataFrame:
     """The key of every row with ``ids`` (packed 32-bit) and ``decoded`` (text), read from ``text``.
 
@@ -115,9 +155,7 @@ def encode_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: s
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(vocabulary)
-        to_ids = WordMap(lambda words: [packed_ids(bpe.encode_word(w.decode())) for w in words])
-        to_text = WordMap(lambda words: [("".join(bpe.tokens[i] + " " for i in np.frombuffer(to_ids.known[w], "<u4"))).encode() for w in words])
+        to_ids, to_text = word_encoder(vocabulary)
         for batch in slices(batches, text):
             data, offsets = text_bytes(batch.column(text))
             starts, ends, first = word_spans(data, offsets)
