@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.arrow_text import CACHED_WORDS, WordMap, slices, spans_array, text_bytes, word_spans
+from wardline.llm.arrow_text import CACHED_WORDS, WordMap, slices, spaced_pieces, text_bytes
 from wardline.session import input_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -108,7 +108,7 @@ class WordBpe:
         return [part for part in parts if part]
 
     def encode_word(self, word: str) -> list[int]:
-        """Token ids of text without white space."""
+        """Token ids of a word, or of any piece of text cut where no token can cross."""
         ids: list[int] = []
         for section in self.special_pattern.split(word) if "<|" in word else (word,):
             if section in self.special:
@@ -157,13 +157,10 @@ def encode_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids, to_text = word_encoder(vocabulary)
         for batch in slices(batches, text):
-            data, offsets = text_bytes(batch.column(text))
-            starts, ends, first = word_spans(data, offsets)
-            pieces = spans_array(data, starts, ends)
-            places = np.minimum(2 * first, len(pieces))
+            pieces, first = spaced_pieces(*text_bytes(batch.column(text)))
             ids, id_ends = to_ids(pieces)
             decoded, decoded_ends = to_text(pieces)
-            id_bounds, text_bounds = id_ends[places], decoded_ends[places]
+            id_bounds, text_bounds = id_ends[first], decoded_ends[first]
             rows_ids = [ids[a:b] for a, b in zip(id_bounds[:-1], id_bounds[1:])]
             rows_text = [decoded[a : max(a, b - 1)] for a, b in zip(text_bounds[:-1], text_bounds[1:])]
             columns = [batch.column(key), pa.array(np.diff(id_bounds) // 4)]
