@@ -5,7 +5,8 @@ weights, where rare terms such as a licence's name or version count most.  Term
 notices of the corpus, each distinct one once.  A file takes the licence of its best notice.  A file
 without one inherits from the nearest folder above it that holds a licence file.
 
-Everything is a built-in expression, an aggregate or an equi-join.  Defined results: files with NULL or
+Everything is a built-in expression, an aggregate or an equi-join.  Small intermediate tables are
+checkpointed, which keeps the plans of the later joins short.  Defined results: files with NULL or
 empty text have no notice and can only inherit; a NULL path lies in no folder; repeated rows come back
 repeated.  ``licence`` is NULL where nothing is found.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.skew import salted_join
+from wardline.session import checkpoint_root
 
 MIN_COSINE = 0.7
 NOTICE = r"(?i)licen[sc]e|copyright|public domain|\bCC0\b|\bCC BY"
@@ -55,17 +57,17 @@ def matched_notices(notices: DataFrame) -> DataFrame:
     known = F.explode(F.array(*(F.struct(F.lit(i).alias("licence"), F.lit(text).alias("notice")) for i, text in TEMPLATES)))
     templates = notices.sparkSession.range(1).select(known.alias("t")).select("t.*")
     texts = notices.select("notice").unionByName(templates.select("notice")).distinct()
-    counts = term_counts(texts)
+    counts = term_counts(texts).checkpoint()
     rarity = counts.groupBy("term").agg(F.count("*").alias("texts"))
     total = texts.select(F.count("*").alias("total"))
     rarity = rarity.join(F.broadcast(total)).select("term", (1 + F.log((F.col("total") + 1) / (F.col("texts") + 1))).alias("idf"))
-    weights = salted_join(counts, rarity, "term").select("notice", "term", (F.col("n") * F.col("idf")).alias("weight"))
+    weights = salted_join(counts, rarity, "term").select("notice", "term", (F.col("n") * F.col("idf")).alias("weight")).checkpoint()
     norms = weights.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     unit = weights.join(norms, "notice").select("notice", "term", (F.col("weight") / F.col("norm")).alias("weight"))
     wanted = unit.join(F.broadcast(templates), "notice").select("licence", F.col("notice").alias("template"), "term", F.col("weight").alias("wanted"))
     cosines = unit.join(F.broadcast(wanted), "term").groupBy("notice", "licence", "template").agg(F.sum(F.col("weight") * F.col("wanted")).alias("cosine"))
     best = cosines.groupBy("notice").agg(F.max(F.struct("cosine", "licence")).alias("best"))
-    return best.where(F.col("best.cosine") >= MIN_COSINE).select("notice", "best")
+    return best.where(F.col("best.cosine") >= MIN_COSINE).select("notice", "best").checkpoint()
 
 
 def folders_above(folder: Column) -> Column:
@@ -79,20 +81,21 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
 
     ``found_in`` is NULL for a licence that the file itself states.
     """
+    checkpoint_root(files.sparkSession)
     full, content = F.col(path), F.col(text)
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(NOTICE))
-    noted = files.where(content.rlike(NOTICE)).select(full.alias("path"), F.explode(lines).alias("notice"))
+    noted = files.where(content.rlike(NOTICE)).select(full.alias("path"), F.explode(lines).alias("notice")).checkpoint()
     matched = salted_join(noted, matched_notices(noted.select("notice").distinct()), "notice")
     own = matched.groupBy("path").agg(F.max("best").alias("own"))
 
     name, folder = F.regexp_extract(full, "[^/]*$", 0), F.regexp_replace(full, "/?[^/]*$", "")
     placed = files.select(full.alias("path"), F.element_at(folders_above(folder), -1).alias("folder"), name.alias("name"))
-    placed = placed.join(own, "path", "left")
+    placed = placed.join(own, "path", "left").checkpoint()
     licensed = placed.where(F.col("name").rlike(LICENCE_FILE) & F.col("own").isNotNull())
-    licensed = licensed.groupBy(F.col("folder").alias("found_in")).agg(F.max("own").alias("inherited"))
-    climbing = placed.select("folder").distinct().select("folder", F.explode(folders_above(F.col("folder"))).alias("found_in"))
+    licensed = licensed.groupBy(F.col("folder").alias("found_in")).agg(F.max("own").alias("inherited")).checkpoint()
+    climbing = placed.select("folder").distinct().select("folder", F.explode(folders_above(F.col("folder"))).alias("found_in")).checkpoint()
     nearest = F.max_by(F.struct("inherited", "found_in"), F.length("found_in"))
-    above = salted_join(climbing, licensed, "found_in").groupBy("folder").agg(nearest.alias("above"))
+    above = salted_join(climbing, licensed, "found_in").groupBy("folder").agg(nearest.alias("above")).checkpoint()
     found = salted_join(placed, above, "folder", "left")
     chosen = F.coalesce("own", "above.inherited")
     source = F.when(F.col("own").isNull(), F.col("above.found_in"))
