@@ -51,6 +51,15 @@ def test_limits_follow_the_source(spark):
     assert not any(kept[i] for i in (*range(1900, 1915), *range(1950, 1955)))
 
 
+def test_frequent_junk_is_rejected(spark):
+    """Made-up junk: four in ten of the distinct texts, and one text copied more often than all others occur."""
+    junk = [" ".join(w + "$$$" for w in prose(i, 70).split()) for i in range(134)]
+    rows = [(i, prose(i, 60 + i % 50), "en", "plain") for i in range(200)]
+    rows += [(1000 + i, text, "en", "plain") for i, text in enumerate(junk + junk[:1] * 400)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()}
+    assert {i for i, keep in kept.items() if keep} == set(range(200))
+
+
 def test_verdicts_do_not_depend_on_layout(spark, odd, empty):
     docs = corpus(spark).unionByName(odd.select("doc_id", "text", "lang", "source", "n_chars"))
     one, other = (quality_rules.judge(docs.repartition(n)) for n in (1, 7))

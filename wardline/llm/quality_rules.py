@@ -2,8 +2,9 @@
 
 Each rule looks at one rate, such as symbols per word.  What is usual differs by language and source,
 so a rule's limit is learnt from the corpus: the median of the group's rates plus ``SPREADS`` times its
-distance to the upper quartile.  Junk lies far outside such limits even where it is frequent, while an
-unusual but consistent source sets its own.
+distance to the lower quartile.  Junk has high rates, so it reaches neither as long as it makes up less
+than half of a group's distinct texts.  Equal texts count once, however often they are copied.  An unusual
+but consistent source sets its own limits.
 
 Quantiles come from mergeable sketches: rates are counted in buckets of equal ratio, and counts add up
 in any order, so the result is the same for every layout of the data.  A group's sketch is merged with
@@ -29,7 +30,7 @@ LANGUAGE_WEIGHT = 50
 SMALLEST_RATE = 0.005
 BUCKET_RATIO = 1.05
 
-# Numerator and denominator of each rate, and the least distance assumed between median and quartile.
+# Numerator and denominator of each rate, and the least distance assumed between median and lower quartile.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.02),
     "capitals": ("n_capitals", "word_chars", 0.03),
@@ -51,9 +52,10 @@ def bucket(value: Column) -> Column:
 
 
 def sketches(stats: DataFrame) -> DataFrame:
-    """Documents per language, source, rule and bucket."""
-    rules = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), bucket(rate(rule)).alias("bucket")) for rule in RULES)))
-    counted = stats.select("lang", "source", rules.alias("r")).groupBy("lang", "source", "r.rule", "r.bucket")
+    """Distinct texts per language, source, rule and bucket."""
+    texts = stats.select("lang", "source", "key.content", *(bucket(rate(rule)).alias(rule) for rule in RULES)).distinct()
+    rules = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("bucket")) for rule in RULES)))
+    counted = texts.select("lang", "source", rules.alias("r")).groupBy("lang", "source", "r.rule", "r.bucket")
     return counted.agg(F.count("*").alias("n"))
 
 
@@ -79,8 +81,8 @@ def limits(groups: DataFrame) -> DataFrame:
         return F.when(reached > 0, SMALLEST_RATE * F.pow(F.lit(BUCKET_RATIO), reached)).otherwise(0.0)
 
     least = F.create_map(*(F.lit(x) for rule, (*_, spread) in RULES.items() for x in (rule, spread)))
-    found = ranked.groupBy("lang", "source", "rule").agg(quantile(0.5).alias("median"), quantile(0.75).alias("upper"))
-    limit = F.col("median") + SPREADS * F.greatest(F.col("upper") - F.col("median"), least[F.col("rule")])
+    found = ranked.groupBy("lang", "source", "rule").agg(quantile(0.5).alias("median"), quantile(0.25).alias("lower"))
+    limit = F.col("median") + SPREADS * F.greatest(F.col("median") - F.col("lower"), least[F.col("rule")])
     return found.withColumn("limit", limit).groupBy("lang", "source").pivot("rule", list(RULES)).agg(F.first("limit"))
 
 
@@ -90,14 +92,15 @@ def judge(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     ``docs`` has the columns ``text``, ``lang`` and ``source`` beside the key.
     """
     checkpoint_root(docs.sparkSession)
-    stats = text_stats(docs.select(F.col(key).alias("key"), "text", "lang", "source")).checkpoint()
+    identity = F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("content")).alias("key")
+    stats = text_stats(docs.select(identity, "text", "lang", "source")).checkpoint()
     bounds = limits(sketches(stats)).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*RULES).alias("limit"))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     failed = F.array_compact(F.array(*(F.when(rate(rule) > F.col("limit")[rule], F.lit(rule)) for rule in RULES)))
     judged = stats.join(bounds, same, "left").withColumns({"base_failed": base_failed, "failed": failed})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed") == 0)).select(
-        F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed"
+        F.col("key.id").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed"
     )
 
 
