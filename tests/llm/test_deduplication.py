@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from wardline.llm import line_dedup, simhash
 
 
-def one_edit_apart(a, b):
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    a, b = sorted((a, b), key=len)
-    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+def edits_between(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def near_an_earlier(words, seen):
+    allowed = max(1, len(words) // line_dedup.WORDS_PER_EDIT)
+    return any(abs(len(s) - len(words)) <= allowed and edits_between(words, s) <= allowed for s in seen)
 
 
 def lines_to_keep(texts):
@@ -23,7 +30,7 @@ def lines_to_keep(texts):
         kept[doc] = []
         for i, line in enumerate([] if text is None else text.split("\n")):
             words = line.encode().split()
-            near = len(words) >= line_dedup.MIN_WORDS and any(len(s) >= line_dedup.MIN_WORDS and one_edit_apart(words, s) for s in seen)
+            near = len(words) >= line_dedup.MIN_WORDS and near_an_earlier(words, seen)
             if words and words not in seen and not near:
                 kept[doc].append(i)
             if words:
@@ -51,6 +58,22 @@ def test_kept_lines_match_all_pairs(spark):
     assert {doc: kept.get(doc, []) for doc, _ in texts} == lines_to_keep(texts)
 
 
+def test_long_lines_may_differ_by_more_words(spark):
+    rng = random.Random(8)
+    base = [[rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(18, 70))] for _ in range(12)]
+    lines = [" ".join(words) for words in base]
+    for _ in range(150):
+        words = list(rng.choice(base))
+        for _ in range(rng.randint(1, 9)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["é"], ["a"]])
+        lines.append(" ".join(words))
+    lines += ["one two three four five six seven", "one two three four five six seven eight"]
+    texts = list(enumerate(lines))
+    kept = {r.doc.key: r.kept_lines for r in line_dedup.kept_lines(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    assert {doc: kept.get(doc, []) for doc, _ in texts} == lines_to_keep(texts)
+
+
 def test_texts_without_repeats(odd, empty):
     result = line_dedup.without_repeats(odd)
     assert result.schema.names == odd.schema.names and result.count() == odd.count()

@@ -1,15 +1,20 @@
-"""Removal of lines that repeat an earlier line of the corpus, up to one word.
+"""Removal of lines that repeat an earlier line of the corpus, up to a few words.
 
 Lines are compared as sequences of words.  Of equal lines the earliest stays, by document and place.  A
-line of ``MIN_WORDS`` or more words also goes if an earlier line differs from it by one word changed,
-added or left out.  Such lines are found by their deletion neighbourhoods: every variant of a line with
-one word deleted is hashed to a key, and lines with an equal variant meet.  The kind of a variant and the
-place of the deletion are part of what must be equal, and a second, independent hash is compared, which
-verifies an edit distance of one.
+line of ``MIN_WORDS`` or more words also goes if an earlier line differs from it by few words changed,
+added or left out: one, or one for every ``WORDS_PER_EDIT`` words of the line if that is more.
 
-A variant per word would be many times the corpus.  Two lines one edit apart agree in their first or in
-their last half, so only lines that share a half with another line emit variants.  Equal lines count once,
-and of lines with a common variant each is compared with the earliest alone, never with all others.
+Lines that are allowed one edit are found by their deletion neighbourhoods: every variant of a line with one word
+deleted is hashed to a key, and lines with an equal variant meet.  The kind of a variant and the place of
+the deletion are part of what must be equal, and a second, independent hash is compared, which verifies an
+edit distance of one.  A variant per word would be many times the corpus.  Two lines one edit apart agree in
+their first or in their last half, so only lines that share a half with another line emit variants.
+
+Lines that are allowed more meet at a run of ``RUN`` words.  All runs have one order, in which frequent ones come
+last, and a line emits its first runs in that order until more of them lie apart than edits are allowed.
+Some run that one of two similar lines emits is then untouched by the edits, and the other emits it too.
+Each line is compared with the earliest line it meets, and only if that is too different with the others.
+The edit distance of whole lines decides.
 
 Defined results: lines without words stay as they are.  NULL texts have no lines and stay NULL.  Rows that
 agree in identifier and text are one document and share the result.
@@ -30,9 +35,13 @@ from wardline.session import input_path, work_dir
 MIN_WORDS = 8
 FILTER_BITS = 1 << 26
 WORDS_AT_ONCE = 200_000
+WORDS_PER_EDIT = 10
+RUN = 5
+SAMPLED = 32
+MAX_FREQUENT = 100_000
 BYTE_BASE = 0xC2B2AE3D27D4EB4F
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-WHOLE, SHORTENED, CHANGED = 0, 1, 2
+WHOLE, SHORTENED, CHANGED, TOO_SHORT = 0, 1, 2, 3
 
 
 def mixed(values: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
@@ -92,23 +101,76 @@ def sequence_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> l
 
 
 def halves(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray) -> pa.Array:
-    """Keys of which any two lines one edit apart share one; none for short lines."""
+    """Keys of which any two lines one edit apart share one; none for short lines and those that are allowed more."""
     n = last - first
     keys = []
     for half in ((n - 1) // 2, (n - 2) // 2):
         half = np.maximum(half, 0)
         keys += [mixed(hashes.run(first, first + half), 1), mixed(hashes.run(last - half, last), 2)]
-    long_enough = n >= MIN_WORDS
+    long_enough = (n >= MIN_WORDS - 1) & (n <= 2 * WORDS_PER_EDIT)
     values = np.stack(keys, axis=1)[long_enough].ravel()
     offsets = np.concatenate([[0], np.cumsum(4 * long_enough)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), as_long(values))
 
 
+def frequent_runs(docs: DataFrame) -> np.ndarray:
+    """Runs of words that are frequent in a sample of ``docs``, sorted.
+
+    They only decide which runs lines meet at, and so the effort, never the result.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            starts, ends, _ = word_spans(data, offsets)
+            hashes = SequenceHashes(word_hashes(data, starts, ends), BASES[0])
+            at = np.arange(max(len(starts) - RUN + 1, 0))
+            yield pa.RecordBatch.from_arrays([as_long(hashes.run(at, at + RUN))], names=["run"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0).select("text")
+    counted = sample.mapInArrow(run, "run bigint").groupBy("run").count().where("count > 2")
+    most = counted.orderBy(F.desc("count"), "run").limit(MAX_FREQUENT).select("run").toArrow()
+    return np.sort(most.column("run").to_numpy().view(np.uint64))
+
+
+def telling_runs(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray, frequent: np.ndarray) -> pa.Array:
+    """Runs of which any two lines within the allowed edits share one; none for lines that are allowed one edit."""
+    # A line may be compared with one that is longer by the edits which that one is allowed.
+    edits = (last - first) // (WORDS_PER_EDIT - 1)
+    lines = np.flatnonzero(edits > 1)
+    count = last[lines] - first[lines] - RUN + 1
+    bounds = np.concatenate([[0], np.cumsum(count)])
+    each = np.repeat(np.arange(len(lines)), count)
+    at = np.arange(bounds[-1]) - bounds[each] + first[lines][each]
+    runs = hashes.run(at, at + RUN)
+    rank = mixed(runs, 3) >> np.uint64(1)
+    if len(frequent):
+        known = frequent[np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)] == runs
+        rank |= known.astype(np.uint64) << np.uint64(63)
+    order = np.lexsort((rank, each))
+    touched = np.zeros(len(hashes.sums) + 2 * RUN, dtype=bool)
+    apart, taken = np.zeros(len(lines), dtype=np.int64), np.zeros(len(lines), dtype=np.int64)
+    active = np.arange(len(lines))
+    while len(active):
+        place = at[order[bounds[active] + taken[active]]] + RUN
+        free = ~touched[place]
+        for shift in range(1 - RUN, RUN):
+            touched[place[free] + shift] = True
+        apart[active] += free
+        taken[active] += 1
+        active = active[(apart[active] <= edits[lines[active]]) & (taken[active] < count[active])]
+    chosen = order[np.arange(len(order)) - bounds[each] < taken[each]]
+    sizes = np.zeros(len(first), dtype=np.int64)
+    sizes[lines] = taken
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), as_long(runs[chosen]))
+
+
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Every distinct line with the ``place`` where it occurs first, and its half keys.
+    """Every distinct line with the ``place`` where it occurs first, its number of words, half keys and runs.
 
     ``docs`` has the columns ``doc`` (identifier and text hash) and ``text``.
     """
+    frequent = frequent_runs(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -122,11 +184,13 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
             owners, numbers, first, last = (x[wordy] for x in (owners, numbers, first, last))
             columns = [batch.column("doc").take(pa.array(owners)), pa.array(numbers.astype(np.int32))]
             columns += [as_long(h.run(first, last)) for h in hashes] + [halves(hashes[0], first, last)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "line", "hash", "check", "halves"])
+            columns += [telling_runs(hashes[0], first, last, frequent), pa.array((last - first).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "line", "hash", "check", "halves", "runs", "words"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    lines = docs.mapInArrow(run, f"doc {kind}, line int, hash bigint, check bigint, halves array<bigint>")
-    return lines.groupBy("hash", "check").agg(F.min(F.struct("doc", "line")).alias("place"), F.any_value("halves").alias("halves"))
+    lines = docs.mapInArrow(run, f"doc {kind}, line int, hash bigint, check bigint, halves array<bigint>, runs array<bigint>, words int")
+    same = (F.any_value(name).alias(name) for name in ("halves", "runs", "words"))
+    return lines.groupBy("hash", "check").agg(F.min(F.struct("doc", "line")).alias("place"), *same)
 
 
 def possibly_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -142,33 +206,38 @@ def possibly_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(maps), "bucket").where(is_set).select(*docs.columns)
 
 
+def chosen_lines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Bytes, word starts, word ends and word bounds of the ``lines`` of each text, with their documents and numbers."""
+    data, offsets = text_bytes(batch.column("text"))
+    line_starts, line_ends, owners = line_spans(data, offsets)
+    wanted = batch.column("lines")
+    numbers = wanted.flatten().to_numpy()
+    row = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
+    at = np.searchsorted(owners, row) + numbers
+    data, offsets = text_bytes(spans_array(data, line_starts, line_ends).take(pa.array(2 * at)))
+    return data, *word_spans(data, offsets), batch.column("doc").take(pa.array(row)), numbers.astype(np.int32)
+
+
 def variants(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
     """Hashed variants of the ``lines`` of each ``doc``: the line itself, shortened and changed by a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            line_starts, line_ends, owners = line_spans(data, offsets)
-            wanted = batch.column("lines")
-            numbers = wanted.flatten().to_numpy()
-            row = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-            at = np.searchsorted(owners, row) + numbers
-            data, offsets = text_bytes(spans_array(data, line_starts, line_ends).take(pa.array(2 * at)))
-            starts, ends, bounds = word_spans(data, offsets)
+            data, starts, ends, bounds, owners, numbers = chosen_lines(batch)
             hashes = sequence_hashes(data, starts, ends)
             first, last = bounds[:-1], bounds[1:]
-            each = np.repeat(np.arange(len(at)), last - first)
-            inside = np.arange(len(each)) - first[each]
+            short = last - first < MIN_WORDS
+            each = np.repeat(np.arange(len(first)), np.where(short, 0, last - first))
+            inside = np.arange(len(each)) - np.searchsorted(each, each)
             start, end = first[each], last[each]
             keys = []
             for h in hashes:
                 shorter = h.without(start, end, start + inside)
                 keys.append(as_long(np.concatenate([h.run(first, last), shorter, mixed(shorter, inside + 1)])))
-            line = np.concatenate([np.arange(len(at)), each, each])
-            kinds = np.repeat(np.array([WHOLE, SHORTENED, CHANGED], dtype=np.int32), [len(at), len(each), len(each)])
-            place = pa.StructArray.from_arrays(
-                [batch.column("doc").take(pa.array(row[line])), pa.array(numbers[line].astype(np.int32))], names=["doc", "line"]
-            )
+            line = np.concatenate([np.arange(len(first)), each, each])
+            kinds = np.repeat(np.array([SHORTENED, CHANGED], dtype=np.int32), len(each))
+            kinds = np.concatenate([np.where(short, TOO_SHORT, WHOLE).astype(np.int32), kinds])
+            place = pa.StructArray.from_arrays([owners.take(pa.array(line)), pa.array(numbers[line])], names=["doc", "line"])
             yield pa.RecordBatch.from_arrays([*keys, pa.array(kinds), place], names=["variant", "check", "kind", "place"])
 
     kind = docs.schema["doc"].dataType.simpleString()
@@ -189,14 +258,63 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     candidates = keyed.join(shared, "half", "left_semi").select("place").distinct()
     by_doc = written(candidates.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), "candidate_lines")
     found = variants(possibly_among(docs, by_doc), by_doc)
+    shorter_or_whole = F.col("kind").isin(WHOLE, TOO_SHORT)
     earliest = found.groupBy("variant", "check").agg(
         F.min(F.when(F.col("kind") != SHORTENED, F.col("place"))).alias("whole_or_changed"),
-        F.min(F.when(F.col("kind") != WHOLE, F.col("place"))).alias("shortened_or_changed"),
+        F.min(F.when(~shorter_or_whole, F.col("place"))).alias("shortened_or_changed"),
         F.count("*").alias("lines"),
     )
     earlier = F.when(F.col("kind") == WHOLE, F.col("shortened_or_changed")).otherwise(F.col("whole_or_changed"))
     met = found.join(earliest.where("lines > 1"), ["variant", "check"])
-    return met.where(earlier < F.col("place")).select("place").distinct()
+    return met.where((F.col("kind") != TOO_SHORT) & (earlier < F.col("place"))).select("place").distinct()
+
+
+def spelled_lines(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
+    """The ``lines`` of each ``doc`` with a character for each word, in two independent spellings."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, starts, ends, bounds, owners, numbers = chosen_lines(batch)
+            words = word_hashes(data, starts, ends)
+            place = pa.StructArray.from_arrays([owners, pa.array(numbers)], names=["doc", "line"])
+            columns = [place]
+            for salt in (4, 5):
+                letters = mixed(words, salt) % np.uint64(0x10F7FF) + np.uint64(1)
+                letters += np.where(letters >= 0xD800, 0x800, 0).astype(np.uint64)  # no surrogates
+                spelled = letters.astype("<u4").tobytes().decode("utf-32-le")
+                columns.append(pa.array([spelled[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "spelled", "check"])
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    return docs.join(by_doc, "doc").mapInArrow(run, f"place struct<doc:{kind},line:int>, spelled string, check string")
+
+
+def distant_repeats(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
+    """Places of distinct lines, beside those ``found``, that an earlier line comes within the allowed edits of."""
+    edits = F.floor(F.col("words") / WORDS_PER_EDIT).cast("int")
+    keyed = lines.select("place", "words", F.explode(F.array_distinct("runs")).alias("run"))
+    shared = keyed.groupBy("run").agg(F.min(F.struct("place", "words")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    members = written(keyed.join(shared.drop("lines"), "run"), "meeting_lines")
+    seeking = members.where(edits > 1).join(found, "place", "left_anti").withColumn("edits", edits)
+
+    def close(pairs: DataFrame, earlier: str) -> DataFrame:
+        other = F.col(earlier)
+        near = (other["place"] < F.col("place")) & (F.abs(other["words"] - F.col("words")) <= F.col("edits"))
+        return pairs.where(near).select("place", other["place"].alias("earlier"), "edits").distinct()
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = written(pairs, f"{name}_pairs")
+        places = pairs.select("place").unionByName(pairs.select(F.col("earlier").alias("place"))).distinct()
+        by_doc = written(places.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), f"{name}_lines")
+        spelled = written(spelled_lines(possibly_among(docs, by_doc), by_doc), f"{name}_spelled")
+        before = spelled.select(F.col("place").alias("earlier"), F.col("spelled").alias("spelled_before"), F.col("check").alias("check_before"))
+        within = F.expr("levenshtein(spelled, spelled_before, edits) >= 0 AND levenshtein(check, check_before, edits) >= 0")
+        return written(pairs.join(spelled, "place").join(before, "earlier").where(within).select("place").distinct(), f"{name}_repeats")
+
+    near_first = verified(close(seeking, "first"), "first")
+    others = members.select("run", F.struct("place", "words").alias("other"))
+    left = seeking.join(near_first, "place", "left_anti").join(others, "run").where(F.col("other.place") != F.col("first.place"))
+    return near_first.unionByName(verified(close(left, "other"), "other"))
 
 
 def identified(key: str, text: str) -> Column:
@@ -208,7 +326,9 @@ def kept_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     """For each document that keeps lines with words, its ``doc`` and the numbers of those lines."""
     docs = docs.where(F.col(text).isNotNull()).select(identified(key, text).alias("doc"), F.col(text).alias("text"))
     lines = written(distinct_lines(docs), "distinct_lines")
-    kept = lines.select("place").join(near_repeats(docs, lines), "place", "left_anti")
+    near = written(near_repeats(docs, lines), "near_repeats")
+    repeats = near.unionByName(distant_repeats(docs, lines, near))
+    kept = lines.select("place").join(repeats, "place", "left_anti")
     return kept.groupBy("place.doc").agg(F.sort_array(F.collect_list("place.line")).alias("kept_lines"))
 
 
