@@ -293,6 +293,8 @@ def distant_repeats(docs: DataFrame, lines: DataFrame, found: DataFrame) -> Data
     """Places of distinct lines, beside those ``found``, that an earlier line comes within the allowed edits of."""
     edits = F.floor(F.col("words") / WORDS_PER_EDIT).cast("int")
     keyed = lines.select("place", "words", F.explode(F.array_distinct("runs")).alias("run"))
+    repeated = written(keyed.groupBy("run").count().where("count > 1").select(F.col("run").alias("doc")), "shared_runs")
+    keyed = possibly_among(keyed.withColumnRenamed("run", "doc"), repeated).withColumnRenamed("doc", "run")
     shared = keyed.groupBy("run").agg(F.min(F.struct("place", "words")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     members = written(keyed.join(shared.drop("lines"), "run"), "meeting_lines")
     seeking = members.where(edits > 1).join(found, "place", "left_anti").withColumn("edits", edits)
