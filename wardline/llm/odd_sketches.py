@@ -11,8 +11,8 @@ tells how far the sets are apart, which rules out most candidates.  The rest are
 
 Equal sets are one candidate.  Groups of near copies can be large, so the members of a band first meet only its
 most central member, the one that shares its bands with most others: the original, wherever copies were made
-from one.  Only members that end in another group than the central one then meet the others of their band, and
-a pair becomes a row only if its sketches allow a link.
+from one.  Bands with the same central member are one family.  Only members that end in another group than the
+central one then meet the others of their family, and a pair becomes a row only if its sketches allow a link.
 
 Defined results: texts without words, and NULL, have an empty set and are linked with nothing.  Texts shorter
 than a shingle have one, the whole sequence of words.  Rows with equal texts are in one group.  An empty table
@@ -165,24 +165,22 @@ def described(nodes: DataFrame, sets: DataFrame, name: str) -> DataFrame:
 def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each distinct set that is linked with another, with the ``component`` they are in."""
     entries = sets.select("node", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    entries = written(salted_join(entries, shared, "band"), "shared_bands")
+    shared = written(entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "shared_bands")
+    entries = written(entries.join(shared, "band"), "band_members")
     central = entries.groupBy("node").agg(F.sum("members").alias("weight"))
     full = written(full_sets(docs, sets.join(central, "node", "left_semi")), "full_sets")
     hubs = entries.join(central, "node").groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
-    hubs = written(hubs, "central_members")
-    star = salted_join(entries, hubs, "band").where("node != hub").select("node", "hub").distinct()
-    star = described(described(star, sets, "node"), sets, "hub").where(may_be_linked("node_set", "hub_set"))
+    families = written(entries.join(written(hubs, "central_members"), "band").select("hub", "node").distinct(), "families")
+    star = described(described(families.where("node != hub"), sets, "node"), sets, "hub").where(may_be_linked("node_set", "hub_set"))
     links = written(confirmed(star.select("node", "hub"), full), "central_links")
 
-    found = grouped(links)
-    placed = entries.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    middle = placed.join(hubs.withColumnRenamed("hub", "node"), ["band", "node"]).select("band", F.col("component").alias("middle"))
-    placed = salted_join(placed, middle, "band")
-    unsettled = placed.where("component != middle").select("band").distinct()
-    members = written(described(salted_join(placed, unsettled, "band", "left_semi"), sets, "node"), "unsettled_bands")
-    seeking = members.where("component != middle").select("band", F.struct(*members.columns).alias("a"))
-    met = salted_join(seeking, members.select("band", F.struct(*members.columns).alias("b")), "band")
+    placed = families.join(grouped(links), "node", "left").select("hub", "node", F.coalesce("component", "node").alias("component"))
+    middle = placed.where("node = hub").select("hub", F.col("component").alias("middle"))
+    placed = written(placed.join(middle, "hub"), "placed_members")
+    unsettled = placed.where("component != middle").select("hub").distinct()
+    members = written(described(placed.join(written(unsettled, "unsettled"), "hub", "left_semi"), sets, "node"), "unsettled_families")
+    seeking = members.where("component != middle").select("hub", F.struct(*members.columns).alias("a"))
+    met = salted_join(seeking, members.select("hub", F.struct(*members.columns).alias("b")), "hub")
     once = (F.col("b.component") == F.col("b.middle")) | (F.col("a.node") < F.col("b.node"))
     met = met.where((F.col("a.component") != F.col("b.component")) & once & may_be_linked("a.node_set", "b.node_set"))
     pairs = written(met.select("a.node", F.col("b.node").alias("hub")).distinct(), "remaining_pairs")
