@@ -13,8 +13,9 @@ their first or in their last half, so only lines that share a half with another
 Lines that are allowed more meet at a run of ``RUN`` words.  All runs have one order, in which frequent ones come
 last, and a line emits its first runs in that order until more of them lie apart than edits are allowed.
 Some run that one of two similar lines emits is then untouched by the edits, and the other emits it too.
-Each line is compared with the earliest line it meets, and only if that is too different with the others.
-The edit distance of whole lines decides.
+Each line is compared with the earliest line it meets and with the one that has most copies, the original of most
+changed copies.  Only if both are too different are the others looked at.  Short outlines of the lines rule out
+nearly all other pairs before they become rows, and the edit distance of whole lines decides.
 
 Defined results: lines without words stay as they are.  NULL texts have no lines and stay NULL.  Rows that
 agree in identifier and text are one document and share the result.
@@ -30,76 +31,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.arrow_text import line_spans, slices, spans_array, text_bytes, word_spans
-from wardline.session import input_path, work_dir
+from wardline.llm.stored import written
+from wardline.llm.word_hashes import BASES, SequenceHashes, as_long, mixed, sequence_hashes, word_hashes
+from wardline.session import input_path
 
 MIN_WORDS = 8
-FILTER_BITS = 1 << 26
-WORDS_AT_ONCE = 200_000
+FILTER_BITS = 1 << 30
 WORDS_PER_EDIT = 10
 RUN = 5
 SAMPLED = 32
+MAX_LETTERS = 300
 MAX_FREQUENT = 100_000
-BYTE_BASE = 0xC2B2AE3D27D4EB4F
-BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 WHOLE, SHORTENED, CHANGED, TOO_SHORT = 0, 1, 2, 3
 
 
-def mixed(values: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
-    """Well-spread 64-bit values that also depend on ``salt``."""
-    x = values + (np.atleast_1d(salt).astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return x ^ (x >> np.uint64(31))
-
-
-class SequenceHashes:
-    """Hashes of any run of words, and of such a run without one of its words, in constant time.
-
-    A run hashes to the sum of its words' hashes times rising powers of an odd base, modulo 2**64.
-    """
-
-    def __init__(self, words: np.ndarray, base: int):
-        words = mixed(words, base % 1000)
-        self.inverse = np.uint64(pow(base, -1, 1 << 64))
-        powers = np.full(len(words) + 1, np.uint64(base))
-        back = np.full(len(words) + 1, self.inverse)
-        powers[0] = back[0] = 1
-        self.back = np.multiply.accumulate(back)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.multiply.accumulate(powers)[:-1], dtype=np.uint64)])
-
-    def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.back[start], end - start)
-
-    def without(self, start: np.ndarray, end: np.ndarray, deleted: np.ndarray) -> np.ndarray:
-        left = self.sums[deleted] - self.sums[start]
-        right = (self.sums[end] - self.sums[deleted + 1]) * self.inverse
-        return mixed((left + right) * self.back[start], end - start - 1)
-
-
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each word, computed for some hundred thousand words at a time."""
-    parts = [np.zeros(0, np.uint64)]
-    for at in range(0, len(starts), WORDS_AT_ONCE):
-        start, end = starts[at : at + WORDS_AT_ONCE], ends[at : at + WORDS_AT_ONCE]
-        length = end - start
-        first = np.cumsum(length) - length
-        place = np.arange(length.sum()) - np.repeat(first, length)
-        values = data[place + np.repeat(start, length)].astype(np.uint64) + np.uint64(1)
-        powers = np.full(int(length.max()), np.uint64(BYTE_BASE))
-        powers[0] = 1
-        parts.append(mixed(np.add.reduceat(values * np.multiply.accumulate(powers)[place], first), length))
-    return np.concatenate(parts)
-
-
-def as_long(values: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(values).view(np.int64))
-
-
-def sequence_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[SequenceHashes]:
-    words = word_hashes(data, starts, ends)
-    return [SequenceHashes(words, base) for base in BASES]
-
-
 def halves(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray) -> pa.Array:
     """Keys of which any two lines one edit apart share one; none for short lines and those that are allowed more."""
     n = last - first
@@ -165,8 +110,28 @@ def telling_runs(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray, fr
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), as_long(runs[chosen]))
 
 
+def outlines(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Two short forms of each line, empty for lines that are allowed one edit: a bitmap in which every word toggles a
+    bit, and for lines of up to ``MAX_LETTERS`` words a text with one of 94 letters for each word.
+
+    An edit changes at most two bits of the bitmap, which has at least two bits for a word, and at most one letter.
+    """
+    count = last - first
+    count = np.where(count // (WORDS_PER_EDIT - 1) > 1, count, 0)
+    longs = np.where(count, 2 ** np.ceil(np.log2(np.maximum(count, 64) / 32)).astype(np.int64), 0)
+    edges, map_edges = (np.concatenate([[0], np.cumsum(size)]) for size in (count, longs))
+    chosen = words[np.arange(edges[-1]) + np.repeat(first - edges[:-1], count)]
+    slot = (chosen % np.repeat(64 * longs, count).astype(np.uint64)).astype(np.int64) + np.repeat(64 * map_edges[:-1], count)
+    bits = np.packbits((np.bincount(slot, minlength=64 * map_edges[-1]) & 1).astype(np.uint8)).view(np.uint64)
+    short = count <= MAX_LETTERS
+    letters = (mixed(chosen, 6) % np.uint64(94) + np.uint64(33)).astype(np.uint8)[np.repeat(short, count)]
+    letter_edges = np.concatenate([[0], np.cumsum(count * short)]).astype(np.int32)
+    texts = pa.StringArray.from_buffers(len(first), pa.py_buffer(letter_edges), pa.py_buffer(letters))
+    return pa.ListArray.from_arrays(pa.array(map_edges.astype(np.int32)), as_long(bits)), texts
+
+
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Every distinct line with the ``place`` where it occurs first, its number of words, half keys and runs.
+    """Every distinct line with the ``place`` where it occurs first, its copies, number of words, half keys, runs and outlines.
 
     ``docs`` has the columns ``doc`` (identifier and text hash) and ``text``.
     """
@@ -176,7 +141,8 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             starts, ends, _ = word_spans(data, offsets)
-            hashes = sequence_hashes(data, starts, ends)
+            words = word_hashes(data, starts, ends)
+            hashes = [SequenceHashes(words, base) for base in BASES]
             line_starts, line_ends, owners = line_spans(data, offsets)
             numbers = np.arange(len(owners)) - np.searchsorted(owners, owners)
             first, last = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
@@ -184,21 +150,26 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
             owners, numbers, first, last = (x[wordy] for x in (owners, numbers, first, last))
             columns = [batch.column("doc").take(pa.array(owners)), pa.array(numbers.astype(np.int32))]
             columns += [as_long(h.run(first, last)) for h in hashes] + [halves(hashes[0], first, last)]
-            columns += [telling_runs(hashes[0], first, last, frequent), pa.array((last - first).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "line", "hash", "check", "halves", "runs", "words"])
+            columns += [telling_runs(hashes[0], first, last, frequent), *outlines(words, first, last), pa.array((last - first).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "line", "hash", "check", "halves", "runs", "bitmap", "letters", "words"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    lines = docs.mapInArrow(run, f"doc {kind}, line int, hash bigint, check bigint, halves array<bigint>, runs array<bigint>, words int")
-    same = (F.any_value(name).alias(name) for name in ("halves", "runs", "words"))
-    return lines.groupBy("hash", "check").agg(F.min(F.struct("doc", "line")).alias("place"), *same)
+    arrays = "halves array<bigint>, runs array<bigint>, bitmap array<bigint>, letters string"
+    lines = docs.mapInArrow(run, f"doc {kind}, line int, hash bigint, check bigint, {arrays}, words int")
+    same = (F.any_value(name).alias(name) for name in ("halves", "runs", "bitmap", "letters", "words"))
+    return lines.groupBy("hash", "check").agg(F.min(F.struct("doc", "line")).alias("place"), F.count("*").alias("copies"), *same)
 
 
 def possibly_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose ``doc`` is in ``chosen``, and few others, without a shuffle.
+    """The rows whose ``doc`` is in the stored table ``chosen``, and few others, without a shuffle.
 
-    A bitmap of ``FILTER_BITS`` bits, whatever the number of rows, says which hashes occur.
+    A bitmap with eight bits for each chosen row says which hashes occur.  Where it would exceed ``FILTER_BITS``,
+    all rows are returned.
     """
-    slot = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
+    bits = max(8 * chosen.count(), 1)
+    if bits > FILTER_BITS:
+        return docs
+    slot = F.pmod(F.xxhash64("doc"), F.lit(bits))
     maps = chosen.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     at = F.bitmap_bit_position(slot).cast("int")
     byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
@@ -244,13 +215,6 @@ def variants(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
     return docs.join(by_doc, "doc").mapInArrow(run, f"variant bigint, check bigint, kind int, place struct<doc:{kind},line:int>")
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
-    """The rows as read back from a table in the shared checkpoint folder."""
-    folder = work_dir(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Places of distinct lines that an earlier line comes within one edit of."""
     keyed = lines.select("place", F.explode(F.array_distinct("halves")).alias("half"))
@@ -289,34 +253,44 @@ def spelled_lines(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
     return docs.join(by_doc, "doc").mapInArrow(run, f"place struct<doc:{kind},line:int>, spelled string, check string")
 
 
+def may_repeat(line: str, earlier: str) -> Column:
+    """Whether ``earlier`` comes before ``line`` and may lie within the edits that ``line`` is allowed."""
+    a, b = F.col(line), F.col(earlier)
+    edits = F.floor(a["words"] / WORDS_PER_EDIT).cast("int")
+    longer = F.abs(b["words"] - a["words"])
+    toggled = F.zip_with(a["bitmap"], b["bitmap"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    changed = F.aggregate(toggled, F.lit(0), lambda total, bits: total + bits)
+    by_bitmap = (F.size(a["bitmap"]) != F.size(b["bitmap"])) | (changed <= 2 * edits - longer)
+    distance = F.expr(f"levenshtein({line}.letters, {earlier}.letters, CAST(floor({line}.words / {WORDS_PER_EDIT}) AS INT))")
+    by_letters = (F.length(a["letters"]) == 0) | (F.length(b["letters"]) == 0) | (distance >= 0)
+    return (edits > 1) & (b["place"] < a["place"]) & (longer <= edits) & by_bitmap & by_letters
+
+
+def verified(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """The places of ``line`` in ``pairs`` that are within the allowed edits of their ``earlier`` line."""
+    edits = F.floor(F.col("line.words") / WORDS_PER_EDIT).cast("int").alias("edits")
+    pairs = written(pairs.select("line.place", F.col("earlier.place").alias("earlier"), edits).distinct(), f"{name}_pairs")
+    places = pairs.select("place").unionByName(pairs.select(F.col("earlier").alias("place"))).distinct()
+    by_doc = written(places.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), f"{name}_lines")
+    spelled = written(spelled_lines(possibly_among(docs, by_doc), by_doc), f"{name}_spelled")
+    before = spelled.select(F.col("place").alias("earlier"), F.col("spelled").alias("spelled_before"), F.col("check").alias("check_before"))
+    within = F.expr("levenshtein(spelled, spelled_before, edits) >= 0 AND levenshtein(check, check_before, edits) >= 0")
+    return written(pairs.join(spelled, "place").join(before, "earlier").where(within).select("place").distinct(), f"{name}_repeats")
+
+
 def distant_repeats(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
     """Places of distinct lines, beside those ``found``, that an earlier line comes within the allowed edits of."""
-    edits = F.floor(F.col("words") / WORDS_PER_EDIT).cast("int")
-    keyed = lines.select("place", "words", F.explode(F.array_distinct("runs")).alias("run"))
-    repeated = written(keyed.groupBy("run").count().where("count > 1").select(F.col("run").alias("doc")), "shared_runs")
-    keyed = possibly_among(keyed.withColumnRenamed("run", "doc"), repeated).withColumnRenamed("doc", "run")
-    shared = keyed.groupBy("run").agg(F.min(F.struct("place", "words")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    members = written(keyed.join(shared.drop("lines"), "run"), "meeting_lines")
-    seeking = members.where(edits > 1).join(found, "place", "left_anti").withColumn("edits", edits)
-
-    def close(pairs: DataFrame, earlier: str) -> DataFrame:
-        other = F.col(earlier)
-        near = (other["place"] < F.col("place")) & (F.abs(other["words"] - F.col("words")) <= F.col("edits"))
-        return pairs.where(near).select("place", other["place"].alias("earlier"), "edits").distinct()
-
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = written(pairs, f"{name}_pairs")
-        places = pairs.select("place").unionByName(pairs.select(F.col("earlier").alias("place"))).distinct()
-        by_doc = written(places.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), f"{name}_lines")
-        spelled = written(spelled_lines(possibly_among(docs, by_doc), by_doc), f"{name}_spelled")
-        before = spelled.select(F.col("place").alias("earlier"), F.col("spelled").alias("spelled_before"), F.col("check").alias("check_before"))
-        within = F.expr("levenshtein(spelled, spelled_before, edits) >= 0 AND levenshtein(check, check_before, edits) >= 0")
-        return written(pairs.join(spelled, "place").join(before, "earlier").where(within).select("place").distinct(), f"{name}_repeats")
-
-    near_first = verified(close(seeking, "first"), "first")
-    others = members.select("run", F.struct("place", "words").alias("other"))
-    left = seeking.join(near_first, "place", "left_anti").join(others, "run").where(F.col("other.place") != F.col("first.place"))
-    return near_first.unionByName(verified(close(left, "other"), "other"))
+    keyed = lines.where(F.size("runs") > 0).select(F.explode(F.array_distinct("runs")).alias("doc"), "copies", F.struct("place", "words", "bitmap", "letters").alias("line"))
+    repeated = written(keyed.groupBy("doc").count().where("count > 1").select("doc"), "shared_runs")
+    members = written(possibly_among(keyed, repeated).join(repeated, "doc").withColumnRenamed("doc", "run"), "meeting_lines")
+    leaders = members.groupBy("run").agg(F.min("line").alias("first"), F.min(F.struct(-F.col("copies"), "line"))["line"].alias("commonest"))
+    leaders = written(leaders.select("run", F.explode(F.array_distinct(F.array("first", "commonest"))).alias("earlier")), "leading_lines")
+    near_leaders = verified(docs, members.join(leaders, "run").where(may_repeat("line", "earlier")), "leading")
+
+    settled = found.unionByName(near_leaders).withColumnRenamed("place", "settled")
+    seeking = members.join(settled, F.col("line.place") == F.col("settled"), "left_anti").select("run", "line")
+    others = members.select("run", F.col("line").alias("earlier"))
+    return near_leaders.unionByName(verified(docs, seeking.join(others, "run").where(may_repeat("line", "earlier")), "other"))
 
 
 def identified(key: str, text: str) -> Column:
