@@ -278,18 +278,32 @@ def verified(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     return written(pairs.join(spelled, "place").join(before, "earlier").where(within).select("place").distinct(), f"{name}_repeats")
 
 
+def outlined(rows: DataFrame, lines: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the place in column ``name`` replaced by the whole outline of the line there."""
+    found = lines.where(F.size("runs") > 0).select(F.col("place").alias(name), F.struct("place", "words", "bitmap", "letters").alias("outline"))
+    return rows.join(found, name).drop(name).withColumnRenamed("outline", name)
+
+
 def distant_repeats(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
     """Places of distinct lines, beside those ``found``, that an earlier line comes within the allowed edits of."""
-    keyed = lines.where(F.size("runs") > 0).select(F.explode(F.array_distinct("runs")).alias("doc"), "copies", F.struct("place", "words", "bitmap", "letters").alias("line"))
+    keyed = lines.where(F.size("runs") > 0).select(F.explode(F.array_distinct("runs")).alias("doc"), "copies", "words", "place")
     repeated = written(keyed.groupBy("doc").count().where("count > 1").select("doc"), "shared_runs")
     members = written(possibly_among(keyed, repeated).join(repeated, "doc").withColumnRenamed("doc", "run"), "meeting_lines")
-    leaders = members.groupBy("run").agg(F.min("line").alias("first"), F.min(F.struct(-F.col("copies"), "line"))["line"].alias("commonest"))
-    leaders = written(leaders.select("run", F.explode(F.array_distinct(F.array("first", "commonest"))).alias("earlier")), "leading_lines")
-    near_leaders = verified(docs, members.join(leaders, "run").where(may_repeat("line", "earlier")), "leading")
-
-    settled = found.unionByName(near_leaders).withColumnRenamed("place", "settled")
-    seeking = members.join(settled, F.col("line.place") == F.col("settled"), "left_anti").select("run", "line")
-    others = members.select("run", F.col("line").alias("earlier"))
+    first, commonest = F.min(F.struct("place", "words")), F.min(F.struct(-F.col("copies"), "place", "words"))
+    leaders = members.groupBy("run").agg(first.alias("first"), commonest.alias("commonest"), F.count("*").alias("members"))
+    leaders = leaders.select("run", "members", F.array_distinct(F.array("first", F.struct("commonest.place", "commonest.words"))).alias("leaders"))
+    leaders = written(leaders, "leading_lines")
+
+    near = (F.abs(F.col("leader.words") - F.col("words")) <= F.floor(F.col("words") / WORDS_PER_EDIT)) & (F.col("leader.place") < F.col("place"))
+    pairs = members.join(leaders.select("run", F.explode("leaders").alias("leader")), "run").where(near)
+    pairs = pairs.select(F.col("place").alias("line"), F.col("leader.place").alias("earlier")).distinct()
+    near_leaders = verified(docs, outlined(outlined(pairs, lines, "line"), lines, "earlier").where(may_repeat("line", "earlier")), "leading")
+
+    # Two members have met by now, as the later one was compared with the first.
+    others = members.join(leaders.where("members > 2").select("run"), "run").select("run", F.col("place").alias("line"))
+    settled = found.unionByName(near_leaders).withColumnRenamed("place", "line")
+    seeking = outlined(others.join(settled, "line", "left_anti"), lines, "line")
+    others = outlined(others, lines, "line").withColumnRenamed("line", "earlier")
     return near_leaders.unionByName(verified(docs, seeking.join(others, "run").where(may_repeat("line", "earlier")), "other"))
 
 
