@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -123,3 +124,15 @@ def test_bin_completion_improves_best_fit():
 def test_a_document_longer_than_a_sequence_is_an_error():
     with pytest.raises(ValueError):
         plan_sequences({21: 1}, 20)
+
+
+def test_search_without_tight_fillings_ends():
+    counts = {length: 4 for length in range(30, 330, 3)}
+    started = time.monotonic()
+    plan = plan_sequences(counts, 1024)
+    assert time.monotonic() - started < 5
+    packed = Counter()
+    for lengths, times in plan:
+        assert sum(lengths) <= 1024
+        packed.update({length: n * times for length, n in Counter(lengths).items()})
+    assert packed == counts

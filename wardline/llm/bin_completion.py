@@ -46,11 +46,12 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [(tuple(lengths), times) for group in open_sequences.values() for lengths, times in group]
 
 
-def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[dict[int, int]]:
+def fillings(counts: dict[int, int], room: int, waste: int, steps: Iterator[int]) -> Iterator[dict[int, int]]:
     """Fillings of ``room`` that leave at most ``waste``, longest documents first.
 
     A filling says how many documents it takes of each length.  Left out are fillings that one
-    exchange improves: a document not used would still fit, or would fit in place of a shorter one.
+    exchange improves: a document not used would still fit, or would fit in place of a shorter one.  Each
+    choice that is tried takes one of ``steps``, and without any left the search ends.
     """
     lengths = sorted((length for length, n in counts.items() if n and length <= room), reverse=True)
     behind = [0] * (len(lengths) + 1)
@@ -62,6 +63,8 @@ def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[dict[int
         return any(length <= left or any(0 < length - x <= left for x in taken) for length in spare)
 
     def search(at: int, left: int, taken: dict[int, int]) -> Iterator[dict[int, int]]:
+        if next(steps, None) is None:
+            return
         if left <= waste and not (left and improvable(taken, left)):
             yield taken
         for i in range(at, len(lengths)):
@@ -77,13 +80,17 @@ def sequences(plan: Plan) -> int:
     return sum(times for _, times in plan)
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, max_nodes: int = 500) -> Plan:
-    """A plan of as few sequences as the search finds for ``counts`` documents of each length."""
+def plan_sequences(counts: dict[int, int], capacity: int, max_nodes: int = 500, max_steps: int = 50_000) -> Plan:
+    """A plan of as few sequences as the search finds for ``counts`` documents of each length.
+
+    The search ends after ``max_nodes`` fillings or ``max_steps`` choices, found useful or not.
+    """
     left = Counter({length: n for length, n in counts.items() if n > 0 and length > 0})
     if left and max(left) > capacity:
         raise ValueError(f"a document of length {max(left)} is longer than a sequence ({capacity})")
     best, least = best_fit(left, capacity), least_sequences(left, capacity)
     plan: Plan = []
+    steps = iter(range(max_steps))
     branches: list[tuple[int, Iterator[dict[int, int]]]] = []
 
     def branch() -> None:
@@ -91,7 +98,7 @@ def plan_sequences(counts: dict[int, int], capacity: int, max_nodes: int = 500)
         total = sum(length * n for length, n in left.items())
         waste = (sequences(best) - 1 - sequences(plan)) * capacity - total
         others = left - Counter({longest: 1})
-        branches.append((longest, fillings(others, capacity - longest, waste) if waste >= 0 else iter(())))
+        branches.append((longest, fillings(others, capacity - longest, waste, steps) if waste >= 0 else iter(())))
 
     if sequences(best) > least:
         branch()
