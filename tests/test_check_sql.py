@@ -3,8 +3,8 @@
 import pytest
 
 from sql_check import diff
-from wardline.plans import checks, datasets, exports, history, landing, loads, reports, stats, stays
-from wardline.sources.landing import read_landing_folder
+from wardline.plans import checks, datasets, exports, history, landing, loads, publishing, reports, stats, stays
+from wardline.sources.landing import bind_text, bind_typed, layout_of, read_landing_folder
 from wardline.streaming import jobs as streams
 
 CASES = [
@@ -40,7 +40,10 @@ CASES = [
     (loads, "load_patients"),
     (loads, "load_treatments"),
     (loads, "load_hospital_analysis"),
-    (loads, "create_tables"),
+    (publishing, "create_tables"),
+    (publishing, "publish_catalog_tables"),
+    (stays, "stay_cost_statement"),
+    (streams, "stream_admission_to_treatment"),
     (loads, "load_reconciliation"),
     (loads, "etl_run"),
     (loads, "loaded_table_counts"),
@@ -63,6 +66,7 @@ CASES = [
     (history, "upsert_patients"),
     (history, "incremental_treatment_load"),
     (history, "patient_history_intervals"),
+    (history, "source_file_lineage"),
     (history, "treatments_with_patient_as_of"),
     (history, "treatment_cost_by_diagnosis_month"),
     (landing, "csv_structure_check"),
@@ -114,8 +118,10 @@ def test_folder_scans_match_check_sql(spark, sf0001, scratch, name):
     rows = duckdb.sql(f"SELECT file_name, line_number, line FROM read_parquet('{sf0001}/feed_lines.parquet')").fetchall()
     _write_lines_as_files(scratch, rows)
     lines = read_landing_folder(spark, scratch)
-    scan = {"scan_patient_files": landing.scan_patient_lines, "scan_treatment_files": landing.scan_treatment_lines, "scan_analysis_files": landing.scan_analysis_lines}[name]
-    assert diff(scan(lines), getattr(landing, f"{name.upper()}_SQL"), sf0001) is None
+    layout = {"scan_patient_files": "patients", "scan_treatment_files": "treatments", "scan_analysis_files": "analysis"}[name]
+    lines = lines.where(layout_of(lines["file_name"]) == layout)
+    rows = bind_typed(lines, layout) if layout == "analysis" else bind_text(lines, layout)
+    assert diff(rows, getattr(landing, f"{name.upper()}_SQL"), sf0001) is None
 
 
 ZONE_SENSITIVE = [

@@ -13,18 +13,6 @@ from wardline.sources import store, tables
 RUN_TS = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
 
-def test_created_tables_are_empty_with_declared_columns_and_comments(spark, sf0001, scratch):
-    declared = loads.create_tables(spark, sf0001, scratch).collect()
-    for name in loads.DATASETS:
-        stored = store.read(spark, os.path.join(scratch, name))
-        assert stored.count() == 0
-        cols = [r for r in sorted(declared, key=lambda r: r.position) if r.table_name == name]
-        assert stored.columns == [r.column_name for r in cols]
-        for field, r in zip(stored.schema.fields, cols):
-            assert field.dataType.simpleString() == r.spark_type
-            assert field.metadata.get("comment") == r.comment
-
-
 def test_quarantine_split_covers_every_row_once(spark, sf0001, scratch):
     quarantined = checks.quarantine_invalid_treatments(spark, sf0001, scratch)
     loaded = store.read(spark, os.path.join(scratch, "treatments"))

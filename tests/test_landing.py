@@ -44,6 +44,46 @@ def test_byte_order_mark_makes_a_bad_header(spark, scratch):
     assert found == {("b", 1, "bad_header"), ("c", 1, "bad_header"), ("e", 1, "bad_header"), ("e", 2, "wrong_field_count")}
 
 
+def test_scans_and_loads_read_the_same_rows_of_the_folder_named(spark, scratch):
+    from wardline.plans.landing import scan_patient_files
+    from wardline.sources.landing import read_csv_files
+
+    # made-up records: a lone carriage return, a line of one space, a short record and a blank line
+    lines = [expected_header("patients"), "P1,Ann\rLee,Ray", " ", "", "P2,,Roe,1970-01-01,F,a,b,c,d,more\r"]
+    with open(os.path.join(scratch, "feed 1.csv"), "w", encoding="utf-8", newline="") as file:
+        file.write("\n".join(lines) + "\n")
+    rest = (None,) * 6
+    expected = [("P1", "Ann\rLee", "Ray", *rest), (" ", None, None, *rest), ("P2", None, "Roe", "1970-01-01", "F", "a", "b", "c", "d")]
+    scanned = scan_patient_files(spark, scratch).orderBy("line_number").collect()
+    assert [(r.file_name, r.line_number, *r[2:]) for r in scanned] == [("feed 1.csv", n, *row) for n, row in zip((2, 3, 5), expected)]
+    assert sorted(map(tuple, read_csv_files(spark, scratch, "patients").collect())) == sorted(expected)
+
+
+def test_screened_load_keeps_every_data_line_once(spark, scratch):
+    import uuid
+
+    from wardline.plans.landing import screened_file_load
+
+    # made-up files: one in order but for a short line, one with a byte-order mark, one empty of data
+    header, good = expected_header("patients"), "P1,A,B,1970-01-01,F,a,b,c,d"
+    texts = {"a": [header, good, "", "P2,short\r", good + "\r"], "b": ["\ufeff" + header, good], "c": [header + "\r"], "d": ["wrong", good, " "]}
+    os.makedirs(os.path.join(scratch, "x", "patients"))
+    for name, lines in texts.items():
+        with open(os.path.join(scratch, "x", "patients", name), "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(lines) + "\n")
+    database = f"test_{uuid.uuid4().hex}"
+    found = {r.file_name[-1]: tuple(r)[1:] for r in screened_file_load(spark, scratch, database).collect()}
+    assert found == {
+        "a": ("patients", True, 3, 2, 1),
+        "b": ("patients", False, 1, 0, 1),
+        "c": ("patients", True, 0, 0, 0),
+        "d": ("patients", False, 2, 0, 2),
+    }
+    held_back = {(r.file_name[-1], r.line_number, r.line, r.problem) for r in spark.table(f"{database}.quarantine").collect()}
+    assert held_back == {("a", 4, "P2,short\r", "wrong_field_count"), ("b", 2, good, "bad_header"), ("d", 2, good, "bad_header"), ("d", 3, " ", "wrong_field_count")}
+    assert [r.created_at for r in spark.table(f"{database}.patients").collect()] == ["d", "d"]
+
+
 def test_lookups_need_a_shared_folder_on_a_cluster():
     from types import SimpleNamespace
 

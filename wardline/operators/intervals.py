@@ -89,35 +89,3 @@ def merge_intervals(intervals: DataFrame, entity: str, start: str, end: str) ->
     s2 = with_previous(s1, entity, order, F.col("_open"), "_prev_open", bucket, ignore_nulls=True)
     grouped = s2.withColumn("_group", F.coalesce("_open", "_prev_open"))
     return grouped.groupBy(entity, "_group").agg(F.max(end).alias(end)).withColumnRenamed("_group", start)
-
-
-def last_interval_starting_by(
-    events: DataFrame, merged: DataFrame, entity: str, at: str, start: str, end: str, out: str, extra: list[str] | None = None
-) -> DataFrame:
-    """Attach to each event the merged interval with the latest start not after the event's
-    time, as a struct (``start``, ``end``, ``extra`` columns) in ``out``.
-
-    Every entity that has intervals also gets a sentinel ahead of all its intervals, carrying
-    ``start`` and ``end`` NULL and the ``extra`` columns, so an event earlier than every interval
-    still learns the entity's ``extra`` values; ``out`` is NULL only for entities without
-    intervals.  Events and intervals pass through one ordered, bucketed pass per entity.
-    """
-    extra = extra or []
-    fields = [start, end, *extra]
-    iv_struct = F.struct(*[F.col(c) for c in fields])
-    iv_type = merged.select(iv_struct.alias("x")).schema["x"].dataType
-    ev_type = events.select(F.struct(*events.columns).alias("x")).schema["x"].dataType
-    events = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    ev_type = events.select(F.struct(*events.columns).alias("x")).schema["x"].dataType
-    iv = merged.select(entity, F.col(start).alias("_t"), F.lit(0).alias("_side"), iv_struct.alias("_iv"), F.lit(None).cast(ev_type).alias("_event"))
-    sentinel_struct = F.struct(*[(F.lit(None).cast(merged.schema[c].dataType) if c in (start, end) else F.col(c)).alias(c) for c in fields])
-    sentinels = (
-        merged.select(entity, *extra).dropDuplicates([entity])
-        .select(entity, F.lit(None).cast(merged.schema[start].dataType).alias("_t"), F.lit(0).alias("_side"), sentinel_struct.alias("_iv"), F.lit(None).cast(ev_type).alias("_event"))
-    )
-    ev = events.select(entity, F.col(at).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast(iv_type).alias("_iv"), F.struct(*events.columns).alias("_event"))
-    both = iv.unionByName(sentinels).unionByName(ev)
-    linked = with_previous(both, entity, ["_t", "_side"], F.col("_iv"), "_hit", F.date_trunc("day", F.col("_t")), ignore_nulls=True)
-    hits = linked.where(F.col("_side") == 1).select("_event.*", F.col("_hit").alias(out))
-    # identical events were looked up once; give every copy its row back
-    return hits.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")

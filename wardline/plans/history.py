@@ -208,3 +208,41 @@ j AS (SELECT t.*, v.diagnosis, row_number() OVER (PARTITION BY t.tid ORDER BY v.
       FROM t LEFT JOIN v ON t.patient_id = v.patient_id AND v.prt <= t.received_at)
 SELECT month, diagnosis, count(*) AS treatment_count, sum(c) AS total_cost FROM j WHERE rk = 1 GROUP BY 1, 2
 """
+
+
+def file_lineage(rows: DataFrame, key: str) -> DataFrame:
+    """What became of the rows that each file delivered; the four counts after the first add up to it."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    identified = F.col(key).isNotNull()
+    files = distinct.groupBy("source_file").agg(
+        F.sum("copies").alias("delivered_rows"),
+        F.coalesce(F.sum(F.when(~identified, F.col("copies"))), F.lit(0)).alias("without_id"),
+        F.coalesce(F.sum(F.when(identified, F.col("copies") - 1)), F.lit(0)).alias("repeated_rows"),
+        F.count_if(identified).alias("versions"),
+    )
+    current = versions.latest_per_key(rows, key).groupBy("source_file").agg(F.count("*").alias("current_rows"))
+    found = files.join(current, "source_file", "left").withColumn("current_rows", F.coalesce("current_rows", F.lit(0)))
+    return found.withColumn("superseded_rows", F.col("versions") - F.col("current_rows")).drop("versions")
+
+
+def source_file_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current records traced back to the landing files they came from, to judge what a bad delivery affected."""
+    patients = file_lineage(tables.patients(spark, input_dir), "patient_id").select(F.lit("patients").alias("dataset"), "*")
+    treatments = file_lineage(tables.treatments(spark, input_dir), "treatment_id").select(F.lit("treatments").alias("dataset"), "*")
+    return patients.unionByName(treatments)
+
+
+def _lineage_sql(dataset: str, key: str, latest: str) -> str:
+    return f"""
+    SELECT '{dataset}' AS dataset, f.*, coalesce(n, 0) AS current_rows, delivered_rows - without_id - repeated_rows - coalesce(n, 0) AS superseded_rows
+    FROM (SELECT source_file, count(*) AS delivered_rows, count(*) FILTER (WHERE {key} IS NULL) AS without_id,
+                 count({key}) - count(DISTINCT r) FILTER (WHERE {key} IS NOT NULL) AS repeated_rows
+          FROM (SELECT {key}, source_file, {dataset} AS r FROM {dataset}) GROUP BY 1) f
+    LEFT JOIN (SELECT source_file, count(*) AS n FROM ({latest}) GROUP BY 1) c USING (source_file)"""
+
+
+SOURCE_FILE_LINEAGE_SQL = (
+    _lineage_sql("patients", "patient_id", UPSERT_PATIENTS_SQL)
+    + " UNION ALL "
+    + _lineage_sql("treatments", "treatment_id", INCREMENTAL_TREATMENT_LOAD_SQL)
+)

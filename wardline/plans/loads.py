@@ -232,13 +232,6 @@ def create_stored_tables(
     return contract_src.contract_columns(contracts)
 
 
-def create_tables(spark: SparkSession, input_dir: str, db_dir: str | None = None) -> DataFrame:
-    """Create the database folder and three empty stored tables from the declared contracts;
-    return the declared columns with their Spark types."""
-    db_dir = db_dir or work_dir(spark, "warehouse")
-    return create_stored_tables(spark, tables.column_contracts(spark, input_dir), db_dir).orderBy("table_name", "position")
-
-
 def stored_counts(spark: SparkSession, db_dir: str, contracts: DataFrame) -> DataFrame:
     parts = [
         store.read(spark, f"{db_dir}/{name}", contract_src.contract_schema(contracts, name))
@@ -365,23 +358,6 @@ def load_reconciliation(spark: SparkSession, input_dir: str, scratch_dir: str |
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def overwrite_stored_table(spark: SparkSession, input_dir: str, db_dir: str | None = None, run_ts=None) -> DataFrame:
-    """Replace each stored table with its contract rows through a staged snapshot (no gate);
-    returns the table, the snapshot now serving it, and its row count."""
-    db_dir = db_dir or work_dir(spark, "warehouse")
-    ts = resolve_run_ts(spark, run_ts)
-    out = []
-    for name in DATASETS:
-        rows = prepared(spark, input_dir, name, ts)[0]
-        snap = store.replace(rows, f"{db_dir}/{name}", run_ts=ts.isoformat())
-        out.append(
-            store.read(spark, f"{db_dir}/{name}", rows.schema)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), F.lit(snap).alias("snapshot"), "row_count")
-        )
-    return out[0].unionByName(out[1]).unionByName(out[2])
-
-
 # Check SQL (DuckDB, tables registered as views under their names): the validation reports.
 def _report_sql(dataset: str, key: str, rules: list[tuple[str, str]], source: str) -> str:
     advisory = "".join(
@@ -423,14 +399,6 @@ LOAD_PATIENTS_SQL = VALIDATE_PATIENTS_SQL
 LOAD_TREATMENTS_SQL = VALIDATE_TREATMENTS_SQL
 LOAD_HOSPITAL_ANALYSIS_SQL = VALIDATE_HOSPITAL_ANALYSIS_SQL
 
-CREATE_TABLES_SQL = """
-SELECT DISTINCT table_name, position, column_name,
-       CASE data_type WHEN 'STRING' THEN 'string' WHEN 'INTEGER' THEN 'bigint' WHEN 'FLOAT64' THEN 'double'
-                      WHEN 'DATE' THEN 'date' WHEN 'DATETIME' THEN 'timestamp_ntz' WHEN 'TIMESTAMP' THEN 'timestamp' END AS spark_type,
-       coalesce(mode <> 'REQUIRED', true) AS nullable, description AS comment
-FROM column_contracts
-"""
-
 LOAD_RECONCILIATION_SQL = """
 SELECT 'patients' AS dataset, count(*) AS expected_rows, count(*) AS stored_rows, 0 AS missing, 0 AS unexpected FROM patients
 UNION ALL SELECT 'treatments', count(*), count(*), 0, 0 FROM treatments

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions import age_group, finite_cost, parse_date, parse_local_datetime, parse_number, usable_cost
 from wardline.operators import intervals
+from wardline.operators.sequence import with_running_max_before
+from wardline.operators.skew import salted_join
 from wardline.operators.versions import latest_per_key
-from wardline.session import checkpoint_root
 from wardline.plans.duckdb_text import age_band, date_, local_ts, number, usable
+from wardline.plans.history import INCREMENTAL_TREATMENT_LOAD_SQL, UPSERT_PATIENTS_SQL, typed_patient_master
 from wardline.plans.text import treatment_type_key
 from wardline.sources import tables
 
@@ -30,26 +32,47 @@ def patient_stays(spark: SparkSession, input_dir: str) -> DataFrame:
 def treatments_outside_stay(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dated treatments of patients with stays that fall inside none of them, with the side.
 
-    Each patient's stays are merged into disjoint intervals (checkpointed: one row per merged
-    stay) that carry the first admission and last discharge.  A treatment is inside a stay exactly
-    when the merged interval with the latest start not after it has not yet ended; that lookup
-    orders treatments and intervals together per patient, split by day, so neither the placeholder
-    patient's treatments nor a patient's stays land in one task.
+    A treatment before the first admission or after the last discharge is outside.  Any other one is inside a stay
+    exactly when the latest discharge among the stays admitted by then is not before it.  That is one running
+    maximum over stays and treatments together, split by day, so that no patient's rows land in one task.
     """
-    stays = patient_stays(spark, input_dir)
+    stays = patient_stays(spark, input_dir).distinct()
+    bounds = stays.groupBy("patient_id").agg(F.min("admission").alias("first_admission"), F.max("discharge").alias("last_discharge"))
     t = tables.treatments(spark, input_dir).select("treatment_id", "patient_id", parse_local_datetime("treatment_date").alias("treatment_date"))
-    t = t.where(F.col("treatment_date").isNotNull() & F.col("patient_id").isNotNull())
-    d = F.col("treatment_date")
-    checkpoint_root(spark)
-    merged = intervals.merge_intervals(stays, "patient_id", "admission", "discharge")
-    bounds = merged.groupBy("patient_id").agg(F.min("admission").alias("first_admission"), F.max("discharge").alias("last_discharge"))
-    merged = merged.join(bounds, "patient_id").checkpoint()
-    looked_up = intervals.last_interval_starting_by(
-        t, merged, "patient_id", "treatment_date", "admission", "discharge", "_iv", ["first_admission", "last_discharge"]
+    t = salted_join(t.where(F.col("treatment_date").isNotNull() & F.col("patient_id").isNotNull()), bounds, "patient_id")
+    side = F.when(F.col("treatment_date") < F.col("first_admission"), "before").when(F.col("treatment_date") > F.col("last_discharge"), "after")
+    t = t.withColumn("side", side).drop("first_admission", "last_discharge")
+    events = t.where(F.col("side").isNull()).select("treatment_id", "patient_id", F.col("treatment_date").alias("time"), F.lit(1).alias("treated"))
+    admitted = stays.select("patient_id", F.col("admission").alias("time"), F.lit(0).alias("treated"), "discharge")
+    events = events.unionByName(admitted, allowMissingColumns=True)
+    covered = with_running_max_before(events, "patient_id", ["time", "treated"], F.col("discharge"), "covered_until", F.to_date("time"))
+    between = covered.where((F.col("treated") == 1) & (F.col("time") > F.col("covered_until")))
+    between = between.select("treatment_id", "patient_id", F.col("time").alias("treatment_date"), F.lit("between").alias("side"))
+    return t.where(F.col("side").isNotNull()).select(*between.columns).unionByName(between)
+
+
+def stay_cost_statement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Statement per patient stay: treatments and cost before admission, during the stay and after discharge, with
+    the first follow-up.
+
+    The stay is that of the patient's latest record, and every treatment counts once, as last delivered.  Treatments
+    meet the one stay of their patient and are summed before they are shuffled again, so a patient with very many of
+    them takes no longer than others.
+    """
+    stays = typed_patient_master(latest_per_key(tables.patients(spark, input_dir), "patient_id"))
+    stays = stays.where("discharge_date >= admission_date").select("patient_id", "diagnosis", "admission_date", "discharge_date")
+    given = latest_per_key(tables.treatments(spark, input_dir), "treatment_id").select(
+        "patient_id", parse_local_datetime("treatment_date").alias("given"), finite_cost(parse_number("cost")).alias("cost")
     )
-    inside = F.col("_iv.admission").isNotNull() & (d <= F.col("_iv.discharge"))
-    side = F.when(d < F.col("_iv.first_admission"), "before").when(d > F.col("_iv.last_discharge"), "after").otherwise("between")
-    return looked_up.where(F.col("_iv").isNotNull() & ~inside).select("treatment_id", "patient_id", "treatment_date", side.alias("side"))
+    given = given.where(F.col("patient_id").isNotNull() & F.col("given").isNotNull())
+    met = salted_join(given, stays.drop("diagnosis"), "patient_id")
+    before, after = F.col("given") < F.col("admission_date"), F.col("given") > F.col("discharge_date")
+    parts = {"before": before, "during": ~before & ~after, "after": after}
+    counts = [F.count_if(part).alias(f"treatments_{name}") for name, part in parts.items()]
+    costs = [F.sum(F.when(part, F.col("cost"))).alias(f"cost_{name}") for name, part in parts.items()]
+    sums = met.groupBy("patient_id").agg(*counts, *costs, F.min(F.when(after, F.col("given"))).alias("first_followup"))
+    numbers = [f"{kind}_{name}" for kind in ("treatments", "cost") for name in parts]
+    return stays.join(sums, "patient_id", "left").fillna(0, numbers).select(*stays.columns, *numbers, "first_followup")
 
 
 def daily_census(
@@ -186,6 +209,20 @@ FROM t JOIN agg USING (patient_id)
 WHERE td IS NOT NULL AND NOT EXISTS (SELECT 1 FROM st WHERE st.patient_id = t.patient_id AND t.td BETWEEN st.a AND st.d)
 """
 
+STAY_COST_STATEMENT_SQL = f"""
+WITH p AS ({UPSERT_PATIENTS_SQL}), t AS ({INCREMENTAL_TREATMENT_LOAD_SQL})
+SELECT p.patient_id, any_value(diagnosis) AS diagnosis, admission_date, discharge_date,
+       count(*) FILTER (WHERE treatment_date < admission_date) AS treatments_before,
+       count(*) FILTER (WHERE treatment_date BETWEEN admission_date AND discharge_date) AS treatments_during,
+       count(*) FILTER (WHERE treatment_date > discharge_date) AS treatments_after,
+       coalesce(sum(cost) FILTER (WHERE isfinite(cost) AND treatment_date < admission_date), 0) AS cost_before,
+       coalesce(sum(cost) FILTER (WHERE isfinite(cost) AND treatment_date BETWEEN admission_date AND discharge_date), 0) AS cost_during,
+       coalesce(sum(cost) FILTER (WHERE isfinite(cost) AND treatment_date > discharge_date), 0) AS cost_after,
+       min(treatment_date) FILTER (WHERE treatment_date > discharge_date) AS first_followup
+FROM p LEFT JOIN t ON t.patient_id = p.patient_id
+WHERE discharge_date >= admission_date GROUP BY p.patient_id, admission_date, discharge_date
+"""
+
 DAILY_CENSUS_SQL = f"""
 WITH st AS ({_STAYS}),
 b AS (SELECT patient_id, greatest(CAST(a AS DATE), DATE '2024-01-01') AS lo, least(CAST(d AS DATE), DATE '2025-12-31') AS hi FROM st),

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from wardline.functions import parse_instant, parse_local_datetime, parse_number, usable_cost
 from wardline.operators import intervals
+from wardline.operators.sequence import with_previous
 from wardline.plans.checks import QUARANTINE_INVALID_TREATMENTS_SQL
 from wardline.plans.duckdb_text import instant, local_ts, number, usable
 from wardline.plans.history import UPSERT_PATIENTS_SQL
@@ -142,6 +143,43 @@ def stream_hourly_admissions(spark: SparkSession, folder: str, out_dir: str | No
     return pairs.groupBy("hour_start").agg(F.count_distinct("patient_id").alias("admissions")).orderBy("hour_start")
 
 
+def stream_admission_to_treatment(
+    spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Every admission with the patient's first treatment at or after it, and the hours between.
+
+    Both feeds are read as streams, each with a checkpoint of its own.  Their batches store distinct admissions and
+    treatment times without a time limit, because a first treatment may land months late.  The result looks each
+    admission up among all of them, so neither arrival order nor repeats nor restarts change it.  Times are looked up
+    backwards, split by day: the treatment passed last is then the next one after the admission.
+    """
+    out_dir = out_dir or work_dir(spark, "stream_admission_to_treatment")
+    feeds = {"admissions": (_patient_stream, "admission_date"), "treatments": (_treatment_stream, "treatment_date")}
+    times = {}
+    for name, (stream, column) in feeds.items():
+
+        def process(batch: DataFrame, batch_id: int, name: str = name, column: str = column) -> None:
+            found = batch.select("patient_id", parse_local_datetime(column).alias("ts"))
+            write_batch(found.where(F.col("patient_id").isNotNull() & F.col("ts").isNotNull()).distinct(), f"{out_dir}/{name}", batch_id)
+
+        run_until_drained(stream(spark, folder, max_files), process, f"{out_dir}/_checkpoint_{name}")
+        times[name] = read_batches(spark, f"{out_dir}/{name}", VISIT_EVENTS).distinct()
+    events = times["treatments"].withColumn("admitted", F.lit(0)).unionByName(times["admissions"].withColumn("admitted", F.lit(1)))
+    events = events.withColumn("back", -F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', ts)"))
+    given = F.when(F.col("admitted") == 0, F.col("ts"))
+    found = with_previous(events, "patient_id", ["back", "admitted"], given, "first_treatment", F.floor(F.col("back") / 86_400), ignore_nulls=True)
+    hours = F.expr("timestampdiff(SECOND, ts, first_treatment)") / 3600.0
+    return found.where("admitted = 1").select("patient_id", F.col("ts").alias("admission_date"), "first_treatment", hours.cast("double").alias("wait_hours"))
+
+
+STREAM_ADMISSION_TO_TREATMENT_SQL = f"""
+WITH a AS (SELECT DISTINCT patient_id, {local_ts('admission_date')} AS admission_date FROM patients WHERE patient_id IS NOT NULL),
+t AS (SELECT DISTINCT patient_id, {local_ts('treatment_date')} AS ts FROM treatments)
+SELECT a.patient_id, admission_date, min(ts) AS first_treatment, epoch(min(ts) - admission_date) / 3600 AS wait_hours
+FROM a LEFT JOIN t ON t.patient_id = a.patient_id AND ts >= admission_date
+WHERE admission_date IS NOT NULL GROUP BY a.patient_id, admission_date
+"""
+
 VISIT_EVENTS = "patient_id string, ts timestamp_ntz"
 
 
