@@ -217,9 +217,9 @@ def variants(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
 
 def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Places of distinct lines that an earlier line comes within one edit of."""
-    keyed = lines.select("place", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = keyed.groupBy("half").count().where("count > 1").select("half")
-    candidates = keyed.join(shared, "half", "left_semi").select("place").distinct()
+    keyed = lines.select("place", F.explode(F.array_distinct("halves")).alias("doc"))
+    shared = written(keyed.groupBy("doc").count().where("count > 1").select("doc"), "shared_halves")
+    candidates = possibly_among(keyed, shared).join(shared, "doc", "left_semi").select("place").distinct()
     by_doc = written(candidates.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), "candidate_lines")
     found = variants(possibly_among(docs, by_doc), by_doc)
     shorter_or_whole = F.col("kind").isin(WHOLE, TOO_SHORT)
