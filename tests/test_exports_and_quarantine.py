@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from wardline.plans import checks, exports, loads
+from wardline.plans import checks, exports
 from wardline.plans.common import enriched_treatments
 from wardline.sources import store, tables
 
