@@ -3,7 +3,7 @@
 import pytest
 
 from sql_check import diff
-from wardline.plans import checks, datasets, exports, history, landing, loads, publishing, reports, stats, stays
+from wardline.plans import checks, courses, dashboard, datasets, exports, history, landing, loads, publishing, reports, stats, stays
 from wardline.sources.landing import bind_text, bind_typed, layout_of, read_landing_folder
 from wardline.streaming import jobs as streams
 
@@ -67,6 +67,10 @@ CASES = [
     (history, "incremental_treatment_load"),
     (history, "patient_history_intervals"),
     (history, "source_file_lineage"),
+    (history, "monthly_cost_restatement"),
+    (courses, "patient_timeline"),
+    (courses, "time_to_discharge_by_diagnosis"),
+    (dashboard, "treatment_reporting_table"),
     (history, "treatments_with_patient_as_of"),
     (history, "treatment_cost_by_diagnosis_month"),
     (landing, "csv_structure_check"),

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.session import checkpoint_root
+
 
 def _order(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -95,3 +97,19 @@ def with_running_sum(df: DataFrame, key: str, order: Sequence[str | Column], val
     sums = sums.select(key, "_b", F.coalesce(F.sum("_s").over(across), F.lit(0)).alias("_carried"))
     d = _join_back(d, sums, key)
     return d.withColumn(out, F.col("_in") + F.col("_carried")).drop("_b", "_v", "_in", "_carried")
+
+
+def numbered(df: DataFrame, key: str, order: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: 1, 2, ... in ``order`` within each non-NULL key, without gaps.
+
+    Rows are split into ranges of about equal size over key and order, whatever times they fall on, so a key with
+    very many rows spans many tasks.  Each range adds the number of the key's rows in earlier ranges, of which there
+    are no more than shuffle partitions.  The ranges are checkpointed, because a second sampling could move them.
+    ``order`` should tell a key's rows apart; a large group of equal rows stays in one range.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(key, *order).withColumn("_b", F.spark_partition_id()).checkpoint()
+    placed = ranged.withColumn("_in", F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(key, "_b").agg(F.count("*").alias("_n")).select(key, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return placed.join(counts, [key, "_b"]).withColumn(out, F.col("_in") + F.col("_before")).drop("_b", "_in", "_before")

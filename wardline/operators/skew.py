@@ -35,12 +35,16 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFram
     return counts.where(F.col("_rows") > per_partition).select(key, salts.alias("_salts"))
 
 
-def salt_large(large: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Add ``_salt``: a row hash modulo the key's salt count for hot keys, else 0."""
+def salt_large(large: DataFrame, key: str, hot: DataFrame, null_salts: int = 1) -> DataFrame:
+    """Add ``_salt``: a row hash modulo the key's salt count for hot keys, else 0.
+
+    Rows without a key get one of ``null_salts`` salts; where NULL matches nothing, that spreads them too.
+    """
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    salts = F.when(F.col(key).isNull(), F.lit(null_salts)).otherwise(F.col("_salts"))
     return (
         large.join(F.broadcast(hot), key, "left")
-        .withColumn("_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0)).cast("int"))
+        .withColumn("_salt", F.coalesce(F.pmod(row_hash, salts), F.lit(0)).cast("int"))
         .drop("_salts")
     )
 
@@ -63,7 +67,8 @@ def salted_join(
     ``null_safe`` a NULL key matches a NULL key, as when NULL is a group of its own.
     """
     hot = hot_keys(large, key, partitions)
-    left, right = salt_large(large, key, hot), salt_small(small, key, hot)
+    null_salts = 1 if null_safe else partitions or shuffle_partitions(large)
+    left, right = salt_large(large, key, hot, null_salts), salt_small(small, key, hot)
     if not null_safe:
         return left.join(right, [key, "_salt"], how).drop("_salt")
     right = right.withColumnRenamed(key, "_rkey").withColumnRenamed("_salt", "_rsalt")

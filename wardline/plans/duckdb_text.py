@@ -40,6 +40,21 @@ def finite(c: str) -> str:
     return f"(CASE WHEN NOT isnan({c}) AND NOT isinf({c}) THEN {c} END)"
 
 
+def spaced_nfc(c: str) -> str:
+    """NFC, outer white space trimmed, inner runs collapsed to one space."""
+    space = r"[\s\x{0B}\x{85}\p{Z}]+"
+    return f"nfc_normalize(regexp_replace(regexp_replace({c}, '^{space}|{space}$', '', 'g'), '{space}', ' ', 'g'))"
+
+
+def full_lower(c: str) -> str:
+    """Lower case, with the dot that a capital dotted I keeps under full case mapping."""
+    return f"lower(replace({c}, chr(304), 'i' || chr(775)))"
+
+
+def type_key(c: str) -> str:
+    return full_lower(spaced_nfc(c))
+
+
 def age_band(c: str) -> str:
     return f"(CASE WHEN {c} < 30 THEN 'Under 30' WHEN {c} < 50 THEN '30-49' WHEN {c} < 70 THEN '50-69' ELSE '70+' END)"
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions import parse_local_datetime
+from wardline.functions import finite_cost, parse_local_datetime, parse_number
 from wardline.operators import enrich, versions
 from wardline.plans.duckdb_text import date_, instant, local_ts, number
 from wardline.session import work_dir
@@ -91,7 +91,7 @@ def treatment_cost_by_diagnosis_month(spark: SparkSession, input_dir: str) -> Da
     """Monthly treatments and usable cost per diagnosis of the patient record that was current
     when each treatment arrived; undated treatments and treatments without a current record
     (NULL diagnosis) form groups of their own, for budget planning by diagnosis."""
-    from wardline.functions import parse_number, usable_cost
+    from wardline.functions import usable_cost
 
     p = tables.patients(spark, input_dir)
     t = tables.treatments(spark, input_dir).select(
@@ -246,3 +246,38 @@ SOURCE_FILE_LINEAGE_SQL = (
     + " UNION ALL "
     + _lineage_sql("treatments", "treatment_id", INCREMENTAL_TREATMENT_LOAD_SQL)
 )
+
+
+def monthly_cost_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How later corrections changed each month's treatment cost: first delivered versions against latest ones.
+
+    One aggregate finds both versions of a treatment.  Each counts in the month of its own treatment date.
+    """
+    rows = tables.treatments(spark, input_dir).where(F.col("treatment_id").isNotNull())
+    version = F.struct(*versions.version_order("treatment_id", rows.columns))
+    ends = rows.groupBy("treatment_id").agg(F.min(version).alias("first"), F.max(version).alias("latest"))
+    month = {end: F.trunc(F.to_date(parse_local_datetime(F.col(f"{end}.treatment_date"))), "month").alias("month") for end in ("first", "latest")}
+    cost = {end: parse_number(F.col(f"{end}.cost")) for end in month}
+    corrected = (~cost["first"].eqNullSafe(cost["latest"])).cast("int")
+    first = F.struct(month["first"], F.lit(0).alias("treatments"), F.lit(0).alias("corrected"), finite_cost(cost["first"]).alias("first_cost"), F.lit(None).cast("double").alias("latest_cost"))
+    latest = F.struct(month["latest"], F.lit(1).alias("treatments"), corrected.alias("corrected"), F.lit(None).cast("double").alias("first_cost"), finite_cost(cost["latest"]).alias("latest_cost"))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("treatments", "corrected", "first_cost", "latest_cost")]
+    return ends.select(F.inline(F.array(first, latest))).groupBy("month").agg(*sums)
+
+
+_MONTH = f"CAST(date_trunc('month', {local_ts('treatment_date')}) AS DATE)"
+
+MONTHLY_COST_RESTATEMENT_SQL = f"""
+WITH o AS (
+  SELECT treatment_id, {_MONTH} AS month, {number('cost')} AS c,
+         row_number() OVER (PARTITION BY treatment_id ORDER BY {_TREATMENT_ORDER.format(**_OLDEST_FIRST)}) AS from_first,
+         row_number() OVER (PARTITION BY treatment_id ORDER BY {_TREATMENT_ORDER.format(**_NEWEST_FIRST)}) AS from_latest
+  FROM treatments WHERE treatment_id IS NOT NULL),
+f AS (SELECT * FROM o WHERE from_first = 1), l AS (SELECT * FROM o WHERE from_latest = 1),
+v AS (SELECT month, 0 AS latest, false AS corrected, c AS first_cost, NULL AS latest_cost FROM f
+      UNION ALL SELECT l.month, 1, l.c IS DISTINCT FROM f.c, NULL, l.c FROM l JOIN f USING (treatment_id))
+SELECT month, sum(latest) AS treatments, count(*) FILTER (WHERE corrected) AS corrected,
+       coalesce(sum(first_cost) FILTER (WHERE isfinite(first_cost)), 0) AS first_cost,
+       coalesce(sum(latest_cost) FILTER (WHERE isfinite(latest_cost)), 0) AS latest_cost
+FROM v GROUP BY month
+"""
