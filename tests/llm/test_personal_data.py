@@ -49,11 +49,18 @@ def test_checksums_and_context(spark):
         "commit a1b2c3d4e5f6a7b8c9d0 is fine",
         "social security 123-45-6789",
         "part number 123-45-6789",
+        "login anna, password: hunter2!x and go",
+        "Password='ab c' passphrase = z",
+        "a password for everyone",
     ]
     docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], "doc_id bigint, text string, spans string")
-    assert [[s.kind for s in r.spans] for r in personal_data.find(docs).orderBy("doc_id").collect()] == [["iban"], [], ["secret"], [], ["identity"], []]
+    assert [[s.kind for s in r.spans] for r in personal_data.find(docs).orderBy("doc_id").collect()] == [["iban"], [], ["secret"], [], ["identity"], [], ["password"], ["password"] * 2, []]
     masked = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
-    assert masked == ["pay to <IBAN>, please", texts[1], 'token = "<SECRET>"', texts[3], "social security <IDENTITY>", texts[5]]
+    assert masked == ["pay to <IBAN>, please", texts[1], 'token = "<SECRET>"', texts[3], "social security <IDENTITY>", texts[5]] + [
+        "login anna, password: <PASSWORD> and go",
+        "Password='<PASSWORD> c' passphrase = <PASSWORD>",
+        texts[8],
+    ]
 
 
 def test_odd_tables(odd, empty):

@@ -38,3 +38,12 @@ def test_maps_balance_and_grow(spark, scratch):
         assert len(found) == shards and max(found.values()) - min(found.values()) <= 194
     moved = grown.alias("g").join(balanced.alias("b"), "virtual_slot").where("g.shard <> b.shard").join(loads, "virtual_slot")
     assert moved.agg(F.sum("bytes")).first()[0] <= 0.15 * loads.agg(F.sum("bytes")).first()[0]
+
+
+def test_a_second_run_edits_the_stored_map(spark, scratch):
+    folder = os.path.join(scratch, "maps")
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = sharding.sharded_documents(spark, data, map_dir=folder).collect()
+    assert sorted(first) == sorted(sharding.sharded_documents(spark, data, map_dir=folder).collect())
+    versions = {r.version: r["count"] for r in spark.read.parquet(folder).groupBy("version").count().collect()}
+    assert versions == dict.fromkeys(range(3), sharding.SLOTS)

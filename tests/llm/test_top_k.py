@@ -43,3 +43,8 @@ def test_odd_vectors(spark):
 def test_no_vectors(spark):
     assert search(spark, [], [], 5) == {}
     assert search(spark, [(1, [1.0])], [(1, [1.0])], 5) == {}
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(9)]
+    assert search(spark, rows * 3, rows[:2] * 2, 5) == expected(rows, rows[:2], 5)

@@ -1,14 +1,16 @@
 """Licences of files, from notices in their text and from licence files in the folders above them.
 
-Lines that speak of a licence are compared with templates of known notices by the cosine of their TF-IDF
-weights, where rare terms such as a licence's name or version count most.  Term frequencies cover all
-notices of the corpus, each distinct one once.  A file takes the licence of its best notice.  A file
-without one inherits from the nearest folder above it that holds a licence file.
-
-Everything is a built-in expression, an aggregate or an equi-join.  Small intermediate tables are
-checkpointed, which keeps the plans of the later joins short.  Defined results: files with NULL or
-empty text have no notice and can only inherit; a NULL path lies in no folder; repeated rows come back
-repeated.  ``licence`` is NULL where nothing is found.
+Passages that speak of a licence are compared with known notices, file headers and licence texts by the cosine of
+their TF-IDF weights, where rare terms such as a licence's name or version count most.  A passage is a line, a
+sentence, a paragraph with its neighbours, a block of comment lines, or the whole of a file named like a licence.
+Term frequencies cover all passages of the corpus, each distinct one once.  A file takes the licence of its best
+passage.  A file without one inherits from the nearest folder above it that holds a licence file.
+
+Everything is a built-in expression, an aggregate or an equi-join, and long passages travel as their digest.  Small
+intermediate tables are checkpointed, which keeps the plans of the later joins short.  Defined results: files with
+NULL or empty text have no notice and can only inherit; a file with a NULL path lies in no folder, and its own notice
+counts; files that share a path keep their own notices apart; repeated rows come back repeated, and no files give no
+rows.  ``licence`` is NULL where nothing is found.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.llm.license_texts import HEADERS, NOTICES, TEXTS
 from wardline.operators.skew import salted_join
 from wardline.session import checkpoint_root
 
@@ -23,43 +26,40 @@ MIN_COSINE = 0.7
 NOTICE = r"(?i)licen[sc]e|copyright|public domain|\bCC0\b|\bCC BY"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)^(?:licen[sc]e|copying|unlicense)"
+COMMENT_MARK = r"(?m)^[ \t]*+(?:#|//|/?\*|--|;)[#/*;-]*+"
+COMMENT_LINES = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?+)++"
+TEMPLATES = NOTICES + HEADERS + TEXTS
 
-# Common wordings of licence notices and titles, by SPDX identifier.
-TEMPLATES = [
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Apache License Version 2.0"),
-    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("ISC", "Released under the ISC License"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "MIT License"),
-    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0"),
-]
+
+def passages(text: Column, name: Column) -> Column:
+    """The parts of a file's text that may hold a licence notice, each distinct one once."""
+
+    def speaking(parts: Column) -> Column:
+        return F.filter(parts, lambda part: part.rlike(NOTICE))
+
+    paragraphs = F.split(F.regexp_replace(text, COMMENT_MARK, ""), r"\n[ \t\r]*+\n")
+    around = F.transform(paragraphs, lambda part, i: F.when(part.rlike(NOTICE), F.array_join(F.slice(paragraphs, F.greatest(i, F.lit(1)), F.lit(3)), "\n")))
+    sentences = F.flatten(F.transform(speaking(paragraphs), lambda part: F.split(part, r"(?<=[.!?])\s+")))
+    whole = F.when(name.rlike(LICENCE_FILE), F.array(text)).otherwise(F.array().cast("array<string>"))
+    blocks = F.regexp_extract_all(text, F.lit(COMMENT_LINES), F.lit(0))
+    parts = F.concat(speaking(F.split(text, "\n")), speaking(sentences), speaking(paragraphs), F.array_compact(around), speaking(blocks), whole)
+    return F.array_distinct(parts)
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """How often each term occurs in each distinct ``notice``."""
-    terms = F.explode(F.regexp_extract_all(F.lower("notice"), F.lit(TERM), F.lit(0)))
+    """How often each term occurs in each ``notice``, the digest of a distinct ``passage``."""
+    terms = F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), F.lit(0)))
     return texts.select("notice", terms.alias("term")).groupBy("notice", "term").agg(F.count("*").alias("n"))
 
 
-def matched_notices(notices: DataFrame) -> DataFrame:
-    """Distinct notices with the licence and cosine of the most similar template."""
-    known = F.explode(F.array(*(F.struct(F.lit(i).alias("licence"), F.lit(text).alias("notice")) for i, text in TEMPLATES)))
-    templates = notices.sparkSession.range(1).select(known.alias("t")).select("t.*")
-    texts = notices.select("notice").unionByName(templates.select("notice")).distinct()
+def matched_notices(passages: DataFrame) -> DataFrame:
+    """The digest of each distinct ``passage`` with the licence and cosine of the most similar template."""
+    known = F.explode(F.array(*(F.struct(F.lit(i).alias("licence"), F.lit(text).alias("passage")) for i, text in TEMPLATES)))
+    templates = passages.sparkSession.range(1).select(known.alias("t")).select("t.*").withColumn("notice", F.md5("passage"))
+    texts = passages.select("notice", "passage").unionByName(templates.select("notice", "passage")).dropDuplicates(["notice"])
     counts = term_counts(texts).checkpoint()
     rarity = counts.groupBy("term").agg(F.count("*").alias("texts"))
-    total = texts.select(F.count("*").alias("total"))
+    total = counts.select(F.count_distinct("notice").alias("total"))
     rarity = rarity.join(F.broadcast(total)).select("term", (1 + F.log((F.col("total") + 1) / (F.col("texts") + 1))).alias("idf"))
     weights = salted_join(counts, rarity, "term").select("notice", "term", (F.col("n") * F.col("idf")).alias("weight")).checkpoint()
     norms = weights.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
@@ -83,14 +83,16 @@ def scan(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """
     checkpoint_root(files.sparkSession)
     full, content = F.col(path), F.col(text)
-    lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(NOTICE))
-    noted = files.where(content.rlike(NOTICE)).select(full.alias("path"), F.explode(lines).alias("notice")).checkpoint()
-    matched = salted_join(noted, matched_notices(noted.select("notice").distinct()), "notice")
-    own = matched.groupBy("path").agg(F.max("best").alias("own"))
-
     name, folder = F.regexp_extract(full, "[^/]*$", 0), F.regexp_replace(full, "/?[^/]*$", "")
-    placed = files.select(full.alias("path"), F.element_at(folders_above(folder), -1).alias("folder"), name.alias("name"))
-    placed = placed.join(own, "path", "left").checkpoint()
+    file = F.concat_ws(" ", F.coalesce(F.md5(full), F.lit("")), F.coalesce(F.md5(content), F.lit("")))
+    spoken = F.explode(passages(content, F.coalesce(name, F.lit(""))))
+    noted = files.where(content.rlike(NOTICE)).select(file.alias("file"), spoken.alias("passage"))
+    noted = noted.withColumn("notice", F.md5("passage")).checkpoint()
+    matched = salted_join(noted.select("file", "notice"), matched_notices(noted), "notice")
+    own = matched.groupBy("file").agg(F.max("best").alias("own"))
+
+    placed = files.select(file.alias("file"), full.alias("path"), F.element_at(folders_above(folder), -1).alias("folder"), name.alias("name"))
+    placed = placed.join(own, "file", "left").drop("file").checkpoint()
     licensed = placed.where(F.col("name").rlike(LICENCE_FILE) & F.col("own").isNotNull())
     licensed = licensed.groupBy(F.col("folder").alias("found_in")).agg(F.max("own").alias("inherited")).checkpoint()
     climbing = placed.select("folder").distinct().select("folder", F.explode(folders_above(F.col("folder"))).alias("found_in")).checkpoint()

@@ -3,8 +3,8 @@
 A pattern proposes spans of a kind.  A check on the value confirms them: Luhn for card numbers, mod 97
 for bank accounts, ranges and digit counts for addresses and phones.  Each kind has a score, to which a
 telling word within a few dozen characters adds; spans that reach ``THRESHOLD`` are kept.  E-mail
-addresses, IP addresses, cards and phones reach it by their check alone, while passwords, keys and
-identity numbers, which look like much else, also need the word.
+addresses, IP addresses, cards and phones reach it by their check alone, while keys and identity numbers, which look
+like much else, also need the word.  A password is whatever follows that word and a colon or equals sign.
 
 Patterns take possessive runs that start where a run of characters starts, so that time stays
 proportional to the text even where it has no white space.  Everything is a built-in expression.
@@ -118,6 +118,15 @@ ADDED_KINDS = (
         0.3,
         r"(?i)(?:password|passwd|token|secret|api.?key|access.?key)[\"']?\s*[:=]\s*[\"']?$",
     ),
+    # all that follows a telling word and a colon or equals sign, up to white space or a quote
+    Kind(
+        "password",
+        r"(?<=(?i:passw(?:or)?d|passphrase)[\"']?[ \t]{0,2}[:=][ \t]{0,2}[\"']?)(?!<[A-Z]+>)[^\s\"']++",
+        r"(?i)passw|passphrase",
+        lambda value: F.lit(True),
+        0.6,
+        r"(?i)login|user",
+    ),
 )
 KINDS = BASE_KINDS + ADDED_KINDS
 

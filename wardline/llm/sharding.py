@@ -75,9 +75,9 @@ def rebalance(slot_map: DataFrame, loads: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def store_map(slot_map: DataFrame, folder: str) -> None:
-    """Adds a version to the maps stored in ``folder``."""
-    slot_map.coalesce(1).write.mode("append").partitionBy("version").parquet(folder)
+def store_map(slot_map: DataFrame, folder: str, mode: str = "append") -> None:
+    """Adds a version to the maps stored in ``folder``; with ``mode="ignore"`` only where none is stored yet."""
+    slot_map.coalesce(1).write.mode(mode).partitionBy("version").parquet(folder)
 
 
 def load_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
@@ -103,12 +103,15 @@ def locate(records: DataFrame, slot_map: DataFrame, loads: DataFrame) -> DataFra
 
 
 def sharded_documents(spark: SparkSession, input_dir: str, shards: int = 8, map_dir: str | None = None) -> DataFrame:
-    """All documents in shards of near equal size, by a slot map stored in ``map_dir``."""
+    """All documents in shards of near equal size, by a slot map stored in ``map_dir``.
+
+    A later run starts from the newest map stored there and adds the next version.
+    """
     checkpoint_root(spark)
     folder = map_dir or work_dir(spark, "slot_maps")
     records = sized_records(spark.read.parquet(input_path(input_dir, "documents"))).checkpoint()
     loads = slot_loads(records)
-    store_map(first_map(spark, shards), folder)
+    store_map(first_map(spark, shards), folder, "ignore")
     store_map(rebalance(load_map(spark, folder), loads, shards), folder)
     return locate(records, load_map(spark, folder), loads).select(
         "doc_id",

@@ -15,7 +15,8 @@ others.  Ties go to the smaller identifier.
 
 Defined results: vectors that are NULL, empty, or hold a NULL or non-finite component take no part,
 neither as queries nor as candidates.  A shorter vector counts as padded with zeros.  Scores are exact
-while they stay below 2**53.  With fewer than ``k`` candidates all are returned.
+while they stay below 2**53.  With fewer than ``k`` candidates all are returned.  Repeated rows count once, as
+queries and as candidates.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -42,9 +43,9 @@ def usable(vector: Column) -> Column:
 
 
 def blocks(rows: DataFrame, total: int, size: int, name: str) -> DataFrame:
-    """Rows dealt at random into blocks of about ``size``, each block an array of its rows."""
+    """Rows dealt at random into blocks of about ``size``, each block an array of its distinct rows."""
     number = F.pmod(F.xxhash64("id"), F.lit(total // size + 1)).cast("int")
-    return rows.groupBy(number.alias(f"{name}_block")).agg(F.collect_list(F.struct(*rows.columns)).alias(name))
+    return rows.groupBy(number.alias(f"{name}_block")).agg(F.collect_set(F.struct(*rows.columns)).alias(name))
 
 
 def matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
