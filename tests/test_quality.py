@@ -50,3 +50,15 @@ def test_records_with_a_null_in_any_column(spark, odd_dir):
 
     found = patients_with_null(spark, odd_dir, ("first_name", "gender")).count()
     assert found == tables.patients(spark, odd_dir).where("first_name IS NULL OR gender IS NULL").count() > 0
+
+
+def test_orphans_of_one_patient_are_spread(spark, scratch):
+    """Made-up treatments, all of one patient without a record, in one file."""
+    from wardline.plans.checks import referential_integrity
+    from wardline.sources.tables import PATIENTS_SCHEMA, TREATMENTS_SCHEMA
+
+    columns = [F.lit("nobody").alias(f.name) if f.name == "patient_id" else (F.lit(None).cast(f.dataType) if f.name == "received_at" else F.col("id").cast("string")).alias(f.name) for f in TREATMENTS_SCHEMA]
+    spark.range(1000, numPartitions=1).select(*columns).write.parquet(f"{scratch}/treatments.parquet")
+    spark.createDataFrame([], PATIENTS_SCHEMA).write.parquet(f"{scratch}/patients.parquet")
+    tasks = referential_integrity(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 1000 and max(r["count"] for r in tasks) < 1000

@@ -11,6 +11,7 @@ from wardline.functions import parse_date, parse_instant, parse_local_datetime,
 from wardline.plans.duckdb_text import CLEANED_ANALYSIS, date_, instant, local_ts, number
 from wardline.operators import enrich, quality
 from wardline.operators.relational import filter_null
+from wardline.operators.skew import partitions_for, salted_join
 from wardline.session import resolve_run_ts, work_dir
 from wardline.sources import contracts as contract_src
 from wardline.sources import store, tables
@@ -97,11 +98,12 @@ def range_check(spark: SparkSession, input_dir: str) -> DataFrame:
 def referential_integrity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Treatments whose non-NULL patient id matches no delivered patient record exactly.
 
-    Both sides of the anti-join are plain shuffles, so adaptive execution can split the placeholder
-    patient's treatments over many tasks, or broadcast the ids when they turn out small.
+    The placeholder patient's treatments are spread over many tasks, and the number of tasks grows with the
+    treatments, so none has to sort more rows in a larger table.
     """
     t = tables.treatments(spark, input_dir).where(F.col("patient_id").isNotNull())
-    return t.join(tables.patients(spark, input_dir).select("patient_id"), "patient_id", "left_anti").select(*tables.TREATMENTS_SCHEMA.fieldNames())
+    ids = tables.patients(spark, input_dir).select("patient_id").distinct()
+    return salted_join(t, ids, "patient_id", "left_anti", partitions_for(t)).select(*tables.TREATMENTS_SCHEMA.fieldNames())
 
 
 def _typed_for_contract(spark: SparkSession, input_dir: str, run_ts) -> dict[str, DataFrame]:
