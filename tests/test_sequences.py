@@ -163,3 +163,16 @@ def test_one_key_with_very_many_versions_in_one_hour(spark):
     events = versions.select("patient_id", "received_at", F.col("diagnosis").alias("wanted"))
     joined = as_of_join(events, versions, "patient_id", "received_at", ["diagnosis"], "hit")
     assert joined.where("hit.diagnosis = wanted").count() == 2000
+
+
+def test_tasks_grow_with_the_rows(spark):
+    from wardline.operators.skew import partitions_for
+
+    assert partitions_for(spark.range(4_000_000), spark.range(1_000_000)) == 10
+    rows = [(k, t, v, i) for i, (k, t, v) in enumerate(made_up_events())]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v int, i int")
+    for ignore_nulls in (False, True):
+        given = (df, "k", ["t", "v", "i"], F.col("v"), "before", F.date_trunc("hour", "t"), ignore_nulls)
+        plain, dealt = with_previous(*given), with_previous(*given, partitions=13)
+        assert dealt.rdd.getNumPartitions() == 13
+        assert plain.count() == len(rows) and plain.exceptAll(dealt).count() == 0

@@ -35,29 +35,39 @@ def _join_back(d: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 
 
 def with_previous(
-    df: DataFrame, key: str, order: Sequence[str | Column], value: Column, out: str, bucket: Column, ignore_nulls: bool = False
+    df: DataFrame,
+    key: str,
+    order: Sequence[str | Column],
+    value: Column,
+    out: str,
+    bucket: Column,
+    ignore_nulls: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` on the row just before each row of the same key (NULL for the first
-    row), or with ``ignore_nulls`` the latest non-NULL ``value`` before it."""
+    row), or with ``ignore_nulls`` the latest non-NULL ``value`` before it.
+
+    The value from earlier buckets enters as one more row at the head of its bucket, so the rows are not joined.
+    ``partitions`` sets how many tasks order the rows; otherwise the session's settings do.
+    """
     o = _order(order)
     d = df.withColumn("_b", bucket).withColumn("_v", value)
-    w = Window.partitionBy(key, "_b").orderBy(*o)
-    if ignore_nulls:
-        d = d.withColumn("_in", F.last("_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-        tail = F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*o)))
-    else:
-        d = d.withColumn("_in", F.lag("_v").over(w)).withColumn("_first", F.row_number().over(w) == 1)
-        tail = F.max_by("_v", F.struct(*o))
+    if partitions:
+        d = d.repartition(partitions, key, "_b")
+    tail = F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*o)) if ignore_nulls else F.struct(*o))
     tails = d.groupBy(key, "_b").agg(tail.alias("_tail"))
-    across = Window.partitionBy(key).orderBy("_b")
-    if ignore_nulls:
-        carried = F.last("_tail", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    else:
-        carried = F.lag("_tail").over(across)
-    tails = tails.select(key, "_b", carried.alias("_carried"))
-    d = _join_back(d, tails, key)
-    filled = F.coalesce("_in", "_carried") if ignore_nulls else F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_in"))
-    return d.withColumn(out, filled).drop("_b", "_v", "_in", "_first", "_carried")
+
+    def before(column: str, w) -> Column:
+        if ignore_nulls:
+            return F.last(column, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        return F.lag(column).over(w)
+
+    heads = tails.select(key, "_b", before("_tail", Window.partitionBy(key).orderBy("_b")).alias("_v"))
+    both = d.withColumn("_given", F.lit(True)).unionByName(heads, allowMissingColumns=True)
+    if partitions:
+        both = both.repartition(partitions, key, "_b")
+    found = both.withColumn(out, before("_v", Window.partitionBy(key, "_b").orderBy("_given", *o)))
+    return found.where("_given").drop("_b", "_v", "_given")
 
 
 def with_next(df: DataFrame, key: str, order: Sequence[str | Column], value: Column, out: str, bucket: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.sequence import with_next, with_previous
+from wardline.operators.skew import partitions_for
 
 
 def version_order(key: str, columns: Sequence[str]) -> list[str]:
@@ -69,7 +70,7 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, payloa
 
     Events and versions are unioned and ordered by time, versions before events at equal times,
     and each event takes the latest version before it (``operators.sequence.with_previous``), so
-    neither side is gathered per key.
+    neither side is gathered per key.  The number of tasks grows with both sides.
     """
     order = version_order(key, versions.columns)
     rest = [c for c in order if c != "received_at"]
@@ -89,7 +90,7 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, payloa
     v = v.select(key, "_t", "_side", "_ver", *[F.col("_ver")[c].alias(f"_o_{c}") for c in rest], "_event")
     both = v.unionByName(e.select(*v.columns))
     ordering = ["_t", "_side"] + [f"_o_{c}" for c in rest]
-    linked = with_previous(both.where(F.col(key).isNotNull()), key, ordering, F.col("_ver"), "_hit", F.date_trunc("hour", F.col("_t")), ignore_nulls=True)
+    linked = with_previous(both.where(F.col(key).isNotNull()), key, ordering, F.col("_ver"), "_hit", F.date_trunc("hour", F.col("_t")), ignore_nulls=True, partitions=partitions_for(events, versions))
     hits = linked.where(F.col("_side") == 1).select("_event.*", F.struct(F.col("_hit.received_at").alias("received_at"), *[F.col(f"_hit._p_{c}").alias(c) for c in payload]).alias(out))
     hits = hits.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")
     hits = hits.withColumn(out, F.when(F.col(f"{out}.received_at").isNotNull(), F.col(out)))
