@@ -85,3 +85,21 @@ def test_scores_without_usable_labels(spark, odd, empty):
     assert {r.score for r in pairwise_ranking.score(odd, labels).collect()} == {0.5}
     assert pairwise_ranking.score(odd, labels).count() == odd.count()
     assert pairwise_ranking.score(empty, labels).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    """Made-up features of more documents than any fixed limit on labels would let in."""
+    x = F.array(*(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 1000 + F.when(F.col("id") % 10 == 0, i).otherwise(0) for i in range(2)))
+    labelled = spark.range(30_000).select(F.col("id").alias("key"), (F.col("id") % 10 != 0).alias("good"), x.alias("x"))
+    weights, threshold = pairwise_ranking.fit(labelled)
+    ranks = sorted(sum(w * v for w, v in zip(weights, row.x)) for row in labelled.select("x").collect())
+    place = 0.1 * (len(ranks) - 1)
+    low = int(place)
+    assert abs(threshold - (ranks[low] + (place - low) * (ranks[low + 1] - ranks[low]))) < 1e-9
+
+
+def test_all_documents_of_both_classes_are_compared(spark):
+    rows = [(True, 0, [0.0])] + [(False, i, [float(i + 1)]) for i in range(9)]
+    labelled = spark.createDataFrame(rows, "good boolean, number bigint, x array<double>")
+    pairs = pairwise_ranking.preference_pairs(labelled, {True: 1, False: 9}).where("label = 1")
+    assert {row.x[0] for row in pairs.collect()} == {-float(i + 1) for i in range(9)}

@@ -7,8 +7,7 @@ differences.  The share of good documents among the labelled ones gives the scor
 the classes, and scores are shifted so that this threshold lies at one half.
 
 Features are rates over the whole text, such as symbols per word; they do not name its language, source
-or identifier.  At most ``MAX_LABELLED`` labelled documents serve for fitting, the ones with the smallest
-hash of their identifier; every document is scored.
+or identifier.  Every labelled document serves for fitting and for the threshold; every document is scored.
 
 Defined results: NULL and empty texts are scored like any other, by rates of zero.  With labels of one
 class only, or none, every score is one half.
@@ -18,13 +17,14 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.text_stats import text_stats
+from wardline.operators.quantiles import exact_quantiles
+from wardline.operators.sequence import numbered
 from wardline.session import checkpoint_root, input_path
 
-MAX_LABELLED = 20_000
 PAIRS_EACH = 4
 PENALTY = 1e-4
 
@@ -47,17 +47,20 @@ def features() -> list[Column]:
     ]
 
 
-def preference_pairs(labelled: DataFrame, rejected: int) -> DataFrame:
+def preference_pairs(labelled: DataFrame, classes: dict[bool, int]) -> DataFrame:
     """Feature differences of preferred and rejected documents, in both directions.
 
-    ``labelled`` numbers the documents of each class from 0.  Every preferred one meets
-    ``PAIRS_EACH`` of the ``rejected`` ones, taken in turn.
+    ``labelled`` numbers the documents of each class from 0, and ``classes`` counts them.  Every document of the
+    larger class meets ``PAIRS_EACH`` of the other one, taken in turn, so that all documents are compared.
     """
-    good = labelled.where("good").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(PAIRS_EACH - 1))))
-    good = good.select(F.pmod(F.col("number") * PAIRS_EACH + F.col("turn"), F.lit(rejected)).alias("number"), F.col("x").alias("preferred"))
-    bad = labelled.where("NOT good").select("number", F.col("x").alias("rejected"))
-    difference = F.zip_with("preferred", "rejected", lambda a, b: a - b)
-    pairs = good.join(bad, "number").select(difference.alias("x"))
+    larger = classes[True] >= classes[False]
+    turn = F.explode(F.sequence(F.lit(0), F.lit(PAIRS_EACH - 1)))
+    many = labelled.where(F.col("good") == larger).withColumn("turn", turn)
+    many = many.select(F.pmod(F.col("number") * PAIRS_EACH + F.col("turn"), F.lit(classes[not larger])).alias("number"), F.col("x").alias("many"))
+    few = labelled.where(F.col("good") != larger).select("number", F.col("x").alias("few"))
+    preferred, rejected = ("many", "few") if larger else ("few", "many")
+    difference = F.zip_with(preferred, rejected, lambda a, b: a - b)
+    pairs = many.join(few, "number").select(difference.alias("x"))
     return pairs.select(F.lit(1.0).alias("label"), "x").unionAll(pairs.select(F.lit(0.0), F.transform("x", lambda v: -v)))
 
 
@@ -68,19 +71,18 @@ def weighted_sum(x: Column, weights: list[float]) -> Column:
 def fit(labelled: DataFrame) -> tuple[list[float], float]:
     """Weights of the features, and the score that separates the classes.
 
-    ``labelled`` has the features ``x``, the label ``good`` and a ``key`` to choose the sample by.
+    ``labelled`` has the features ``x``, the label ``good`` and a ``key`` whose hash orders the documents.
     """
-    sample = labelled.orderBy(F.xxhash64("key"), "key").limit(MAX_LABELLED)
-    number = F.row_number().over(Window.partitionBy("good").orderBy(F.xxhash64("key"), "key")) - 1
-    sample = sample.withColumn("number", number).checkpoint()
-    classes = {row["good"]: row["count"] for row in sample.groupBy("good").count().collect()}
+    hashed = labelled.select("key", "good", "x", F.xxhash64("key").alias("hash"))
+    placed = numbered(hashed, "good", ["hash", "key"], "number").withColumn("number", F.col("number") - 1).checkpoint()
+    classes = {row["good"]: row["count"] for row in placed.groupBy("good").count().collect()}
     if len(classes) < 2:
         return [], 0.0
-    pairs = preference_pairs(sample, classes[False]).select("label", array_to_vector("x").alias("features"))
+    pairs = preference_pairs(placed, classes).select("label", array_to_vector("x").alias("features"))
     weights = LogisticRegression(fitIntercept=False, regParam=PENALTY).fit(pairs).coefficients.toArray().tolist()
     rejected_share = classes[False] / sum(classes.values())
-    threshold = sample.agg(F.percentile(weighted_sum(F.col("x"), weights), F.lit(rejected_share))).first()[0]
-    return weights, threshold
+    ranked = placed.select(F.lit(0).alias("every"), weighted_sum(F.col("x"), weights).alias("rank")).checkpoint()
+    return weights, exact_quantiles(ranked, "every", "rank", [rejected_share], ["threshold"]).first()["threshold"]
 
 
 def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
