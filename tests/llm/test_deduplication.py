@@ -3,11 +3,15 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from wardline.llm import line_dedup, simhash
+from wardline.llm.arrow_text import text_bytes, word_spans
+from wardline.llm.word_hashes import sequence_hashes
 
 
 def edits_between(a, b):
@@ -74,6 +78,28 @@ def test_long_lines_may_differ_by_more_words(spark):
     assert {doc: kept.get(doc, []) for doc, _ in texts} == lines_to_keep(texts)
 
 
+def unrelated_lines(rng, count, words):
+    return [" ".join(str(rng.randrange(10**6)) for _ in range(words)) for _ in range(count)]
+
+
+def test_only_lines_that_meet_another_are_joined(spark, monkeypatch):
+    joined, outlined = [], line_dedup.outlined
+    monkeypatch.setattr(line_dedup, "outlined", lambda rows, lines, name: joined.append(lines.count()) or outlined(rows, lines, name))
+    lines = unrelated_lines(random.Random(3), 200, 40)
+    lines.append(lines[0] + " more")
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert {r.doc.key for r in line_dedup.kept_lines(docs).collect()} == set(range(200))
+    assert joined and max(joined) < 100
+
+
+def test_lines_emit_few_runs():
+    data, offsets = text_bytes(pa.array(unrelated_lines(random.Random(4), 500, 50)))
+    starts, ends, bounds = word_spans(data, offsets)
+    hashes = sequence_hashes(data, starts, ends)[0]
+    runs = line_dedup.telling_runs(hashes, bounds[:-1], bounds[1:], np.zeros(0, np.uint64))
+    assert len(runs) == 500 and 6 * 500 <= len(runs.flatten()) < 11.5 * 500
+
+
 def test_texts_without_repeats(odd, empty):
     result = line_dedup.without_repeats(odd)
     assert result.schema.names == odd.schema.names and result.count() == odd.count()

@@ -78,6 +78,25 @@ def frequent_runs(docs: DataFrame) -> np.ndarray:
     return np.sort(most.column("run").to_numpy().view(np.uint64))
 
 
+def outlast(emitted: np.ndarray, bounds: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Whether more of the emitted runs of each line lie apart than it has edits, so that one stays untouched.
+
+    The runs of line ``i``, one for each place, are those from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
+    following = np.full(len(emitted) + RUN + 1, len(emitted))
+    following[: len(emitted)] = np.where(emitted, np.arange(len(emitted)), len(emitted))
+    following = np.minimum.accumulate(following[::-1])[::-1]
+    at, end, active = bounds[:-1].copy(), bounds[1:], np.arange(len(edits))
+    apart = np.zeros(len(edits), dtype=np.int64)
+    while len(active):
+        at[active] = following[at[active]]
+        active = active[at[active] < end[active]]
+        apart[active] += 1
+        at[active] += RUN
+        active = active[apart[active] <= edits[active]]
+    return apart > edits
+
+
 def telling_runs(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray, frequent: np.ndarray) -> pa.Array:
     """Runs of which any two lines within the allowed edits share one; none for lines that are allowed one edit."""
     # A line may be compared with one that is longer by the edits which that one is allowed.
@@ -92,22 +111,21 @@ def telling_runs(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray, fr
     if len(frequent):
         known = frequent[np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)] == runs
         rank |= known.astype(np.uint64) << np.uint64(63)
-    order = np.lexsort((rank, each))
-    touched = np.zeros(len(hashes.sums) + 2 * RUN, dtype=bool)
-    apart, taken = np.zeros(len(lines), dtype=np.int64), np.zeros(len(lines), dtype=np.int64)
-    active = np.arange(len(lines))
-    while len(active):
-        place = at[order[bounds[active] + taken[active]]] + RUN
-        free = ~touched[place]
-        for shift in range(1 - RUN, RUN):
-            touched[place[free] + shift] = True
-        apart[active] += free
-        taken[active] += 1
-        active = active[(apart[active] <= edits[lines[active]]) & (taken[active] < count[active])]
-    chosen = order[np.arange(len(order)) - bounds[each] < taken[each]]
-    sizes = np.zeros(len(first), dtype=np.int64)
-    sizes[lines] = taken
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), as_long(runs[chosen]))
+    # A text of 2 GB has fewer than 2**26 such lines.  Of equal ranks, the earlier place comes first in either line.
+    order = np.argsort(each.astype(np.uint64) << np.uint64(38) | rank >> np.uint64(26), kind="stable")
+    number = np.empty(len(order), dtype=np.int64)
+    number[order] = np.arange(len(order)) - bounds[each]
+    taken, most = edits[lines] + 1, count
+    while (most - taken > most // 8).any():
+        middle = (taken + most) // 2
+        enough = outlast(number < middle[each], bounds, edits[lines])
+        taken, most = np.where(enough, taken, np.minimum(middle + 1, most)), np.where(enough, middle, most)
+    chosen = order[np.arange(len(order)) - bounds[each] < most[each]]
+    owners, runs = lines[each[chosen]], runs[chosen]
+    new = np.ones(len(runs), dtype=bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (owners[1:] != owners[:-1])
+    sizes = np.bincount(owners[new], minlength=len(first))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), as_long(runs[new]))
 
 
 def outlines(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -171,9 +189,11 @@ def possibly_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         return docs
     slot = F.pmod(F.xxhash64("doc"), F.lit(bits))
     maps = chosen.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    # As numbers, because reading one byte of a binary value copies all of it.
+    number = lambda i: F.conv(F.hex(F.substring("bits", 8 * i + 1, F.lit(8))), 16, -10).cast("bigint")
+    maps = maps.select("bucket", F.transform(F.sequence(F.lit(0), F.lit(511)), number).alias("bits"))
     at = F.bitmap_bit_position(slot).cast("int")
-    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1
+    is_set = F.getbit(F.get("bits", F.shiftright(at, 6)), at.bitwiseAND(63).bitwiseXOR(F.lit(56))) == 1
     return docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(maps), "bucket").where(is_set).select(*docs.columns)
 
 
@@ -278,17 +298,20 @@ def verified(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     return written(pairs.join(spelled, "place").join(before, "earlier").where(within).select("place").distinct(), f"{name}_repeats")
 
 
-def outlined(rows: DataFrame, lines: DataFrame, name: str) -> DataFrame:
+def outlined(rows: DataFrame, outlines: DataFrame, name: str) -> DataFrame:
     """``rows`` with the place in column ``name`` replaced by the whole outline of the line there."""
-    found = lines.where(F.size("runs") > 0).select(F.col("place").alias(name), F.struct("place", "words", "bitmap", "letters").alias("outline"))
+    found = outlines.select(F.col("doc").alias(name), F.struct(F.col("doc").alias("place"), "words", "bitmap", "letters").alias("outline"))
     return rows.join(found, name).drop(name).withColumnRenamed("outline", name)
 
 
 def distant_repeats(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
     """Places of distinct lines, beside those ``found``, that an earlier line comes within the allowed edits of."""
-    keyed = lines.where(F.size("runs") > 0).select(F.explode(F.array_distinct("runs")).alias("doc"), "copies", "words", "place")
+    keyed = lines.where(F.size("runs") > 0).select(F.explode("runs").alias("doc"), "copies", "words", "place")
     repeated = written(keyed.groupBy("doc").count().where("count > 1").select("doc"), "shared_runs")
     members = written(possibly_among(keyed, repeated).join(repeated, "doc").withColumnRenamed("doc", "run"), "meeting_lines")
+    places = written(members.select(F.col("place").alias("doc")).distinct(), "meeting_places")
+    outlines = lines.where(F.size("runs") > 0).select(F.col("place").alias("doc"), "words", "bitmap", "letters")
+    outlines = written(possibly_among(outlines, places), "meeting_outlines")
     first, commonest = F.min(F.struct("place", "words")), F.min(F.struct(-F.col("copies"), "place", "words"))
     leaders = members.groupBy("run").agg(first.alias("first"), commonest.alias("commonest"), F.count("*").alias("members"))
     leaders = leaders.select("run", "members", F.array_distinct(F.array("first", F.struct("commonest.place", "commonest.words"))).alias("leaders"))
@@ -297,13 +320,13 @@ def distant_repeats(docs: DataFrame, lines: DataFrame, found: DataFrame) -> Data
     near = (F.abs(F.col("leader.words") - F.col("words")) <= F.floor(F.col("words") / WORDS_PER_EDIT)) & (F.col("leader.place") < F.col("place"))
     pairs = members.join(leaders.select("run", F.explode("leaders").alias("leader")), "run").where(near)
     pairs = pairs.select(F.col("place").alias("line"), F.col("leader.place").alias("earlier")).distinct()
-    near_leaders = verified(docs, outlined(outlined(pairs, lines, "line"), lines, "earlier").where(may_repeat("line", "earlier")), "leading")
+    near_leaders = verified(docs, outlined(outlined(pairs, outlines, "line"), outlines, "earlier").where(may_repeat("line", "earlier")), "leading")
 
     # Two members have met by now, as the later one was compared with the first.
     others = members.join(leaders.where("members > 2").select("run"), "run").select("run", F.col("place").alias("line"))
     settled = found.unionByName(near_leaders).withColumnRenamed("place", "line")
-    seeking = outlined(others.join(settled, "line", "left_anti"), lines, "line")
-    others = outlined(others, lines, "line").withColumnRenamed("line", "earlier")
+    seeking = outlined(others.join(settled, "line", "left_anti"), outlines, "line")
+    others = outlined(others, outlines, "line").withColumnRenamed("line", "earlier")
     return near_leaders.unionByName(verified(docs, seeking.join(others, "run").where(may_repeat("line", "earlier")), "other"))
 
 
@@ -347,6 +370,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def document_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, how many lines it has and which of those with words stay, counted from 0."""
     docs = spark.read.parquet(input_path(input_dir, "documents"))
-    counted = docs.select("doc_id", identified("doc_id", "text").alias("doc"), F.size(F.split("text", "\n", -1)).alias("n_lines"))
+    counted = docs.select("doc_id", identified("doc_id", "text").alias("doc"), (F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1).alias("n_lines"))
     found = counted.join(kept_lines(docs), "doc", "left")
     return found.select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("kept_lines", F.array().cast("array<int>")).alias("kept_lines"))
