@@ -190,8 +190,8 @@ def possibly_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     slot = F.pmod(F.xxhash64("doc"), F.lit(bits))
     maps = chosen.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     # As numbers, because reading one byte of a binary value copies all of it.
-    number = lambda i: F.conv(F.hex(F.substring("bits", 8 * i + 1, F.lit(8))), 16, -10).cast("bigint")
-    maps = maps.select("bucket", F.transform(F.sequence(F.lit(0), F.lit(511)), number).alias("bits"))
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.conv(F.hex(F.substring("bits", 8 * i + 1, F.lit(8))), 16, -10).cast("bigint"))
+    maps = maps.select("bucket", numbers.alias("bits"))
     at = F.bitmap_bit_position(slot).cast("int")
     is_set = F.getbit(F.get("bits", F.shiftright(at, 6)), at.bitwiseAND(63).bitwiseXOR(F.lit(56))) == 1
     return docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(maps), "bucket").where(is_set).select(*docs.columns)
