@@ -100,6 +100,21 @@ def test_lines_emit_few_runs():
     assert len(runs) == 500 and 6 * 500 <= len(runs.flatten()) < 11.5 * 500
 
 
+def test_little_is_kept_of_each_line(spark):
+    lines = unrelated_lines(random.Random(6), 500, 60)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc bigint, text string")
+    assert line_dedup.distinct_lines(docs).toArrow().nbytes < 0.5 * sum(map(len, lines))
+
+
+def test_runs_of_several_lines_are_found(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_IN_SHARE", 7)
+    monkeypatch.setattr(line_dedup, "RUNS_AT_ONCE", 20)
+    few, many, edge = 5, 1 << 62, -(1 << 63)
+    runs = [[10 + i, *[few] * (i < 2), *[many] * (i <= line_dedup.MANY), *[edge] * (i % 3 == 0)] for i in range(3 * line_dedup.MANY)]
+    found = line_dedup.shared_runs(spark.createDataFrame([(r,) for r in [*runs, []]], "runs array<bigint>").repartition(3))
+    assert sorted(found.collect()) == [(edge, False), (few, False), (many, True)]
+
+
 def test_texts_without_repeats(odd, empty):
     result = line_dedup.without_repeats(odd)
     assert result.schema.names == odd.schema.names and result.count() == odd.count()

@@ -13,9 +13,10 @@ their first or in their last half, so only lines that share a half with another
 Lines that are allowed more meet at a run of ``RUN`` words.  All runs have one order, in which frequent ones come
 last, and a line emits its first runs in that order until more of them lie apart than edits are allowed.
 Some run that one of two similar lines emits is then untouched by the edits, and the other emits it too.
-Each line is compared with the earliest line it meets and with the one that has most copies, the original of most
-changed copies.  Only if both are too different are the others looked at.  Short outlines of the lines rule out
-nearly all other pairs before they become rows, and the edit distance of whole lines decides.
+Lines that share a run with few others are compared with all of them.  Where many meet, each is compared with the
+earliest and with the one that has most copies, the original of most changed copies, and only if both are too
+different with the others.  Short outlines of the lines rule out nearly all other pairs before they become rows, and
+the edit distance of whole lines decides.
 
 Defined results: lines without words stay as they are.  NULL texts have no lines and stay NULL.  Rows that
 agree in identifier and text are one document and share the result.
@@ -40,8 +41,10 @@ FILTER_BITS = 1 << 30
 WORDS_PER_EDIT = 10
 RUN = 5
 SAMPLED = 32
-MAX_LETTERS = 300
 MAX_FREQUENT = 100_000
+MANY = 16
+LINES_IN_SHARE = 50_000
+RUNS_AT_ONCE = 4_000_000
 WHOLE, SHORTENED, CHANGED, TOO_SHORT = 0, 1, 2, 3
 
 
@@ -83,9 +86,9 @@ def outlast(emitted: np.ndarray, bounds: np.ndarray, edits: np.ndarray) -> np.nd
 
     The runs of line ``i``, one for each place, are those from ``bounds[i]`` up to ``bounds[i + 1]``.
     """
+    chosen = np.flatnonzero(emitted)
     following = np.full(len(emitted) + RUN + 1, len(emitted))
-    following[: len(emitted)] = np.where(emitted, np.arange(len(emitted)), len(emitted))
-    following = np.minimum.accumulate(following[::-1])[::-1]
+    following[: chosen[-1] + 1 if len(chosen) else 0] = np.repeat(chosen, np.diff(chosen, prepend=-1))
     at, end, active = bounds[:-1].copy(), bounds[1:], np.arange(len(edits))
     apart = np.zeros(len(edits), dtype=np.int64)
     while len(active):
@@ -117,7 +120,7 @@ def telling_runs(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray, fr
     number[order] = np.arange(len(order)) - bounds[each]
     taken, most = edits[lines] + 1, count
     while (most - taken > most // 8).any():
-        middle = (taken + most) // 2
+        middle = np.minimum((taken + most) // 2, 2 * taken)
         enough = outlast(number < middle[each], bounds, edits[lines])
         taken, most = np.where(enough, taken, np.minimum(middle + 1, most)), np.where(enough, middle, most)
     chosen = order[np.arange(len(order)) - bounds[each] < most[each]]
@@ -128,11 +131,10 @@ def telling_runs(hashes: SequenceHashes, first: np.ndarray, last: np.ndarray, fr
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), as_long(runs[new]))
 
 
-def outlines(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Two short forms of each line, empty for lines that are allowed one edit: a bitmap in which every word toggles a
-    bit, and for lines of up to ``MAX_LETTERS`` words a text with one of 94 letters for each word.
+def outlines(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """A bitmap of each line in which every word toggles a bit, empty for lines that are allowed one edit.
 
-    An edit changes at most two bits of the bitmap, which has at least two bits for a word, and at most one letter.
+    An edit changes at most two bits of the bitmap, which has at least two bits for a word.
     """
     count = last - first
     count = np.where(count // (WORDS_PER_EDIT - 1) > 1, count, 0)
@@ -141,15 +143,11 @@ def outlines(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[pa
     chosen = words[np.arange(edges[-1]) + np.repeat(first - edges[:-1], count)]
     slot = (chosen % np.repeat(64 * longs, count).astype(np.uint64)).astype(np.int64) + np.repeat(64 * map_edges[:-1], count)
     bits = np.packbits((np.bincount(slot, minlength=64 * map_edges[-1]) & 1).astype(np.uint8)).view(np.uint64)
-    short = count <= MAX_LETTERS
-    letters = (mixed(chosen, 6) % np.uint64(94) + np.uint64(33)).astype(np.uint8)[np.repeat(short, count)]
-    letter_edges = np.concatenate([[0], np.cumsum(count * short)]).astype(np.int32)
-    texts = pa.StringArray.from_buffers(len(first), pa.py_buffer(letter_edges), pa.py_buffer(letters))
-    return pa.ListArray.from_arrays(pa.array(map_edges.astype(np.int32)), as_long(bits)), texts
+    return pa.ListArray.from_arrays(pa.array(map_edges.astype(np.int32)), as_long(bits))
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Every distinct line with the ``place`` where it occurs first, its copies, number of words, half keys, runs and outlines.
+    """Every distinct line with the ``place`` where it occurs first, its copies, number of words, half keys, runs and outline.
 
     ``docs`` has the columns ``doc`` (identifier and text hash) and ``text``.
     """
@@ -168,26 +166,26 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
             owners, numbers, first, last = (x[wordy] for x in (owners, numbers, first, last))
             columns = [batch.column("doc").take(pa.array(owners)), pa.array(numbers.astype(np.int32))]
             columns += [as_long(h.run(first, last)) for h in hashes] + [halves(hashes[0], first, last)]
-            columns += [telling_runs(hashes[0], first, last, frequent), *outlines(words, first, last), pa.array((last - first).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "line", "hash", "check", "halves", "runs", "bitmap", "letters", "words"])
+            columns += [telling_runs(hashes[0], first, last, frequent), outlines(words, first, last), pa.array((last - first).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "line", "hash", "check", "halves", "runs", "bitmap", "words"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    arrays = "halves array<bigint>, runs array<bigint>, bitmap array<bigint>, letters string"
+    arrays = "halves array<bigint>, runs array<bigint>, bitmap array<bigint>"
     lines = docs.mapInArrow(run, f"doc {kind}, line int, hash bigint, check bigint, {arrays}, words int")
-    same = (F.any_value(name).alias(name) for name in ("halves", "runs", "bitmap", "letters", "words"))
+    same = (F.any_value(name).alias(name) for name in ("halves", "runs", "bitmap", "words"))
     return lines.groupBy("hash", "check").agg(F.min(F.struct("doc", "line")).alias("place"), F.count("*").alias("copies"), *same)
 
 
-def possibly_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+def possibly_among(docs: DataFrame, chosen: DataFrame, salt: int = 0) -> DataFrame:
     """The rows whose ``doc`` is in the stored table ``chosen``, and few others, without a shuffle.
 
-    A bitmap with eight bits for each chosen row says which hashes occur.  Where it would exceed ``FILTER_BITS``,
-    all rows are returned.
+    A bitmap with eight bits for each chosen row says which hashes occur; with another ``salt``, other rows pass it
+    by chance.  Where it would exceed ``FILTER_BITS``, all rows are returned.
     """
     bits = max(8 * chosen.count(), 1)
     if bits > FILTER_BITS:
         return docs
-    slot = F.pmod(F.xxhash64("doc"), F.lit(bits))
+    slot = F.pmod(F.xxhash64("doc", F.lit(salt)), F.lit(bits))
     maps = chosen.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     # As numbers, because reading one byte of a binary value copies all of it.
     numbers = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.conv(F.hex(F.substring("bits", 8 * i + 1, F.lit(8))), 16, -10).cast("bigint"))
@@ -241,7 +239,7 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     shared = written(keyed.groupBy("doc").count().where("count > 1").select("doc"), "shared_halves")
     candidates = possibly_among(keyed, shared).join(shared, "doc", "left_semi").select("place").distinct()
     by_doc = written(candidates.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), "candidate_lines")
-    found = variants(possibly_among(docs, by_doc), by_doc)
+    found = written(variants(possibly_among(docs, by_doc), by_doc), "variants")
     shorter_or_whole = F.col("kind").isin(WHOLE, TOO_SHORT)
     earliest = found.groupBy("variant", "check").agg(
         F.min(F.when(F.col("kind") != SHORTENED, F.col("place"))).alias("whole_or_changed"),
@@ -277,13 +275,15 @@ def may_repeat(line: str, earlier: str) -> Column:
     """Whether ``earlier`` comes before ``line`` and may lie within the edits that ``line`` is allowed."""
     a, b = F.col(line), F.col(earlier)
     edits = F.floor(a["words"] / WORDS_PER_EDIT).cast("int")
+    edits = F.when(edits > 1, edits).otherwise(-1)
     longer = F.abs(b["words"] - a["words"])
     toggled = F.zip_with(a["bitmap"], b["bitmap"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     changed = F.aggregate(toggled, F.lit(0), lambda total, bits: total + bits)
-    by_bitmap = (F.size(a["bitmap"]) != F.size(b["bitmap"])) | (changed <= 2 * edits - longer)
-    distance = F.expr(f"levenshtein({line}.letters, {earlier}.letters, CAST(floor({line}.words / {WORDS_PER_EDIT}) AS INT))")
-    by_letters = (F.length(a["letters"]) == 0) | (F.length(b["letters"]) == 0) | (distance >= 0)
-    return (edits > 1) & (b["place"] < a["place"]) & (longer <= edits) & by_bitmap & by_letters
+    allowed = 2 * edits - longer
+    of_one_size = F.size(a["bitmap"]) == F.size(b["bitmap"])
+    # The first part of the bitmaps settles most pairs.
+    by_bitmap = ~of_one_size | ((F.bit_count(a["bitmap"][0].bitwiseXOR(b["bitmap"][0])) <= allowed) & (changed <= allowed))
+    return (longer <= edits) & (b["place"] < a["place"]) & by_bitmap
 
 
 def verified(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
@@ -300,34 +300,69 @@ def verified(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
 
 def outlined(rows: DataFrame, outlines: DataFrame, name: str) -> DataFrame:
     """``rows`` with the place in column ``name`` replaced by the whole outline of the line there."""
-    found = outlines.select(F.col("doc").alias(name), F.struct(F.col("doc").alias("place"), "words", "bitmap", "letters").alias("outline"))
+    found = outlines.select(F.col("place").alias(name), F.struct("place", "words", "bitmap").alias("outline"))
     return rows.join(found, name).drop(name).withColumnRenamed("outline", name)
 
 
+def shared_runs(lines: DataFrame) -> DataFrame:
+    """The runs that more than one of the stored ``lines`` emits, and whether more than ``MANY`` do.
+
+    Runs are dealt by value into shares, whose number grows with the lines, and travel as one array for each share.
+    """
+    shares = 1 + lines.count() // LINES_IN_SHARE
+    least = np.array([i * ((1 << 64) // shares) for i in range(shares)], dtype=np.uint64)
+
+    def dealt(held: list[np.ndarray]) -> pa.RecordBatch:
+        runs = np.sort(np.concatenate(held).view(np.uint64))
+        needed = np.ones(len(runs), dtype=bool)
+        needed[MANY + 1 :] = runs[MANY + 1 :] != runs[: -MANY - 1]
+        runs = runs[needed]
+        edges = np.append(np.searchsorted(runs, least), len(runs)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(shares, dtype=np.int32)), pa.ListArray.from_arrays(pa.array(edges), as_long(runs))], names=["share", "runs"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch.column("runs").flatten().to_numpy())
+            size += len(held[-1])
+            if size >= RUNS_AT_ONCE:
+                yield dealt(held)
+                held, size = [], 0
+        if size:
+            yield dealt(held)
+
+    def count(share: pa.Table) -> pa.Table:
+        runs, lines = np.unique(share.column("runs").combine_chunks().flatten().to_numpy(), return_counts=True)
+        return pa.table({"doc": runs[lines > 1], "frequent": lines[lines > 1] > MANY})
+
+    shared = lines.select("runs").mapInArrow(deal, "share int, runs array<bigint>").groupBy("share")
+    return shared.applyInArrow(count, "doc bigint, frequent boolean")
+
+
 def distant_repeats(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
     """Places of distinct lines, beside those ``found``, that an earlier line comes within the allowed edits of."""
-    keyed = lines.where(F.size("runs") > 0).select(F.explode("runs").alias("doc"), "copies", "words", "place")
-    repeated = written(keyed.groupBy("doc").count().where("count > 1").select("doc"), "shared_runs")
-    members = written(possibly_among(keyed, repeated).join(repeated, "doc").withColumnRenamed("doc", "run"), "meeting_lines")
-    places = written(members.select(F.col("place").alias("doc")).distinct(), "meeting_places")
-    outlines = lines.where(F.size("runs") > 0).select(F.col("place").alias("doc"), "words", "bitmap", "letters")
-    outlines = written(possibly_among(outlines, places), "meeting_outlines")
-    first, commonest = F.min(F.struct("place", "words")), F.min(F.struct(-F.col("copies"), "place", "words"))
-    leaders = members.groupBy("run").agg(first.alias("first"), commonest.alias("commonest"), F.count("*").alias("members"))
-    leaders = leaders.select("run", "members", F.array_distinct(F.array("first", F.struct("commonest.place", "commonest.words"))).alias("leaders"))
-    leaders = written(leaders, "leading_lines")
-
-    near = (F.abs(F.col("leader.words") - F.col("words")) <= F.floor(F.col("words") / WORDS_PER_EDIT)) & (F.col("leader.place") < F.col("place"))
-    pairs = members.join(leaders.select("run", F.explode("leaders").alias("leader")), "run").where(near)
-    pairs = pairs.select(F.col("place").alias("line"), F.col("leader.place").alias("earlier")).distinct()
-    near_leaders = verified(docs, outlined(outlined(pairs, outlines, "line"), outlines, "earlier").where(may_repeat("line", "earlier")), "leading")
-
-    # Two members have met by now, as the later one was compared with the first.
-    others = members.join(leaders.where("members > 2").select("run"), "run").select("run", F.col("place").alias("line"))
-    settled = found.unionByName(near_leaders).withColumnRenamed("place", "line")
-    seeking = outlined(others.join(settled, "line", "left_anti"), outlines, "line")
-    others = outlined(others, outlines, "line").withColumnRenamed("line", "earlier")
-    return near_leaders.unionByName(verified(docs, seeking.join(others, "run").where(may_repeat("line", "earlier")), "other"))
+    shared = written(shared_runs(lines), "shared_runs")
+    keyed = lines.where(F.size("runs") > 0).select(F.explode("runs").alias("doc"), "copies", F.struct("place", "words", "bitmap").alias("line"))
+    members = possibly_among(possibly_among(keyed, shared), shared, salt=1).withColumnRenamed("doc", "run")
+    members = written(members, "meeting_lines")
+    frequent = shared.where("frequent").select(F.col("doc").alias("run"))
+    few = members.join(frequent, "run", "left_anti").groupBy("run").agg(F.collect_list("line").alias("lines")).where(F.size("lines") > 1)
+    pairs = few.select("lines", F.explode("lines").alias("line")).select("line", F.explode("lines").alias("earlier")).where(may_repeat("line", "earlier"))
+
+    many = written(members.join(frequent, "run", "left_semi"), "crowded_lines")
+    place_and_words = F.struct("line.place", "line.words")
+    commonest = F.min(F.struct(-F.col("copies"), place_and_words.alias("line")))["line"]
+    leaders = many.groupBy("run").agg(F.array_distinct(F.array(F.min(place_and_words), commonest)).alias("leaders"))
+    near = (F.abs(F.col("leader.words") - F.col("line.words")) <= F.floor(F.col("line.words") / WORDS_PER_EDIT)) & (F.col("leader.place") < F.col("line.place"))
+    led = many.join(leaders.select("run", F.explode("leaders").alias("leader")), "run").where(near)
+    led = led.select("line", F.col("leader.place").alias("earlier")).distinct()
+    led = outlined(led, many.select("line.*").distinct(), "earlier").where(may_repeat("line", "earlier"))
+    near_leaders = verified(docs, pairs.unionByName(led), "leading")
+
+    settled = found.unionByName(near_leaders)
+    seeking = many.select("run", "line").join(settled, F.col("line.place") == settled["place"], "left_anti")
+    others = seeking.join(many.select("run", F.col("line").alias("earlier")), "run").where(may_repeat("line", "earlier"))
+    return near_leaders.unionByName(verified(docs, others, "other"))
 
 
 def identified(key: str, text: str) -> Column:
@@ -370,6 +405,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def document_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, how many lines it has and which of those with words stay, counted from 0."""
     docs = spark.read.parquet(input_path(input_dir, "documents"))
-    counted = docs.select("doc_id", identified("doc_id", "text").alias("doc"), (F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1).alias("n_lines"))
+    counted = docs.select("doc_id", identified("doc_id", "text").alias("doc"), (F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1).alias("n_lines"))
     found = counted.join(kept_lines(docs), "doc", "left")
     return found.select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("kept_lines", F.array().cast("array<int>")).alias("kept_lines"))
