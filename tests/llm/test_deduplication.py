@@ -92,6 +92,31 @@ def test_only_lines_that_meet_another_are_joined(spark, monkeypatch):
     assert joined and max(joined) < 100
 
 
+def test_only_chosen_rows_are_shuffled(spark, monkeypatch, capsys):
+    plans, written = {}, line_dedup.written
+
+    def explained(rows, name):
+        capsys.readouterr()
+        rows.explain()
+        plans[name] = capsys.readouterr().out
+        return written(rows, name)
+
+    monkeypatch.setattr(line_dedup, "written", explained)
+    rng = random.Random(9)
+    lines = unrelated_lines(rng, 30, 12) + unrelated_lines(rng, 30, 40)
+    texts = ["\n".join([line, "", f"{line} more"]) for line in lines]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = line_dedup.kept_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [r.kept_lines for r in kept] == [[0]] * len(texts)
+    assert not [name for name in ("variants", "leading_spelled", "other_spelled") if "SortMergeJoin" in plans[name]]
+    for name in ("candidate_lines", "crowded_lines"):
+        assert plans[name].index("SortMergeJoin") < plans[name].index("BroadcastHashJoin")  # the filter lies below the join
+
+
 def test_lines_emit_few_runs():
     data, offsets = text_bytes(pa.array(unrelated_lines(random.Random(4), 500, 50)))
     starts, ends, bounds = word_spans(data, offsets)

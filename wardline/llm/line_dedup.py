@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.arrow_text import line_spans, slices, spans_array, text_bytes, word_spans
+from wardline.llm.arrow_text import line_spans, slices, text_bytes, word_spans
 from wardline.llm.stored import written
 from wardline.llm.word_hashes import BASES, SequenceHashes, as_long, mixed, sequence_hashes, word_hashes
 from wardline.session import input_path
@@ -180,7 +180,8 @@ def possibly_among(docs: DataFrame, chosen: DataFrame, salt: int = 0) -> DataFra
     """The rows whose ``doc`` is in the stored table ``chosen``, and few others, without a shuffle.
 
     A bitmap with eight bits for each chosen row says which hashes occur; with another ``salt``, other rows pass it
-    by chance.  Where it would exceed ``FILTER_BITS``, all rows are returned.
+    by chance.  Where it would exceed ``FILTER_BITS``, all rows are returned.  An exact join that follows should be an
+    inner one, because Spark moves a semi-join before this filter and then shuffles all rows.
     """
     bits = max(8 * chosen.count(), 1)
     if bits > FILTER_BITS:
@@ -195,26 +196,27 @@ def possibly_among(docs: DataFrame, chosen: DataFrame, salt: int = 0) -> DataFra
     return docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(maps), "bucket").where(is_set).select(*docs.columns)
 
 
-def chosen_lines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """Bytes, word starts, word ends and word bounds of the ``lines`` of each text, with their documents and numbers."""
-    data, offsets = text_bytes(batch.column("text"))
-    line_starts, line_ends, owners = line_spans(data, offsets)
-    wanted = batch.column("lines")
-    numbers = wanted.flatten().to_numpy()
-    row = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-    at = np.searchsorted(owners, row) + numbers
-    data, offsets = text_bytes(spans_array(data, line_starts, line_ends).take(pa.array(2 * at)))
-    return data, *word_spans(data, offsets), batch.column("doc").take(pa.array(row)), numbers.astype(np.int32)
+def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``place`` and ``text`` of each line in the stored table ``places``, and of few others, without a shuffle."""
+    holding = possibly_among(docs, places.select("place.doc"))
+    lines = holding.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).select(F.struct("doc", "line").alias("doc"), "text")
+    wanted = places.select(F.col("place").alias("doc"))
+    return possibly_among(possibly_among(lines, wanted), wanted, salt=1).withColumnRenamed("doc", "place")
 
 
-def variants(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
-    """Hashed variants of the ``lines`` of each ``doc``: the line itself, shortened and changed by a word."""
+def variants(lines: DataFrame) -> DataFrame:
+    """Hashed variants of the ``text`` of each line: the line itself, shortened and changed by a word.
+
+    Lines without words and those that are always allowed more than one edit have none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, starts, ends, bounds, owners, numbers = chosen_lines(batch)
+            data, offsets = text_bytes(batch.column("text"))
+            starts, ends, bounds = word_spans(data, offsets)
             hashes = sequence_hashes(data, starts, ends)
-            first, last = bounds[:-1], bounds[1:]
+            fitting = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) <= 2 * WORDS_PER_EDIT))
+            first, last = bounds[fitting], bounds[fitting + 1]
             short = last - first < MIN_WORDS
             each = np.repeat(np.arange(len(first)), np.where(short, 0, last - first))
             inside = np.arange(len(each)) - np.searchsorted(each, each)
@@ -226,20 +228,17 @@ def variants(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
             line = np.concatenate([np.arange(len(first)), each, each])
             kinds = np.repeat(np.array([SHORTENED, CHANGED], dtype=np.int32), len(each))
             kinds = np.concatenate([np.where(short, TOO_SHORT, WHOLE).astype(np.int32), kinds])
-            place = pa.StructArray.from_arrays([owners.take(pa.array(line)), pa.array(numbers[line])], names=["doc", "line"])
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(kinds), place], names=["variant", "check", "kind", "place"])
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(kinds), batch.column("place").take(pa.array(fitting[line]))], names=["variant", "check", "kind", "place"])
 
-    kind = docs.schema["doc"].dataType.simpleString()
-    return docs.join(by_doc, "doc").mapInArrow(run, f"variant bigint, check bigint, kind int, place struct<doc:{kind},line:int>")
+    return lines.mapInArrow(run, f"variant bigint, check bigint, kind int, place {lines.schema['place'].dataType.simpleString()}")
 
 
 def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Places of distinct lines that an earlier line comes within one edit of."""
     keyed = lines.select("place", F.explode(F.array_distinct("halves")).alias("doc"))
     shared = written(keyed.groupBy("doc").count().where("count > 1").select("doc"), "shared_halves")
-    candidates = possibly_among(keyed, shared).join(shared, "doc", "left_semi").select("place").distinct()
-    by_doc = written(candidates.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), "candidate_lines")
-    found = written(variants(possibly_among(docs, by_doc), by_doc), "variants")
+    candidates = written(possibly_among(keyed, shared).join(shared, "doc").select("place").distinct(), "candidate_lines")
+    found = written(variants(lines_at(docs, candidates)), "variants")
     shorter_or_whole = F.col("kind").isin(WHOLE, TOO_SHORT)
     earliest = found.groupBy("variant", "check").agg(
         F.min(F.when(F.col("kind") != SHORTENED, F.col("place"))).alias("whole_or_changed"),
@@ -251,15 +250,15 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return met.where((F.col("kind") != TOO_SHORT) & (earlier < F.col("place"))).select("place").distinct()
 
 
-def spelled_lines(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
-    """The ``lines`` of each ``doc`` with a character for each word, in two independent spellings."""
+def spelled_lines(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each line with a character for each word, in two independent spellings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, starts, ends, bounds, owners, numbers = chosen_lines(batch)
+            data, offsets = text_bytes(batch.column("text"))
+            starts, ends, bounds = word_spans(data, offsets)
             words = word_hashes(data, starts, ends)
-            place = pa.StructArray.from_arrays([owners, pa.array(numbers)], names=["doc", "line"])
-            columns = [place]
+            columns = [batch.column("place")]
             for salt in (4, 5):
                 letters = mixed(words, salt) % np.uint64(0x10F7FF) + np.uint64(1)
                 letters += np.where(letters >= 0xD800, 0x800, 0).astype(np.uint64)  # no surrogates
@@ -267,8 +266,7 @@ def spelled_lines(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
                 columns.append(pa.array([spelled[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=["place", "spelled", "check"])
 
-    kind = docs.schema["doc"].dataType.simpleString()
-    return docs.join(by_doc, "doc").mapInArrow(run, f"place struct<doc:{kind},line:int>, spelled string, check string")
+    return lines.mapInArrow(run, f"place {lines.schema['place'].dataType.simpleString()}, spelled string, check string")
 
 
 def may_repeat(line: str, earlier: str) -> Column:
@@ -290,9 +288,8 @@ def verified(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """The places of ``line`` in ``pairs`` that are within the allowed edits of their ``earlier`` line."""
     edits = F.floor(F.col("line.words") / WORDS_PER_EDIT).cast("int").alias("edits")
     pairs = written(pairs.select("line.place", F.col("earlier.place").alias("earlier"), edits).distinct(), f"{name}_pairs")
-    places = pairs.select("place").unionByName(pairs.select(F.col("earlier").alias("place"))).distinct()
-    by_doc = written(places.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")), f"{name}_lines")
-    spelled = written(spelled_lines(possibly_among(docs, by_doc), by_doc), f"{name}_spelled")
+    places = written(pairs.select("place").unionByName(pairs.select(F.col("earlier").alias("place"))).distinct(), f"{name}_lines")
+    spelled = written(spelled_lines(lines_at(docs, places)), f"{name}_spelled")
     before = spelled.select(F.col("place").alias("earlier"), F.col("spelled").alias("spelled_before"), F.col("check").alias("check_before"))
     within = F.expr("levenshtein(spelled, spelled_before, edits) >= 0 AND levenshtein(check, check_before, edits) >= 0")
     return written(pairs.join(spelled, "place").join(before, "earlier").where(within).select("place").distinct(), f"{name}_repeats")
@@ -349,7 +346,8 @@ def distant_repeats(docs: DataFrame, lines: DataFrame, found: DataFrame) -> Data
     few = members.join(frequent, "run", "left_anti").groupBy("run").agg(F.collect_list("line").alias("lines")).where(F.size("lines") > 1)
     pairs = few.select("lines", F.explode("lines").alias("line")).select("line", F.explode("lines").alias("earlier")).where(may_repeat("line", "earlier"))
 
-    many = written(members.join(frequent, "run", "left_semi"), "crowded_lines")
+    crowded = possibly_among(members.withColumnRenamed("run", "doc"), shared.where("frequent")).withColumnRenamed("doc", "run")
+    many = written(crowded.join(frequent, "run"), "crowded_lines")
     place_and_words = F.struct("line.place", "line.words")
     commonest = F.min(F.struct(-F.col("copies"), place_and_words.alias("line")))["line"]
     leaders = many.groupBy("run").agg(F.array_distinct(F.array(F.min(place_and_words), commonest)).alias("leaders"))
